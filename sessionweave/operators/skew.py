@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A group smaller than this is never split, however small the data.
@@ -65,3 +65,39 @@ def split_hot_groups(
     return joined.withColumn(
         SLICE, F.coalesce(F.floor((ts_col - F.col("_t0")) / F.col("_w")), F.lit(0)).cast("long")
     ).withColumn(SPLIT, F.col("_w").isNotNull()).drop("_t0", "_w")
+
+
+def with_previous(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value: str,
+    alias: str,
+    *,
+    min_slice_rows: int = DEFAULT_MIN_SLICE_ROWS,
+) -> DataFrame:
+    """Add ``alias``: ``value`` of the previous row of the group in ``order_cols`` order.
+
+    The first column of ``order_cols`` must be the time column used for slicing.
+    Hot groups are sliced; the first row of a slice takes the last value of the
+    nearest earlier non-empty slice from a per-slice summary (bounded in size,
+    see module notes). Null for the first row of a group.
+    """
+    slice_keys = [*group_cols, SLICE]
+    sliced = split_hot_groups(df, group_cols, order_cols[0], min_slice_rows=min_slice_rows)
+    order = F.struct(*order_cols)
+    tails = (
+        sliced.where(F.col(SPLIT))
+        .groupBy(*slice_keys)
+        .agg(F.max_by(F.col(value), order).alias("_tail"))
+        .withColumn("_carry", F.lag("_tail").over(Window.partitionBy(*group_cols).orderBy(SLICE)))
+        .select(*slice_keys, "_carry")
+    )
+    w = Window.partitionBy(*slice_keys).orderBy(*order_cols)
+    local = sliced.withColumn("_first", F.row_number().over(w) == 1).withColumn(
+        alias, F.lag(value).over(w)
+    )
+    joined = local.join(F.broadcast(tails), on=slice_keys, how="left")
+    return joined.withColumn(
+        alias, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(alias))
+    ).drop("_first", "_carry", SLICE, SPLIT)
