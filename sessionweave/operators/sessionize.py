@@ -125,19 +125,20 @@ def label_sessions(
     extra = [c for c in rows.columns if c not in SESSION_COLUMNS]
 
     tagged = rows.withColumn("_tie", _tie(user_events))
-    sliced = split_hot_groups(tagged, group, "timestamp", min_slice_rows=min_slice_rows)
-
-    # The hand-over summaries need only the rows of split keys; scanning them
-    # separately keeps the main scan to a single pass over all rows.
-    summaries = _slice_summaries(
-        _slice_scan(sliced.where(F.col(SPLIT)), slice_keys, gap), group, slice_keys, gap
-    )
-
-    labelled = (
-        _slice_scan(sliced, slice_keys, gap)
-        .where(F.col("session_id").isNull())
-        .join(F.broadcast(summaries), on=slice_keys, how="left")
-    )
+    sliced, any_split = split_hot_groups(tagged, group, "timestamp", min_slice_rows=min_slice_rows)
+
+    labelled = _slice_scan(sliced, slice_keys, gap).where(F.col("session_id").isNull())
+    if any_split:
+        # The hand-over summaries need only the rows of split keys; scanning them
+        # separately keeps the main scan to a single pass over all rows.
+        summaries = _slice_summaries(
+            _slice_scan(sliced.where(F.col(SPLIT)), slice_keys, gap), group, slice_keys, gap
+        )
+        labelled = labelled.join(F.broadcast(summaries), on=slice_keys, how="left")
+    else:
+        labelled = labelled.withColumn("_ci", F.lit(None).cast("struct<t:bigint,o:boolean>")).withColumn(
+            "_cs", F.lit(None).cast("string")
+        )
     ts = F.col("timestamp")
     prev = F.coalesce(F.col("_pa"), F.col("_ci"))
     live = _within(prev, ts, gap)

@@ -39,9 +39,12 @@ def split_hot_groups(
     ts: str | Column = "timestamp",
     *,
     min_slice_rows: int = DEFAULT_MIN_SLICE_ROWS,
-) -> DataFrame:
+) -> tuple[DataFrame, bool]:
     """Add ``_slice`` (0 for ordinary groups) and ``_split`` (true for sliced groups).
 
+    Also returns whether any group was sliced; when none is, callers skip the
+    slice hand-over entirely.
+
     Slices are contiguous, ascending ranges of ``ts`` inside a group, so the
     order ``(group, _slice, ts, ...)`` equals the order ``(group, ts, ...)``.
     Rows with equal ``ts`` always share a slice.
@@ -61,10 +64,16 @@ def split_hot_groups(
         "_t0",
         F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + F.lit(1)) / slices)).alias("_w"),
     )
-    joined = df.join(F.broadcast(hot), on=list(group_cols), how="left")
-    return joined.withColumn(
+    # At most 2 * P rows (see module notes): small enough to decide the plan on the driver.
+    hot_rows = hot.collect()
+    if not hot_rows:
+        return df.withColumn(SLICE, F.lit(0).cast("long")).withColumn(SPLIT, F.lit(False)), False
+    hot_table = df.sparkSession.createDataFrame(hot_rows, hot.schema)
+    joined = df.join(F.broadcast(hot_table), on=list(group_cols), how="left")
+    sliced = joined.withColumn(
         SLICE, F.coalesce(F.floor((ts_col - F.col("_t0")) / F.col("_w")), F.lit(0)).cast("long")
     ).withColumn(SPLIT, F.col("_w").isNotNull()).drop("_t0", "_w")
+    return sliced, True
 
 
 def with_previous(
@@ -84,7 +93,10 @@ def with_previous(
     see module notes). Null for the first row of a group.
     """
     slice_keys = [*group_cols, SLICE]
-    sliced = split_hot_groups(df, group_cols, order_cols[0], min_slice_rows=min_slice_rows)
+    sliced, any_split = split_hot_groups(df, group_cols, order_cols[0], min_slice_rows=min_slice_rows)
+    w = Window.partitionBy(*slice_keys).orderBy(*order_cols)
+    if not any_split:
+        return sliced.withColumn(alias, F.lag(value).over(w)).drop(SLICE, SPLIT)
     order = F.struct(*order_cols)
     tails = (
         sliced.where(F.col(SPLIT))
@@ -93,7 +105,6 @@ def with_previous(
         .withColumn("_carry", F.lag("_tail").over(Window.partitionBy(*group_cols).orderBy(SLICE)))
         .select(*slice_keys, "_carry")
     )
-    w = Window.partitionBy(*slice_keys).orderBy(*order_cols)
     local = sliced.withColumn("_first", F.row_number().over(w) == 1).withColumn(
         alias, F.lag(value).over(w)
     )

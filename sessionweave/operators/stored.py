@@ -199,7 +199,7 @@ def sample_sessions(history: DataFrame, fraction: float, seed: int) -> DataFrame
     )
 
 
-def _sliced_sessions(history: DataFrame, min_slice_rows: int) -> DataFrame:
+def _sliced_sessions(history: DataFrame, min_slice_rows: int) -> tuple[DataFrame, bool]:
     rows = stored_sessions(history).select(*SESSION_KEY, "timestamp", "event")
     return split_hot_groups(rows, SESSION_KEY, "timestamp", min_slice_rows=min_slice_rows)
 
@@ -210,7 +210,7 @@ def session_event_sequences(history: DataFrame, *, min_slice_rows: int = DEFAULT
     Each slice sorts its own rows in parallel; a session then only concatenates
     its slices' arrays in slice order.
     """
-    sliced = _sliced_sessions(history, min_slice_rows)
+    sliced, _ = _sliced_sessions(history, min_slice_rows)
     parts = sliced.groupBy(*SESSION_KEY, SLICE).agg(
         F.array_sort(F.collect_list(F.struct("timestamp", "event"))).alias("_rows")
     )
@@ -225,9 +225,12 @@ def session_event_sequences(history: DataFrame, *, min_slice_rows: int = DEFAULT
 
 def _with_next_two(history: DataFrame, min_slice_rows: int) -> DataFrame:
     """Each stored-session row with the codes of the next two rows of its session."""
-    sliced = _sliced_sessions(history, min_slice_rows)
+    sliced, any_split = _sliced_sessions(history, min_slice_rows)
     slice_keys = [*SESSION_KEY, SLICE]
     w = Window.partitionBy(*slice_keys).orderBy("timestamp", "event")
+    local = sliced.withColumn("_n1", F.lead("event", 1).over(w)).withColumn("_n2", F.lead("event", 2).over(w))
+    if not any_split:
+        return local.select(*SESSION_KEY, "timestamp", "event", F.col("_n1").alias("next1"), F.col("_n2").alias("next2"))
     # Heads: the first two codes of every slice of a split session.
     heads = (
         sliced.where(F.col(SPLIT))
@@ -241,7 +244,6 @@ def _with_next_two(history: DataFrame, min_slice_rows: int) -> DataFrame:
     after = heads.withColumn(
         "_after", F.slice(F.flatten(F.collect_list("_head").over(following)), 1, 2)
     ).select(*slice_keys, "_after")
-    local = sliced.withColumn("_n1", F.lead("event", 1).over(w)).withColumn("_n2", F.lead("event", 2).over(w))
     joined = local.join(F.broadcast(after), on=slice_keys, how="left")
     after_col = F.coalesce(F.col("_after"), F.array().cast("array<string>"))
     n1 = F.coalesce(F.col("_n1"), F.get(after_col, 0))

@@ -169,7 +169,8 @@ def test_slicing_actually_splits(spark):
     df = events(spark, rows).withColumn("session_id", F.lit(None).cast("string"))
     from sessionweave.operators.skew import split_hot_groups
 
-    sliced = split_hot_groups(df, ["device_id", "product"], min_slice_rows=1)
+    sliced, any_split = split_hot_groups(df, ["device_id", "product"], min_slice_rows=1)
+    assert any_split
     per_key = sliced.groupBy("device_id").agg(F.countDistinct("_slice").alias("n")).collect()
     slices = {r["device_id"]: r["n"] for r in per_key}
     assert slices["hot"] > 4
