@@ -240,6 +240,19 @@ WITH c AS (
 SELECT event, normalized, "rows", normalized IN ('a', 'b', 'c') AS user_if_cleaned FROM c
 """
 
+DEVICE_ID_VARIANTS = f"""
+WITH r AS (SELECT device_id, count(*) AS n FROM raw_events WHERE device_id IS NOT NULL GROUP BY 1),
+h AS (SELECT device_id, count(*) AS n FROM session_history WHERE device_id IS NOT NULL GROUP BY 1),
+s AS (
+    SELECT coalesce(r.device_id, h.device_id) AS device_id, coalesce(r.n, 0) AS raw_rows, coalesce(h.n, 0) AS stored_rows
+    FROM r FULL OUTER JOIN h ON r.device_id = h.device_id
+),
+n AS (SELECT *, lower(regexp_replace(device_id, '^{_SPACE}+|{_SPACE}+$', '', 'g')) AS normalized FROM s)
+SELECT normalized, list(device_id ORDER BY device_id) AS spellings,
+       CAST(sum(raw_rows) AS BIGINT) AS raw_rows, CAST(sum(stored_rows) AS BIGINT) AS stored_rows
+FROM n WHERE normalized <> '' GROUP BY normalized HAVING count(*) >= 2
+"""
+
 SESSION_SUMMARY = f"""
 SELECT session_id, device_id, product, min("timestamp") AS first_ts, max("timestamp") AS last_ts,
        max("timestamp") - min("timestamp") AS duration_ms, count(*) AS events,
@@ -459,6 +472,7 @@ BY_QUERY = {
     "exact_duplicate_events": EXACT_DUPLICATE_EVENTS,
     "dedupe_raw_events": DEDUPE_RAW_EVENTS,
     "event_code_variants": EVENT_CODE_VARIANTS,
+    "device_id_variants": DEVICE_ID_VARIANTS,
     "session_summary": SESSION_SUMMARY,
     "session_duration_by_day": SESSION_DURATION_BY_DAY,
     "sessions_per_device": SESSIONS_PER_DEVICE,

@@ -59,3 +59,34 @@ def test_job_matches_reference_sql(spark, data_dir, duck, scale, name):
     expected = rel.fetchall()
     assert [c.lower() for c in got.columns] == [c.lower() for c in rel.columns]
     assert _rows(got.collect()) == _rows(expected)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_incremental_and_full_labels_compare_by_value(spark, data_dir, duck, scale):
+    """The diff and continuation jobs, rebuilt from the reference labelling of both kinds."""
+    folder = os.path.join(data_dir, scale)
+    con = duck(folder)
+    key = ["device_id", "timestamp", "event", "product"]
+    inc = con.sql(reference_sql.ENRICH_SESSIONS).df()
+    full = con.sql(reference_sql.FULL_RESESSIONIZE).df()
+    raw = con.sql(
+        f"WITH {reference_sql._EVENTS} SELECT device_id, ts AS timestamp, event, product FROM events"
+    ).df()
+    inc_ids = inc.drop_duplicates(key).set_index(key)["session_id"].to_dict()
+    full_ids = full[full.source == "raw"].drop_duplicates(key).set_index(key)["session_id"].to_dict()
+    expected = Counter()
+    for r in raw.itertuples(index=False):
+        k = (r.device_id, int(r.timestamp), r.event, r.product)
+        if inc_ids[k] != full_ids[k]:
+            expected[k + (inc_ids[k], full_ids[k])] += 1
+    got = Counter(tuple(x) for x in reports.incremental_vs_full_diff_job(spark, folder).collect())
+    assert got == expected
+
+    stored = con.sql(
+        "SELECT session_id, count(*) AS n FROM session_history "
+        "WHERE session_id IS NOT NULL AND session_id <> 'n/a' GROUP BY 1"
+    ).df().set_index("session_id")["n"].to_dict()
+    new = Counter(inc.session_id)
+    continued = Counter({(s, new[s], stored[s]): 1 for s in new if s in stored})
+    got = Counter(tuple(x) for x in reports.sessions_continued_from_history_job(spark, folder).collect())
+    assert got == continued
