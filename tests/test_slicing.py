@@ -36,3 +36,14 @@ def test_delivered_operators(tables, op):
     events, _ = tables
     fn = getattr(delivered, op)
     assert _rows(fn(events, min_slice_rows=1)) == _rows(fn(events, min_slice_rows=10**9))
+
+
+def test_enrich_sessions_sliced_equals_whole_on_irregular_tables(spark, data_dir):
+    from sessionweave.operators.sessionize import enrich_sessions
+
+    folder = os.path.join(data_dir, "odd")
+    events = valid_events(read_table(spark, folder, "raw_events"))
+    history = read_table(spark, folder, "session_history")
+    sliced = enrich_sessions(events, history, min_slice_rows=1)
+    whole = enrich_sessions(events, history, min_slice_rows=10**9)
+    assert _rows(sliced) == _rows(whole)
