@@ -25,7 +25,7 @@ JVM; no Python runs per row.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,9 +37,6 @@ from sessionweave.schema import DEFAULT_GAP_MINUTES, MS_PER_MINUTE, NA, USER_EVE
 EVENT_COLUMNS = ("device_id", "timestamp", "event", "product")
 SESSION_COLUMNS = EVENT_COLUMNS + ("session_id",)
 
-_INTERNAL = ("_tie", SLICE, SPLIT, "_pa", "_fa", "_ds", "_lc", "_ci", "_cs")
-
-
 def _gap(gap_ms: int | Column) -> Column:
     return F.lit(int(gap_ms)).cast("long") if isinstance(gap_ms, int) else gap_ms
 
@@ -58,8 +55,8 @@ def _within(prev: Column, ts: Column, gap: Column) -> Column:
     return F.coalesce(prev.getField("o") & (ts - prev.getField("t") <= gap), F.lit(False))
 
 
-def _slice_scan(df: DataFrame, slice_keys: list[str], gap: Column) -> DataFrame:
-    """Scan each slice on its own: previous anchor, first anchor, local seeds."""
+def _slice_scan(df: DataFrame, slice_keys: list[str], gaps: list[Column]) -> DataFrame:
+    """Scan each slice on its own: previous anchor, first anchor, and per gap the local seeds."""
     w = Window.partitionBy(*slice_keys).orderBy("timestamp", "_tie", "session_id", "event")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -71,86 +68,115 @@ def _slice_scan(df: DataFrame, slice_keys: list[str], gap: Column) -> DataFrame:
         "_pa", F.last(F.when(anchor, prev_anchor), ignorenulls=True).over(before)
     ).withColumn("_fa", F.first(F.when(anchor, first_anchor), ignorenulls=True).over(upto))
     # Seeds whose value is known inside the slice: stored ids, and user events that
-    # follow another anchor of the slice without being live.
-    seed = F.when(F.col("_tie") == 1, F.col("session_id")).when(
-        (F.col("_tie") == 2) & F.col("_pa").isNotNull() & ~_within(F.col("_pa"), ts, gap),
-        session_id_for(),
-    )
-    return scanned.withColumn("_ds", seed).withColumn(
-        "_lc", F.last("_ds", ignorenulls=True).over(upto)
-    )
+    # follow another anchor of the slice without being live. Only these depend on the gap.
+    for i, gap in enumerate(gaps):
+        seed = F.when(F.col("_tie") == 1, F.col("session_id")).when(
+            (F.col("_tie") == 2) & F.col("_pa").isNotNull() & ~_within(F.col("_pa"), ts, gap),
+            session_id_for(),
+        )
+        scanned = scanned.withColumn(f"_ds{i}", seed).withColumn(
+            f"_lc{i}", F.last(f"_ds{i}", ignorenulls=True).over(upto)
+        )
+    return scanned
 
 
-def _slice_summaries(scanned: DataFrame, group: list[str], slice_keys: list[str], gap: Column) -> DataFrame:
-    """Per slice of a split key, the anchor and session that earlier slices leave open."""
+def _slice_summaries(scanned: DataFrame, group: list[str], slice_keys: list[str], gaps: list[Column]) -> DataFrame:
+    """Per slice of a split key, the anchor and (per gap) the session earlier slices leave open."""
     order = F.struct("timestamp", "_tie", "session_id", "event")
     anchor = F.col("_tie") < 3
     ts = F.col("timestamp")
     summary = scanned.groupBy(*slice_keys).agg(
         F.max_by(F.struct(ts.alias("t"), (F.col("_tie") > 0).alias("o")), F.when(anchor, order)).alias("_la"),
         F.min_by(F.struct(ts.alias("t"), F.col("_tie").alias("k")), F.when(anchor, order)).alias("_fa0"),
-        F.max_by(F.col("_ds"), F.when(F.col("_ds").isNotNull(), order)).alias("_lds"),
+        *[
+            F.max_by(F.col(f"_ds{i}"), F.when(F.col(f"_ds{i}").isNotNull(), order)).alias(f"_lds{i}")
+            for i in range(len(gaps))
+        ],
     )
     earlier = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_ci", F.last("_la", ignorenulls=True).over(earlier))
-    first_live = _within(F.col("_ci"), F.col("_fa0.t"), gap)
-    opened = F.when(
-        (F.col("_fa0.k") == 2) & ~first_live, session_id_for("device_id", "product", F.col("_fa0.t"))
-    )
-    summary = summary.withColumn("_os", F.coalesce(F.col("_lds"), opened))
-    summary = summary.withColumn("_cs", F.last("_os", ignorenulls=True).over(earlier))
-    return summary.select(*slice_keys, "_ci", "_cs")
+    for i, gap in enumerate(gaps):
+        first_live = _within(F.col("_ci"), F.col("_fa0.t"), gap)
+        opened = F.when(
+            (F.col("_fa0.k") == 2) & ~first_live, session_id_for("device_id", "product", F.col("_fa0.t"))
+        )
+        summary = summary.withColumn(f"_os{i}", F.coalesce(F.col(f"_lds{i}"), opened))
+        summary = summary.withColumn(f"_cs{i}", F.last(f"_os{i}", ignorenulls=True).over(earlier))
+    return summary.select(*slice_keys, "_ci", *[f"_cs{i}" for i in range(len(gaps))])
 
 
-def label_sessions(
+def label_sessions_by_gap(
     rows: DataFrame,
-    gap_ms: int | Column,
+    gaps: Mapping[str, int | Column],
     *,
     user_events: Iterable[str] = USER_EVENTS,
     by: Sequence[str] = (),
     min_slice_rows: int = DEFAULT_MIN_SLICE_ROWS,
 ) -> DataFrame:
-    """Label the new rows (null ``session_id``) of ``rows`` against its stored rows.
+    """Label the new rows (null ``session_id``) of ``rows`` once per gap, in a single pass.
 
+    ``gaps`` maps an output column to a gap in milliseconds. The previous-anchor
+    scan does not depend on the gap, so every gap shares one shuffle and one
+    sort; only the seeds and the carried ids are computed per gap.
     ``rows`` needs ``device_id, timestamp, event, product, session_id``; other
-    columns pass through. ``by`` names extra key columns, such as a per-row gap
-    when several gaps are evaluated in one pass (``gap_ms`` may then be that
-    column). Returns the new rows only, one per input row, with ``session_id``
-    filled and never null; stored rows are not returned.
+    columns pass through, and ``by`` names extra key columns. Returns the new
+    rows only, one per input row; stored rows are not returned.
     """
     user_events = tuple(user_events)
-    gap = _gap(gap_ms)
+    names = list(gaps)
+    gap_cols = [_gap(gaps[n]) for n in names]
     group = [*by, "device_id", "product"]
     slice_keys = [*group, SLICE]
-    extra = [c for c in rows.columns if c not in SESSION_COLUMNS]
+    extra = [c for c in rows.columns if c not in SESSION_COLUMNS and c not in names]
 
     tagged = rows.withColumn("_tie", _tie(user_events))
     sliced, any_split = split_hot_groups(tagged, group, "timestamp", min_slice_rows=min_slice_rows)
 
-    labelled = _slice_scan(sliced, slice_keys, gap).where(F.col("session_id").isNull())
+    labelled = _slice_scan(sliced, slice_keys, gap_cols).where(F.col("session_id").isNull())
     if any_split:
         # The hand-over summaries need only the rows of split keys; scanning them
         # separately keeps the main scan to a single pass over all rows.
         summaries = _slice_summaries(
-            _slice_scan(sliced.where(F.col(SPLIT)), slice_keys, gap), group, slice_keys, gap
+            _slice_scan(sliced.where(F.col(SPLIT)), slice_keys, gap_cols), group, slice_keys, gap_cols
         )
         labelled = labelled.join(F.broadcast(summaries), on=slice_keys, how="left")
     else:
-        labelled = labelled.withColumn("_ci", F.lit(None).cast("struct<t:bigint,o:boolean>")).withColumn(
-            "_cs", F.lit(None).cast("string")
-        )
+        labelled = labelled.withColumn("_ci", F.lit(None).cast("struct<t:bigint,o:boolean>"))
+        for i in range(len(names)):
+            labelled = labelled.withColumn(f"_cs{i}", F.lit(None).cast("string"))
     ts = F.col("timestamp")
+    tie = F.col("_tie")
     prev = F.coalesce(F.col("_pa"), F.col("_ci"))
-    live = _within(prev, ts, gap)
-    first_opened = F.when(
-        (F.col("_fa.k") == 2) & ~_within(F.col("_ci"), F.col("_fa.t"), gap),
-        session_id_for("device_id", "product", F.col("_fa.t")),
+    labels = []
+    for i, (name, gap) in enumerate(zip(names, gap_cols)):
+        live = _within(prev, ts, gap)
+        first_opened = F.when(
+            (F.col("_fa.k") == 2) & ~_within(F.col("_ci"), F.col("_fa.t"), gap),
+            session_id_for("device_id", "product", F.col("_fa.t")),
+        )
+        carried = F.coalesce(F.col(f"_lc{i}"), first_opened, F.col(f"_cs{i}"))
+        labels.append(F.when((tie == 2) | ((tie == 3) & live), carried).otherwise(F.lit(NA)).alias(name))
+    return labelled.select(*EVENT_COLUMNS, *labels, *extra)
+
+
+def label_sessions(
+    rows: DataFrame,
+    gap_ms: int | Column,
+    *,
+    user_events: Iterable[str] = USER_EVENTS,
+    by: Sequence[str] = (),
+    min_slice_rows: int = DEFAULT_MIN_SLICE_ROWS,
+) -> DataFrame:
+    """Label the new rows (null ``session_id``) of ``rows`` against its stored rows.
+
+    ``rows`` needs ``device_id, timestamp, event, product, session_id``; other
+    columns pass through. ``by`` names extra key columns. Returns the new rows
+    only, one per input row, with ``session_id`` filled and never null; stored
+    rows are not returned.
+    """
+    return label_sessions_by_gap(
+        rows, {"session_id": gap_ms}, user_events=user_events, by=by, min_slice_rows=min_slice_rows
     )
-    carried = F.coalesce(F.col("_lc"), first_opened, F.col("_cs"))
-    tie = F.col("_tie")
-    label = F.when((tie == 2) | ((tie == 3) & live), carried).otherwise(F.lit(NA))
-    out = labelled.withColumn("session_id", label)
-    return out.select(*EVENT_COLUMNS, "session_id", *[c for c in extra if c not in _INTERNAL])
 
 
 def enrich_sessions(

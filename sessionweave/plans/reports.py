@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from sessionweave.functions.columns import folder_date, is_direct_csv
 from sessionweave.operators import delivered, ingest, quality, stored
-from sessionweave.operators.sessionize import EVENT_COLUMNS, enrich_sessions, label_sessions, sessionize
+from sessionweave.operators.sessionize import (
+    EVENT_COLUMNS,
+    enrich_sessions,
+    label_sessions,
+    label_sessions_by_gap,
+    sessionize,
+)
 from sessionweave.schema import DEFAULT_GAP_MINUTES, DEFAULT_LOOKBACK_DAYS, MS_PER_MINUTE, NA
 from sessionweave.sources.tables import (
     INGEST_LEDGER,
@@ -79,15 +85,16 @@ def full_resessionize_job(spark: SparkSession, tables_dir: str, *, gap_minutes:
 
 
 def gap_sensitivity_sweep_job(spark: SparkSession, tables_dir: str, *, gaps=SWEEP_GAPS) -> DataFrame:
-    """Sessions, ``n/a`` rows and rows for several gaps, labelled in one pass keyed by gap."""
-    events = _events(spark, tables_dir).select(*EVENT_COLUMNS)
-    per_gap = events.withColumn("gap_minutes", F.explode(F.array(*[F.lit(int(g)) for g in gaps])))
-    rows = per_gap.withColumn("session_id", F.lit(None).cast("string"))
-    gap_ms = F.col("gap_minutes").cast("long") * F.lit(MS_PER_MINUTE)
-    labelled = label_sessions(rows, gap_ms, by=["gap_minutes"])
-    is_na = F.col("session_id") == F.lit(NA)
-    return labelled.groupBy("gap_minutes").agg(
-        F.countDistinct(F.when(~is_na, F.col("session_id"))).alias("sessions"),
+    """Sessions, ``n/a`` rows and rows for several gaps, all labelled in one pass over the events."""
+    events = _events(spark, tables_dir).select(*EVENT_COLUMNS).withColumn("session_id", F.lit(None).cast("string"))
+    columns = {f"_gap_{g}": int(g) * MS_PER_MINUTE for g in gaps}
+    labelled = label_sessions_by_gap(events, columns)
+    per_gap = labelled.select(
+        F.explode(F.array(*[F.struct(F.lit(int(g)).alias("gap_minutes"), F.col(f"_gap_{g}").alias("sid")) for g in gaps])).alias("x")
+    ).select("x.gap_minutes", "x.sid")
+    is_na = F.col("sid") == F.lit(NA)
+    return per_gap.groupBy("gap_minutes").agg(
+        F.countDistinct(F.when(~is_na, F.col("sid"))).alias("sessions"),
         F.count(F.when(is_na, 1)).alias("na_rows"),
         F.count(F.lit(1)).alias("rows"),
     ).select(F.col("gap_minutes").cast("int"), "sessions", "na_rows", "rows")

@@ -182,3 +182,19 @@ def test_sessionize_passes_extra_columns(spark):
     out = sessionize(df, gap_minutes=GAP).collect()
     assert {r["source"] for r in out} == {"raw"}
     assert {r["session_id"] for r in out} == {"k#p#0"}
+
+
+def test_several_gaps_in_one_pass_match_single_gap_runs(spark):
+    from sessionweave.operators.sessionize import label_sessions_by_gap
+
+    rows = _random_rows(7, n_keys=30, n_rows=2500, hot_share=0.3)
+    df = spark.createDataFrame(
+        [(r["device_id"], r["timestamp"], r["event"], r["product"], r["session_id"]) for r in rows],
+        SESSION_SCHEMA,
+    )
+    gaps = {"g1": 60_000, "g2": 120_000, "g3": 900_000}
+    for slice_rows in (1, 10**9):
+        multi = label_sessions_by_gap(df, gaps, min_slice_rows=slice_rows).collect()
+        for name, gap in gaps.items():
+            got = Counter((r["device_id"], r["timestamp"], r["event"], r["product"], r[name]) for r in multi)
+            assert got == Counter(model_label(rows, gap)), (name, slice_rows)
