@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
 from collections.abc import Sequence
 
@@ -31,58 +30,61 @@ def _relative(root: str, path: str = "_metadata.file_path") -> Column:
     return F.substring_index(F.col(path), anchor, -1)
 
 
-def _headers(spark: SparkSession, paths: Sequence[str], root: str) -> list[tuple[str, tuple[str, ...]]]:
-    """The header row of every file: the first line of the block at offset 0."""
-    lines = spark.read.text(list(paths)).select(
-        _relative(root).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("pos"),
-        "value",
-    )
-    first = lines.where(F.col("start") == 0).groupBy("file_path").agg(F.min_by("value", "pos").alias("header"))
-    out = []
-    for row in first.collect():
-        fields = next(csv.reader([row["header"]]))
-        out.append((row["file_path"], tuple(f.strip() for f in fields)))
-    return out
+_LINE_SCHEMA = "_c0 string, _c1 string, _c2 string, _c3 string"
 
 
 def read_raw_csv(spark: SparkSession, root: str, relative_paths: Sequence[str]) -> DataFrame:
     """Read headed CSV files under ``root`` as text rows, binding columns by header name.
 
-    Files may order their columns differently; files sharing a column order are
-    read together with Spark's CSV reader (which checks each file's header
-    against that order), and the groups are combined by name. Empty fields
-    read as null; spaces, case and leading zeros are kept. Raises ``ValueError``
-    when a file's header does not name exactly the four raw columns.
+    The files are parsed once, headers included, and the parsed lines are
+    checkpointed to the session's checkpoint folder, so later passes over the
+    rows (validation, counts, labelling, quarantine) read the checkpoint, not
+    the CSV text. Each file's header is its first line; a small per-file
+    mapping (one row per file read) then binds the four columns by name, so
+    files may order their columns differently. Empty fields read as null;
+    spaces, case and leading zeros are kept. Raises ``ValueError`` when a file's
+    header does not name exactly the four raw columns.
     """
     if not relative_paths:
         return spark.createDataFrame([], RAW_CSV_SCHEMA)
     full = [files.join(root, p) for p in relative_paths]
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for rel, header in _headers(spark, full, root):
-        if sorted(header) != sorted(RAW_FIELDS):
-            raise ValueError(f"{rel}: header {header} does not name the columns {RAW_FIELDS}")
-        by_header.setdefault(header, []).append(files.join(root, rel))
-    parts = []
-    for header, group in sorted(by_header.items()):
-        schema = T.StructType([T.StructField(name, T.StringType(), True) for name in header])
-        part = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .csv(group)
-            .select(_relative(root).alias("file_path"), *RAW_FIELDS)
+    lines = (
+        spark.read.schema(_LINE_SCHEMA)
+        .option("header", False)
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .csv(full)
+        .select(
+            _relative(root).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_pos"),
+            "_c0", "_c1", "_c2", "_c3",
         )
-        parts.append(part)
-    if not parts:
-        return spark.createDataFrame([], RAW_CSV_SCHEMA)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        .checkpoint(eager=True)
+    )
+    fields = F.array("_c0", "_c1", "_c2", "_c3")
+    heads = (
+        lines.where(F.col("_start") == 0)
+        .groupBy("file_path")
+        .agg(F.min_by(F.struct(fields.alias("names"), F.col("_pos")), "_pos").alias("_h"))
+        .select("file_path", "_h.names", F.col("_h._pos").alias("_hpos"))
+    )
+    mapping = []
+    for row in heads.collect():
+        names = tuple((n or "").strip() for n in row["names"])
+        if sorted(names) != sorted(RAW_FIELDS):
+            raise ValueError(f"{row['file_path']}: header {names} does not name the columns {RAW_FIELDS}")
+        mapping.append((row["file_path"], row["_hpos"], *[names.index(f) + 1 for f in RAW_FIELDS]))
+    # One row per file read; the caller chose these files, so the table is as small as their list.
+    layout = spark.createDataFrame(
+        mapping, "file_path string, _hpos bigint, " + ", ".join(f"_i_{f} int" for f in RAW_FIELDS)
+    )
+    bound = lines.join(F.broadcast(layout), "file_path").where(
+        (F.col("_start") != 0) | (F.col("_pos") != F.col("_hpos"))
+    )
+    return bound.select(
+        "file_path", *[F.element_at(fields, F.col(f"_i_{f}")).alias(f) for f in RAW_FIELDS]
+    )
 
 
 def list_landing_day(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
