@@ -26,14 +26,19 @@ def _col(c: str | Column) -> Column:
 
 
 def nonempty(c: str | Column) -> Column:
-    """True when the value is neither null nor the empty string."""
+    """True when the value is neither null nor the empty string (never null itself).
+
+    Written as ``IS NOT NULL AND <> ''`` so that a filter on it reaches the
+    Parquet reader as pushed filters.
+    """
     c = _col(c)
-    return F.coalesce(c.isNotNull() & (F.length(c) > 0), F.lit(False))
+    return c.isNotNull() & (c != F.lit(""))
 
 
 def timestamp_text_ok(c: str | Column) -> Column:
-    """True when the text, trimmed of spaces, is 1 to 18 ASCII digits."""
-    return F.coalesce(F.trim(_col(c)).rlike(_TIMESTAMP_TEXT), F.lit(False))
+    """True when the text, trimmed of spaces, is 1 to 18 ASCII digits (never null itself)."""
+    c = _col(c)
+    return c.isNotNull() & F.coalesce(F.trim(c).rlike(_TIMESTAMP_TEXT), F.lit(False))
 
 
 def parse_timestamp(c: str | Column) -> Column:

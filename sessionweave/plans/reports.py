@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionweave.functions.columns import folder_date, is_direct_csv
+from sessionweave.functions.columns import is_direct_csv
 from sessionweave.operators import delivered, ingest, quality, stored
 from sessionweave.operators.sessionize import (
     EVENT_COLUMNS,
@@ -344,9 +344,12 @@ def scan_history_lookback_job(
     spark: SparkSession, tables_dir: str, *, arrival_date: dt.date = DEFAULT_RUN_DATE, lookback_days: int = DEFAULT_LOOKBACK_DAYS
 ) -> DataFrame:
     """Stored rows whose day folder lies in the ``lookback_days`` before the run date."""
-    start = arrival_date - dt.timedelta(days=lookback_days)
-    end = arrival_date - dt.timedelta(days=1)
-    return _history(spark, tables_dir).where(folder_date().between(F.lit(start), F.lit(end)))
+    # One equality triple per folder date: pushable to the reader and usable for partition pruning.
+    days = [arrival_date - dt.timedelta(days=k) for k in range(lookback_days, 0, -1)]
+    wanted = F.lit(False)
+    for d in days:
+        wanted = wanted | ((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
+    return _history(spark, tables_dir).where(wanted)
 
 
 __all__ = [name for name in dir() if name.endswith("_job")]
