@@ -179,6 +179,23 @@ def label_sessions(
     )
 
 
+def keys_with_new_rows(new_events: DataFrame, history: DataFrame, max_keys: int) -> DataFrame | None:
+    """The keys that have new rows, when there are at most ``max_keys`` of them.
+
+    New rows are delivered events and stored rows never labelled. Returns None
+    when the keys exceed the bound, so callers never broadcast an unbounded table.
+    """
+    keys = (
+        new_events.select("device_id", "product")
+        .unionByName(history.where(F.col("session_id").isNull()).select("device_id", "product"))
+        .distinct()
+    )
+    found = keys.limit(max_keys + 1).collect()
+    if len(found) > max_keys:
+        return None
+    return new_events.sparkSession.createDataFrame(found, "device_id string, product string")
+
+
 def enrich_sessions(
     new_events: DataFrame,
     history: DataFrame,
@@ -186,6 +203,7 @@ def enrich_sessions(
     gap_minutes: int = DEFAULT_GAP_MINUTES,
     user_events: Iterable[str] = USER_EVENTS,
     min_slice_rows: int = DEFAULT_MIN_SLICE_ROWS,
+    prune_history_keys: int | None = None,
 ) -> DataFrame:
     """Label new events, continuing the sessions that stored rows began.
 
@@ -194,9 +212,18 @@ def enrich_sessions(
     with a null ``session_id`` were never labelled and count as new, so they are
     returned too. History itself is never rewritten: stored ids are inherited
     verbatim and a stored ``n/a`` closes the session.
+
+    With ``prune_history_keys``, stored rows of keys without new rows, which can
+    never change a label, are dropped before the shuffle by a broadcast
+    semi-join, provided the keys with new rows number at most that bound;
+    beyond it, history is used whole.
     """
     new_rows = new_events.select(*EVENT_COLUMNS).withColumn("session_id", F.lit(None).cast("string"))
     stored = history.select(*EVENT_COLUMNS, F.col("session_id").cast("string"))
+    if prune_history_keys:
+        keys = keys_with_new_rows(new_rows, stored, prune_history_keys)
+        if keys is not None:
+            stored = stored.join(F.broadcast(keys), ["device_id", "product"], "left_semi")
     return label_sessions(
         new_rows.unionByName(stored),
         gap_minutes * MS_PER_MINUTE,

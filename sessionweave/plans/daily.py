@@ -52,6 +52,9 @@ from sessionweave.sources.tables import invalid_rows, valid_events
 
 RUNS_FOLDER = "_runs"
 
+# Largest number of keys with new rows whose table is broadcast to prune history.
+DEFAULT_PRUNE_KEYS = 1_000_000
+
 
 @dataclass
 class RunResult:
@@ -128,6 +131,7 @@ def daily_incremental_run(
     lookback: int = DEFAULT_LOOKBACK_DAYS,
     gap_minutes: int = DEFAULT_GAP_MINUTES,
     user_events: Iterable[str] = USER_EVENTS,
+    prune_history_keys: int | None = DEFAULT_PRUNE_KEYS,
     before_publish: Callable[[], None] | None = None,
     before_record: Callable[[], None] | None = None,
 ) -> RunResult:
@@ -135,6 +139,8 @@ def daily_incremental_run(
 
     ``listing`` replaces the folder listing of the landing root when the caller
     already has it (columns ``file_path``, ``arrival_date``, ``size_bytes``).
+    ``prune_history_keys`` bounds the key table used to drop history of keys
+    without new rows (see :func:`enrich_sessions`); None keeps all history.
     ``before_publish`` and ``before_record`` are called between the steps; an
     exception there stops the run exactly at that point.
     """
@@ -152,7 +158,13 @@ def daily_incremental_run(
     quarantined = invalid_rows(raw).select(*QUARANTINE_SCHEMA.names)
     new_events = valid_events(raw)
     history = read_session_history(spark, sessions_root, lookback_days(arrival_date, lookback))
-    labelled = enrich_sessions(new_events, history, gap_minutes=gap_minutes, user_events=user_events)
+    labelled = enrich_sessions(
+        new_events,
+        history,
+        gap_minutes=gap_minutes,
+        user_events=user_events,
+        prune_history_keys=prune_history_keys,
+    )
 
     run_id = f"{arrival_date.isoformat()}-{uuid.uuid4().hex[:12]}"
     staging = stage_sessions(labelled, sessions_root, run_id)

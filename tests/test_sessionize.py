@@ -198,3 +198,18 @@ def test_several_gaps_in_one_pass_match_single_gap_runs(spark):
         for name, gap in gaps.items():
             got = Counter((r["device_id"], r["timestamp"], r["event"], r["product"], r[name]) for r in multi)
             assert got == Counter(model_label(rows, gap)), (name, slice_rows)
+
+
+def test_pruning_history_keeps_labels(spark):
+    rows = _random_rows(11, n_keys=40, n_rows=2000, hot_share=0.2)
+    new = [r for r in rows if r["session_id"] is None and r["timestamp"] % 3 == 0]
+    hist = [r for r in rows if not (r["session_id"] is None and r["timestamp"] % 3 == 0)]
+    def to_df(rs, schema):
+        return spark.createDataFrame([tuple(r[c] for c in schema.names) for r in rs], schema)
+
+    new_df = to_df(new, EVENT_SCHEMA)
+    hist_df = to_df(hist, SESSION_SCHEMA)
+    whole = result(enrich_sessions(new_df, hist_df, gap_minutes=2))
+    pruned = result(enrich_sessions(new_df, hist_df, gap_minutes=2, prune_history_keys=10_000))
+    over_bound = result(enrich_sessions(new_df, hist_df, gap_minutes=2, prune_history_keys=1))
+    assert whole == pruned == over_bound
