@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionweave.functions.columns import is_direct_csv
+from sessionweave.functions.columns import event_date, is_direct_csv, is_valid_raw, parse_timestamp
 
 MARKER_SUFFIX = ".processed"
 
@@ -23,6 +23,39 @@ def select_unprocessed_files(listing: DataFrame, ledger: DataFrame, arrival_date
     return day.join(ledger.select("file_path"), "file_path", "left_anti").select("file_path", "size_bytes")
 
 
+def pending_work_by_date(
+    listing: DataFrame, ledger: DataFrame, raw: DataFrame, lookback_days: int
+) -> DataFrame:
+    """Per arrival date, what its daily run would read now: a dry run of the run's input.
+
+    Pending files are direct ``.csv`` files not in the ledger; their delivered
+    rows are counted, with the valid ones, the oldest UTC event date among
+    them and the valid rows older than the history lookback.
+    """
+    pending = listing.where(is_direct_csv("file_path")).join(ledger.select("file_path"), "file_path", "left_anti")
+    per_date = pending.groupBy("arrival_date").agg(
+        F.count(F.lit(1)).alias("pending_files"), F.sum("size_bytes").alias("pending_bytes")
+    )
+    rows = raw.join(pending.select("file_path"), "file_path", "left_semi")
+    day = event_date(parse_timestamp("timestamp"))
+    valid = is_valid_raw()
+    counted = rows.groupBy("arrival_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(valid, 1)).alias("valid_rows"),
+        F.min(F.when(valid, day)).alias("oldest_event_date"),
+        F.count(F.when(valid & (day < F.date_sub("arrival_date", lookback_days)), 1)).alias("beyond_lookback_rows"),
+    )
+    return per_date.join(counted, "arrival_date", "left").select(
+        "arrival_date",
+        "pending_files",
+        "pending_bytes",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("valid_rows", F.lit(0)).cast("bigint").alias("valid_rows"),
+        "oldest_event_date",
+        F.coalesce("beyond_lookback_rows", F.lit(0)).cast("bigint").alias("beyond_lookback_rows"),
+    )
+
+
 def stale_pending_files(listing: DataFrame, ledger: DataFrame, as_of: dt.date, threshold_days: int) -> DataFrame:
     """Direct ``.csv`` files not yet recorded that have waited more than ``threshold_days``."""
     waiting = F.datediff(F.lit(as_of), F.col("arrival_date"))

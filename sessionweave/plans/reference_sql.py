@@ -451,6 +451,28 @@ SELECT * FROM session_history
 WHERE make_date(year, month, day) BETWEEN DATE '2026-02-26' AND DATE '2026-03-03'
 """
 
+PENDING_WORK_BY_DATE = f"""
+WITH p AS (
+    SELECT file_path, arrival_date, size_bytes FROM landed_files
+    WHERE regexp_full_match(file_path, 'year=[0-9]{{4}}/month=[0-9]{{2}}/day=[0-9]{{2}}/[^/]*\\.csv')
+      AND file_path NOT IN (SELECT file_path FROM ingest_ledger)
+),
+d AS (SELECT arrival_date, count(*) AS pending_files, sum(size_bytes) AS pending_bytes FROM p GROUP BY 1),
+r AS (
+    SELECT arrival_date, {_VALID} AS ok,
+           CASE WHEN {_VALID} THEN {_DAY.format('CAST(trim("timestamp") AS BIGINT)')} END AS day
+    FROM raw_events WHERE file_path IN (SELECT file_path FROM p)
+),
+c AS (
+    SELECT arrival_date, count(*) AS n, count(*) FILTER (WHERE ok) AS v, min(day) AS oldest,
+           count(*) FILTER (WHERE ok AND day < arrival_date - 6) AS beyond
+    FROM r GROUP BY 1
+)
+SELECT d.arrival_date, pending_files, pending_bytes, coalesce(n, 0) AS "rows", coalesce(v, 0) AS valid_rows,
+       oldest AS oldest_event_date, coalesce(beyond, 0) AS beyond_lookback_rows
+FROM d LEFT JOIN c USING (arrival_date)
+"""
+
 # Query name -> reference SQL, for the jobs whose result SQL states exactly.
 BY_QUERY = {
     "enrich_sessions": ENRICH_SESSIONS,
@@ -491,6 +513,7 @@ BY_QUERY = {
     "overlapping_product_sessions": OVERLAPPING_PRODUCT_SESSIONS,
     "select_unprocessed_files": SELECT_UNPROCESSED_FILES,
     "stale_pending_files": STALE_PENDING_FILES,
+    "pending_work_by_date": PENDING_WORK_BY_DATE,
     "ignored_landing_files": IGNORED_LANDING_FILES,
     "ledger_audit": LEDGER_AUDIT,
     "legacy_marker_files": LEGACY_MARKER_FILES,

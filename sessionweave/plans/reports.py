@@ -317,6 +317,14 @@ def stale_pending_files_job(
     return ingest.stale_pending_files(_listing(spark, tables_dir), _ledger(spark, tables_dir), as_of, threshold_days)
 
 
+def pending_work_by_date_job(
+    spark: SparkSession, tables_dir: str, *, lookback_days: int = DEFAULT_LOOKBACK_DAYS
+) -> DataFrame:
+    return ingest.pending_work_by_date(
+        _listing(spark, tables_dir), _ledger(spark, tables_dir), _raw(spark, tables_dir), lookback_days
+    )
+
+
 def ignored_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ignored_landing_files(_listing(spark, tables_dir), _raw(spark, tables_dir))
 
