@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,14 @@ RAW_CSV_SCHEMA = T.StructType(
 )
 
 
+def work_folder(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables: the session's checkpoint folder."""
+    folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach)")
+    return folder
+
+
 def day_folder(root: str, day: dt.date) -> str:
     """The landing (or sessions) folder of one date, zero-padded."""
     return files.join(root, f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}")
@@ -37,9 +46,9 @@ def read_raw_csv(spark: SparkSession, root: str, relative_paths: Sequence[str])
     """Read headed CSV files under ``root`` as text rows, binding columns by header name.
 
     The files are parsed once, headers included, and the parsed lines are
-    checkpointed to the session's checkpoint folder, so later passes over the
-    rows (validation, counts, labelling, quarantine) read the checkpoint, not
-    the CSV text. Each file's header is its first line; a small per-file
+    written as Parquet under the session's checkpoint folder, so later passes
+    over the rows (validation, counts, labelling, quarantine) read compact
+    columns instead of CSV text, and a lost executor never re-parses files. Each file's header is its first line; a small per-file
     mapping (one row per file read) then binds the four columns by name, so
     files may order their columns differently. Empty fields read as null;
     spaces, case and leading zeros are kept. Raises ``ValueError`` when a file's
@@ -60,8 +69,10 @@ def read_raw_csv(spark: SparkSession, root: str, relative_paths: Sequence[str])
             F.monotonically_increasing_id().alias("_pos"),
             "_c0", "_c1", "_c2", "_c3",
         )
-        .checkpoint(eager=True)
     )
+    parsed_at = files.join(work_folder(spark), f"raw-lines-{uuid.uuid4().hex}")
+    lines.write.parquet(parsed_at)
+    lines = spark.read.parquet(parsed_at)
     fields = F.array("_c0", "_c1", "_c2", "_c3")
     heads = (
         lines.where(F.col("_start") == 0)
