@@ -1,0 +1 @@
+"""Jobs composed from sources and operators: reports, the daily run and the summary table."""
