@@ -190,10 +190,9 @@ def keys_with_new_rows(new_events: DataFrame, history: DataFrame, max_keys: int)
         .unionByName(history.where(F.col("session_id").isNull()).select("device_id", "product"))
         .distinct()
     )
-    found = keys.limit(max_keys + 1).collect()
-    if len(found) > max_keys:
+    if keys.limit(max_keys + 1).count() > max_keys:
         return None
-    return new_events.sparkSession.createDataFrame(found, "device_id string, product string")
+    return keys
 
 
 def enrich_sessions(

@@ -53,7 +53,7 @@ from sessionweave.sources.tables import invalid_rows, valid_events
 RUNS_FOLDER = "_runs"
 
 # Largest number of keys with new rows whose table is broadcast to prune history.
-DEFAULT_PRUNE_KEYS = 1_000_000
+DEFAULT_PRUNE_KEYS = 200_000
 
 
 @dataclass

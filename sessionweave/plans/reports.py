@@ -343,7 +343,9 @@ def scan_arrival_partition_job(spark: SparkSession, tables_dir: str, *, arrival_
         (F.col("arrival_date") == F.lit(arrival_date)) & is_direct_csv("file_path")
     ).select("file_path")
     rows = _raw(spark, tables_dir).where(F.col("arrival_date") == F.lit(arrival_date))
-    return rows.join(F.broadcast(files), "file_path", "left_semi").select(
+    # A day's listing is small, but its size is not bounded here: adaptive execution
+    # broadcasts it only when the measured size allows.
+    return rows.join(files, "file_path", "left_semi").select(
         "file_path", "device_id", "timestamp", "event", "product"
     )
 
