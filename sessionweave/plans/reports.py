@@ -100,36 +100,38 @@ def gap_sensitivity_sweep_job(spark: SparkSession, tables_dir: str, *, gaps=SWEE
     ).select(F.col("gap_minutes").cast("int"), "sessions", "na_rows", "rows")
 
 
-def _incremental_and_full(spark: SparkSession, tables_dir: str, gap_minutes: int) -> tuple[DataFrame, DataFrame]:
-    events = _events(spark, tables_dir).select(*EVENT_COLUMNS)
-    history = _history(spark, tables_dir).select(*EVENT_COLUMNS, "session_id")
-    gap_ms = gap_minutes * MS_PER_MINUTE
-    tagged_new = events.withColumn("session_id", F.lit(None).cast("string")).withColumn("_raw", F.lit(True))
-    incremental = label_sessions(
-        tagged_new.unionByName(history.withColumn("_raw", F.lit(False))), gap_ms
-    ).where(F.col("_raw"))
-    full = label_sessions(
-        tagged_new.unionByName(history.withColumn("session_id", F.lit(None).cast("string")).withColumn("_raw", F.lit(False))),
-        gap_ms,
-    ).where(F.col("_raw"))
-    return incremental.drop("_raw"), full.drop("_raw")
-
-
 def incremental_vs_full_diff_job(spark: SparkSession, tables_dir: str, *, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
     """Delivered events whose incremental label differs from a full recompute.
 
-    Identical rows get identical labels in both, so each side collapses to one
-    row per distinct event with its multiplicity before the two are joined.
+    Both labellings run in one pass, keyed by a mode column (incremental rows
+    keep their stored ids; full rows treat every stored row as new). Identical
+    rows get identical labels in each mode, so one partially aggregated
+    grouping by event value pairs the two labels and counts the copies.
     """
-    incremental, full = _incremental_and_full(spark, tables_dir, gap_minutes)
-    inc = incremental.groupBy(*EVENT_COLUMNS).agg(
-        F.first("session_id").alias("incremental_id"), F.count(F.lit(1)).alias("_n")
+    events = _events(spark, tables_dir).select(*EVENT_COLUMNS)
+    history = _history(spark, tables_dir).select(*EVENT_COLUMNS, "session_id")
+    unlabelled = F.lit(None).cast("string")
+    rows = events.select(*EVENT_COLUMNS, unlabelled.alias("session_id"), F.lit(True).alias("_raw")).unionByName(
+        history.withColumn("_raw", F.lit(False))
+    )
+    # Each source is scanned once; every row is then copied into both modes.
+    modes = F.array(
+        F.struct(F.lit("incremental").alias("mode"), F.col("session_id").alias("sid")),
+        F.struct(F.lit("full").alias("mode"), unlabelled.alias("sid")),
+    )
+    both = rows.select(*EVENT_COLUMNS, "_raw", F.explode(modes).alias("_m")).select(
+        *EVENT_COLUMNS, F.col("_m.sid").alias("session_id"), "_raw", F.col("_m.mode").alias("_mode")
+    )
+    labelled = label_sessions(both, gap_minutes * MS_PER_MINUTE, by=["_mode"]).where(F.col("_raw"))
+    is_incremental = F.col("_mode") == F.lit("incremental")
+    per_event = labelled.groupBy(*EVENT_COLUMNS).agg(
+        F.first(F.when(is_incremental, F.col("session_id")), ignorenulls=True).alias("incremental_id"),
+        F.first(F.when(~is_incremental, F.col("session_id")), ignorenulls=True).alias("full_id"),
+        F.count(F.when(is_incremental, 1)).alias("_n"),
     )
-    ful = full.groupBy(*EVENT_COLUMNS).agg(F.first("session_id").alias("full_id"))
-    differ = inc.join(ful, list(EVENT_COLUMNS)).where(F.col("incremental_id") != F.col("full_id"))
-    return differ.select(
-        *EVENT_COLUMNS, "incremental_id", "full_id", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_copy")
-    ).drop("_copy")
+    differ = per_event.where(F.col("incremental_id") != F.col("full_id"))
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int")))
+    return differ.select(*EVENT_COLUMNS, "incremental_id", "full_id", copies.alias("_copy")).drop("_copy")
 
 
 def sessions_continued_from_history_job(spark: SparkSession, tables_dir: str, *, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
