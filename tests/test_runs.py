@@ -105,3 +105,35 @@ def test_engine_session_windows_drop_rows_behind_the_watermark(spark, scratch):
     first = got[0]
     assert first[1:] == (2, 1)
     assert len(got) == 2
+
+
+def test_delivery_stream_equals_backfill(spark, scratch):
+    def landing(root):
+        # Made-up deliveries over three arrival dates, including a late row.
+        _write(root, "year=2026/month=03/day=05/e.csv",
+               f"device_id,timestamp,event,product\nd1,{MARCH_4_MIDNIGHT - 60_000},a,p\nd2,{MARCH_4_MIDNIGHT - 5},e,q\n")
+        _write(root, "year=2026/month=03/day=06/e.csv",
+               f"timestamp,device_id,event,product\n{MARCH_4_MIDNIGHT + 60_000},d1,b,p\n{MARCH_4_MIDNIGHT + 9_000_000},d2,c,q\n")
+        _write(root, "year=2026/month=03/day=07/e.csv",
+               f"device_id,timestamp,event,product\nd1,{MARCH_4_MIDNIGHT + 90_000},d,p\n")
+
+    def paths(name):
+        base = os.path.join(scratch, name)
+        landing(os.path.join(base, "landing"))
+        return {
+            "landing_root": os.path.join(base, "landing"),
+            "sessions_root": os.path.join(base, "sessions"),
+            "ledger_path": os.path.join(base, "ledger"),
+            "quarantine_path": os.path.join(base, "quarantine"),
+        }, base
+
+    p, _ = paths("batch")
+    batch = daily.backfill_arrival_range(spark, first_date=dt.date(2026, 3, 5), last_date=dt.date(2026, 3, 7), **p)
+    p, base = paths("stream")
+    q = deliveries.start_delivery_sessionizer(
+        spark, appended_path=os.path.join(base, "appended"), checkpoint=os.path.join(base, "ck"), **p
+    )
+    q.awaitTermination()
+    streamed = spark.read.parquet(os.path.join(base, "appended")).select(*batch.columns)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    assert batch.count() == 5
