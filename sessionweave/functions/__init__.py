@@ -3,6 +3,7 @@
 from sessionweave.functions.columns import (
     event_date,
     folder_date,
+    instant,
     invalid_reason,
     is_direct_csv,
     is_user_event,
@@ -18,6 +19,7 @@ from sessionweave.functions.columns import (
 __all__ = [
     "event_date",
     "folder_date",
+    "instant",
     "invalid_reason",
     "is_direct_csv",
     "is_user_event",

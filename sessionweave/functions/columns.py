@@ -99,10 +99,21 @@ def event_date(ts_ms: str | Column = "timestamp") -> Column:
     return F.date_from_unix_date(days)
 
 
+# Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999, the calendar Spark timestamps cover.
+_MIN_MS = -62135596800000
+_MAX_MS = 253402300799999
+
+
+def instant(ts_ms: str | Column = "timestamp") -> Column:
+    """Epoch milliseconds as a timestamp; null outside years 1 to 9999 instead of an overflow."""
+    ms = _col(ts_ms)
+    return F.when(ms.between(F.lit(_MIN_MS), F.lit(_MAX_MS)), F.timestamp_millis(ms))
+
+
 def utc_hour(ts_ms: str | Column = "timestamp") -> Column:
     """Start of the UTC hour holding the instant, as a timestamp."""
     ms = _col(ts_ms)
-    return F.timestamp_millis(ms - F.pmod(ms, F.lit(MS_PER_HOUR)))
+    return instant(ms - F.pmod(ms, F.lit(MS_PER_HOUR)))
 
 
 def partition_parts(date: Column) -> list[Column]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionweave.functions.columns import event_date, is_direct_csv, is_user_event, utc_hour
+from sessionweave.functions.columns import event_date, instant, is_direct_csv, is_user_event, utc_hour
 from sessionweave.operators.skew import DEFAULT_MIN_SLICE_ROWS, with_previous
 from sessionweave.schema import DEFAULT_LOOKBACK_DAYS, MS_PER_MINUTE
 
@@ -57,7 +57,7 @@ def hourly_event_counts(events: DataFrame) -> DataFrame:
 
 def sliding_active_devices(events: DataFrame, length: str = "1 hour", step: str = "15 minutes") -> DataFrame:
     """Distinct devices and rows per sliding window (aligned to the epoch, so to UTC)."""
-    win = F.window(F.timestamp_millis("timestamp"), length, step)
+    win = F.window(instant("timestamp"), length, step)
     return events.groupBy(win.alias("w")).agg(
         F.countDistinct("device_id").alias("devices"), F.count(F.lit(1)).alias("events")
     ).select(F.col("w.start").alias("window_start"), "devices", "events")

@@ -82,7 +82,7 @@ def read_raw_csv(spark: SparkSession, root: str, relative_paths: Sequence[str])
     )
     mapping = []
     for row in heads.collect():
-        names = tuple((n or "").strip() for n in row["names"])
+        names = tuple((n or "").strip().lstrip("\ufeff") for n in row["names"])
         if sorted(names) != sorted(RAW_FIELDS):
             raise ValueError(f"{row['file_path']}: header {names} does not name the columns {RAW_FIELDS}")
         mapping.append((row["file_path"], row["_hpos"], *[names.index(f) + 1 for f in RAW_FIELDS]))

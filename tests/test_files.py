@@ -171,3 +171,23 @@ def test_compaction_keeps_every_row_in_its_folder(spark, scratch):
     n_after = len([f for f in files.list_files(spark, os.path.join(root, "year=2026/month=03/day=04")) if f.endswith(".parquet")])
     assert before == after
     assert n_after < n_before
+
+
+def test_header_with_byte_order_mark(spark, scratch):
+    root = os.path.join(scratch, "landing")
+    _write(root, "year=2026/month=03/day=04/bom.csv", "\ufeffevent,device_id,timestamp,product\na,d,12,p\n")
+    rows = read_raw_csv(spark, root, ["year=2026/month=03/day=04/bom.csv"]).collect()
+    assert [tuple(r) for r in rows] == [("year=2026/month=03/day=04/bom.csv", "d", "12", "a", "p")]
+
+
+def test_far_timestamps_do_not_fail_hour_reports(spark):
+    from sessionweave.operators.delivered import hourly_event_counts, sliding_active_devices
+
+    # Made-up rows: one valid 18-digit timestamp far beyond the calendar.
+    rows = spark.createDataFrame(
+        [("d", 999999999999999999, "a", "p"), ("d", 1772582400000, "a", "p")],
+        "device_id string, timestamp bigint, event string, product string",
+    )
+    hours = {r["hour"] for r in hourly_event_counts(rows).collect()}
+    assert None in hours and len(hours) == 2
+    assert sliding_active_devices(rows).count() == 4
