@@ -64,9 +64,11 @@ def _slice_scan(df: DataFrame, slice_keys: list[str], gaps: list[Column]) -> Dat
     anchor = F.col("_tie") < 3
     prev_anchor = F.struct(ts.alias("t"), (F.col("_tie") > 0).alias("o"))
     first_anchor = F.struct(ts.alias("t"), F.col("_tie").alias("k"))
-    scanned = df.withColumn(
-        "_pa", F.last(F.when(anchor, prev_anchor), ignorenulls=True).over(before)
-    ).withColumn("_fa", F.first(F.when(anchor, first_anchor), ignorenulls=True).over(upto))
+    scanned = df.select(
+        "*",
+        F.last(F.when(anchor, prev_anchor), ignorenulls=True).over(before).alias("_pa"),
+        F.first(F.when(anchor, first_anchor), ignorenulls=True).over(upto).alias("_fa"),
+    )
     # Seeds whose value is known inside the slice: stored ids, and user events that
     # follow another anchor of the slice without being live. Only these depend on the gap.
     for i, gap in enumerate(gaps):
