@@ -423,7 +423,7 @@ WHERE l.reason IS NOT NULL GROUP BY ALL
 """
 
 LEDGER_AUDIT = """
-SELECT file_path, count(*) AS recordings, min(recorded_at) AS first_recorded,
+SELECT file_path, count(*) AS recordings, timezone('UTC', min(recorded_at)) AS first_recorded,
        file_path IN (SELECT file_path FROM landed_files) AS listed,
        file_path = trim(file_path, E' \\t\\n\\r') AND NOT starts_with(file_path, './') AS clean
 FROM ingest_ledger GROUP BY file_path
