@@ -13,7 +13,7 @@ import pytest
 from sessionweave.plans import reference_sql, reports
 
 TABLES = ("raw_events", "landed_files", "ingest_ledger", "session_history")
-SCALES = ("sf0.001", "odd")
+SCALES = tuple(os.environ.get("REFERENCE_SCALES", "sf0.001,odd").split(","))
 
 
 def _norm(v):
