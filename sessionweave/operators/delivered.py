@@ -143,3 +143,21 @@ def approx_heavy_keys(events: DataFrame, support: float = 0.01) -> DataFrame:
     counts = events.groupBy("device_id", "product").agg(F.count(F.lit(1)).alias("est_events"))
     total = counts.select(F.sum("est_events")).scalar()
     return counts.where(F.col("est_events") >= total * F.lit(support))
+
+
+def devices_without_user_events(events: DataFrame) -> DataFrame:
+    """Devices whose delivered rows hold no user event, so every row they send is labelled ``n/a``.
+
+    Per device: rows, distinct products, distinct event codes seen, first and
+    last timestamp. A device that only ever sends service events points at a
+    client that never reports user actions.
+    """
+    per_device = events.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(is_user_event(), 1)).alias("_user"),
+        F.countDistinct("product").alias("products"),
+        F.countDistinct("event").alias("event_codes"),
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+    )
+    return per_device.where(F.col("_user") == 0).drop("_user")

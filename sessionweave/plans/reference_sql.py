@@ -473,6 +473,14 @@ SELECT d.arrival_date, pending_files, pending_bytes, coalesce(n, 0) AS "rows", c
 FROM d LEFT JOIN c USING (arrival_date)
 """
 
+DEVICES_WITHOUT_USER_EVENTS = f"""
+WITH {_EVENTS}
+SELECT device_id, count(*) AS "rows", count(DISTINCT product) AS products, count(DISTINCT event) AS event_codes,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM events GROUP BY device_id
+HAVING count(*) FILTER (WHERE event IN ('a', 'b', 'c')) = 0
+"""
+
 # Query name -> reference SQL, for the jobs whose result SQL states exactly.
 BY_QUERY = {
     "enrich_sessions": ENRICH_SESSIONS,
@@ -514,6 +522,7 @@ BY_QUERY = {
     "select_unprocessed_files": SELECT_UNPROCESSED_FILES,
     "stale_pending_files": STALE_PENDING_FILES,
     "pending_work_by_date": PENDING_WORK_BY_DATE,
+    "devices_without_user_events": DEVICES_WITHOUT_USER_EVENTS,
     "ignored_landing_files": IGNORED_LANDING_FILES,
     "ledger_audit": LEDGER_AUDIT,
     "legacy_marker_files": LEGACY_MARKER_FILES,

@@ -191,6 +191,10 @@ def events_beyond_lookback_job(spark: SparkSession, tables_dir: str, *, lookback
     return delivered.events_beyond_lookback(_events(spark, tables_dir), lookback_days)
 
 
+def devices_without_user_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivered.devices_without_user_events(_events(spark, tables_dir))
+
+
 def approx_distinct_devices_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivered.approx_distinct_devices_by_day(_events(spark, tables_dir))
 
