@@ -105,20 +105,55 @@ def publish_staged(spark: SparkSession, root: str, staging: str) -> list[str]:
     return moved
 
 
-def compact_session_partitions(spark: SparkSession, root: str) -> list[str]:
-    """Rewrite every day folder into fewer, larger files, keeping every row in its folder.
-
-    One Spark job rewrites all folders into a hidden staging tree, with
-    adaptive rebalancing sizing the files; then each live folder is swapped
-    for its rewritten copy by two renames, so readers see either the old or
-    the new files of a folder. Returns the folders rewritten.
+def _day_folders(spark: SparkSession, root: str) -> list[str]:
+    """Relative ``year=/month=/day=`` folders of the table (metadata listing only)."""
+    out = []
+    for year_dir in files.list_dirs(spark, root):
+        if not year_dir.rstrip("/").rsplit("/", 1)[-1].startswith("year="):
+            continue
+        for month_dir in files.list_dirs(spark, year_dir):
+            for day_dir in files.list_dirs(spark, month_dir):
+                out.append("/".join(day_dir.rstrip("/").split("/")[-3:]))
+    return sorted(out)
+
+
+def compact_session_partitions(
+    spark: SparkSession,
+    root: str,
+    *,
+    days: Iterable[dt.date] | None = None,
+    min_files: int = 2,
+) -> list[str]:
+    """Rewrite fragmented day folders into fewer, larger files, keeping every row in its folder.
+
+    Folders are chosen from the listing alone: those of ``days`` when given,
+    and only those holding at least ``min_files`` data files, so a routine
+    compaction reads just the folders that need it, never the whole table.
+    One Spark job rewrites the chosen folders into a hidden staging tree, with
+    adaptive rebalancing sizing the files; then each live folder is swapped for
+    its rewritten copy by two renames. Returns the folders rewritten.
     """
     if not files.exists(spark, root):
         return []
+    wanted = None if days is None else {
+        f"year={d.year:04d}/month={d.month:02d}/day={d.day:02d}" for d in days
+    }
+    chosen = []
+    for rel in _day_folders(spark, root):
+        if wanted is not None and rel not in wanted:
+            continue
+        data = [f for f in files.list_files(spark, files.join(root, rel), recursive=False)
+                if not f.rsplit("/", 1)[-1].startswith(("_", "."))]
+        if len(data) >= min_files:
+            chosen.append(rel)
+    if not chosen:
+        return []
     run = uuid.uuid4().hex
     staging = files.join(root, "_staging", f"compact-{run}")
     retired = files.join(root, "_retired", f"compact-{run}")
-    table = spark.read.schema(STORED_SESSION_SCHEMA).parquet(root)
+    table = spark.read.schema(STORED_SESSION_SCHEMA).option("basePath", root).parquet(
+        *[files.join(root, rel) for rel in chosen]
+    )
     padded = table.select(
         *SESSION_FIELDS,
         F.lpad(F.col("year").cast("string"), 4, "0").alias("year"),
@@ -126,15 +161,10 @@ def compact_session_partitions(spark: SparkSession, root: str) -> list[str]:
         F.lpad(F.col("day").cast("string"), 2, "0").alias("day"),
     )
     padded.hint("rebalance", "year", "month", "day").write.partitionBy("year", "month", "day").parquet(staging)
-    swapped = []
-    for year_dir in files.list_dirs(spark, staging):
-        for month_dir in files.list_dirs(spark, year_dir):
-            for day_dir in files.list_dirs(spark, month_dir):
-                rel = "/".join(day_dir.rstrip("/").split("/")[-3:])
-                live = files.join(root, rel)
-                files.rename(spark, live, files.join(retired, rel))
-                files.rename(spark, day_dir, live)
-                swapped.append(rel)
+    for rel in chosen:
+        live = files.join(root, rel)
+        files.rename(spark, live, files.join(retired, rel))
+        files.rename(spark, files.join(staging, rel), live)
     files.delete(spark, staging)
     files.delete(spark, retired)
-    return swapped
+    return chosen

@@ -191,3 +191,22 @@ def test_far_timestamps_do_not_fail_hour_reports(spark):
     hours = {r["hour"] for r in hourly_event_counts(rows).collect()}
     assert None in hours and len(hours) == 2
     assert sliding_active_devices(rows).count() == 4
+
+
+def test_compaction_touches_only_fragmented_folders(spark, scratch):
+    root = os.path.join(scratch, "sessions")
+    day3 = spark.createDataFrame(
+        [("d", 1772582399000 - i, "a", "p", "x") for i in range(50)],
+        "device_id string, timestamp bigint, event string, product string, session_id string",
+    )
+    day4 = spark.createDataFrame(
+        [("d", 1772582400000 + i, "a", "p", "x") for i in range(50)],
+        "device_id string, timestamp bigint, event string, product string, session_id string",
+    )
+    write_sessions_partitioned(day3.coalesce(1), root, rebalance=False)
+    write_sessions_partitioned(day4.repartition(8), root, rebalance=False)
+    untouched = sorted(files.list_files(spark, os.path.join(root, "year=2026/month=03/day=03")))
+    rewritten = compact_session_partitions(spark, root)
+    assert rewritten == ["year=2026/month=03/day=04"]
+    assert sorted(files.list_files(spark, os.path.join(root, "year=2026/month=03/day=03"))) == untouched
+    assert read_session_history(spark, root).count() == 100
