@@ -2,15 +2,18 @@
 
 Ordered per-group work (window scans, running state) runs one group per task.
 When a single group, such as a bot device, holds a large share of all rows,
-that task dominates the stage. ``split_hot_groups`` finds such groups with a
-partially aggregated count and cuts each into contiguous time slices, so that
-an ordered scan can run slice by slice and stitch the slices afterwards.
+that task dominates the stage. ``split_hot_groups`` finds such groups by
+counting a seeded sample of the rows and cuts each into contiguous time
+slices, so that an ordered scan can run slice by slice and stitch the slices
+afterwards. Which groups are sliced only changes how work is spread, never a
+result, so estimated counts are enough.
 
 The hot-group table is broadcast. Its size is bounded by construction: a group
-is hot only if it holds at least ``total / (2 * P)`` rows, where ``P`` is the
-shuffle partition count, and no more than ``2 * P`` groups can each hold that
-share. Slices per hot group are ``ceil(2 * rows / threshold)``, so all slices
-together number at most ``6 * P``; per-slice summaries are bounded likewise.
+is hot only if its estimated rows reach ``total / (2 * P)`` of the estimated
+total, where ``P`` is the shuffle partition count, and no more than ``2 * P``
+groups can each hold that share. Slices per hot group are about
+``ceil(2 * rows / threshold)`` (rows outside the sampled time range add a few),
+so all slices together number about ``6 * P``; per-slice summaries likewise.
 """
 
 from __future__ import annotations
@@ -23,6 +26,11 @@ from pyspark.sql import functions as F
 # A group smaller than this is never split, however small the data.
 DEFAULT_MIN_SLICE_ROWS = 100_000
 
+# Share of rows counted to find hot groups. Slicing never changes a result, only
+# how work is spread, so an estimate suffices; 1.0 counts every row.
+DEFAULT_SAMPLE_FRACTION = 0.02
+_SAMPLE_SEED = 20260304
+
 SLICE = "_slice"
 SPLIT = "_split"
 
@@ -39,11 +47,15 @@ def split_hot_groups(
     ts: str | Column = "timestamp",
     *,
     min_slice_rows: int = DEFAULT_MIN_SLICE_ROWS,
+    sample_fraction: float | None = None,
 ) -> tuple[DataFrame, bool]:
     """Add ``_slice`` (0 for ordinary groups) and ``_split`` (true for sliced groups).
 
     Also returns whether any group was sliced; when none is, callers skip the
-    slice hand-over entirely.
+    slice hand-over entirely. Group sizes are estimated from a seeded sample of
+    ``sample_fraction`` of the rows (module default when None), so finding hot
+    groups shuffles a small fraction of the keys rather than one counter per
+    key and task.
 
     Slices are contiguous, ascending ranges of ``ts`` inside a group, so the
     order ``(group, _slice, ts, ...)`` equals the order ``(group, ts, ...)``.
@@ -51,8 +63,11 @@ def split_hot_groups(
     """
     ts_col = F.col(ts) if isinstance(ts, str) else ts
     parts = shuffle_partitions(df)
-    counts = df.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"),
+    fraction = DEFAULT_SAMPLE_FRACTION if sample_fraction is None else sample_fraction
+    counted = df if fraction >= 1 else df.sample(fraction=fraction, seed=_SAMPLE_SEED)
+    scale = 1.0 if fraction >= 1 else 1.0 / fraction
+    counts = counted.groupBy(*group_cols).agg(
+        (F.count(F.lit(1)) * F.lit(scale)).alias("_n"),
         F.min(ts_col).alias("_t0"),
         F.max(ts_col).alias("_t1"),
     )

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from sessionweave.operators import skew
 from sessionweave.operators.sessionize import enrich_sessions, label_sessions, sessionize
 from sessionweave.schema import EVENT_SCHEMA, SESSION_SCHEMA
 
@@ -16,6 +17,12 @@ from session_model import label as model_label
 GAP = 5
 
 
+@pytest.fixture(autouse=True)
+def exact_hot_group_detection(monkeypatch):
+    """Count every row when finding hot groups, so these small inputs are sliced as intended."""
+    monkeypatch.setattr(skew, "DEFAULT_SAMPLE_FRACTION", 1.0)
+
+
 def events(spark, rows):
     return spark.createDataFrame(rows, EVENT_SCHEMA)
 
@@ -213,3 +220,16 @@ def test_pruning_history_keeps_labels(spark):
     pruned = result(enrich_sessions(new_df, hist_df, gap_minutes=2, prune_history_keys=10_000))
     over_bound = result(enrich_sessions(new_df, hist_df, gap_minutes=2, prune_history_keys=1))
     assert whole == pruned == over_bound
+
+
+def test_sampled_hot_group_detection_keeps_labels(spark, monkeypatch):
+    monkeypatch.setattr(skew, "DEFAULT_SAMPLE_FRACTION", 0.3)
+    rows = _random_rows(5, n_keys=40, n_rows=3000, hot_share=0.4)
+    df = spark.createDataFrame(
+        [(r["device_id"], r["timestamp"], r["event"], r["product"], r["session_id"]) for r in rows],
+        SESSION_SCHEMA,
+    )
+    sliced, any_split = skew.split_hot_groups(df, ["device_id", "product"], min_slice_rows=1)
+    assert any_split
+    got = Counter(tuple(r) for r in label_sessions(df, 120_000, min_slice_rows=1).collect())
+    assert got == Counter(model_label(rows, 120_000))

@@ -7,10 +7,16 @@ from collections import Counter
 
 import pytest
 
-from sessionweave.operators import delivered, stored
+from sessionweave.operators import delivered, skew, stored
 from sessionweave.sources.tables import read_table, valid_events
 
 
+@pytest.fixture(autouse=True)
+def exact_hot_group_detection(monkeypatch):
+    """Count every row when finding hot groups, so these small inputs are sliced as intended."""
+    monkeypatch.setattr(skew, "DEFAULT_SAMPLE_FRACTION", 1.0)
+
+
 def _rows(df):
     return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
 
