@@ -210,3 +210,32 @@ def test_compaction_touches_only_fragmented_folders(spark, scratch):
     assert rewritten == ["year=2026/month=03/day=04"]
     assert sorted(files.list_files(spark, os.path.join(root, "year=2026/month=03/day=03"))) == untouched
     assert read_session_history(spark, root).count() == 100
+
+
+def test_a_new_file_on_a_processed_date_adds_only_its_rows(spark, scratch):
+    p = _paths(scratch)
+    _landing(p["landing_root"])
+    daily.daily_incremental_run(spark, arrival_date=D, **p)
+    # Made-up late file for the same date, plus an archive the run must ignore.
+    _write(p["landing_root"], "year=2026/month=03/day=04/c.csv",
+           "device_id,timestamp,event,product\ndv1,1772582760000,d,p1\n")
+    _write(p["landing_root"], "year=2026/month=03/day=04/d.csv.gz", "not read")
+    again = daily.daily_incremental_run(spark, arrival_date=D, **p)
+    rows = [(r["device_id"], r["event"], r["session_id"]) for r in again.appended.collect()]
+    # The session it would join was stored under D itself, which a run of D does not read.
+    assert rows == [("dv1", "d", "n/a")]
+    assert again.recorded == ["year=2026/month=03/day=04/c.csv"]
+
+
+def test_lookback_reads_d_minus_6_to_d_minus_1(spark, scratch):
+    p = _paths(scratch)
+    day_ms = 86_400_000
+    midnight_d = 1772582400000
+    # Made-up stored rows, one per folder: D-7, D-6, D-1 and D, each opening its own session.
+    stored = spark.createDataFrame(
+        [("k", midnight_d + off * day_ms + 1000, "a", "p", f"S{off}") for off in (-7, -6, -1, 0)],
+        "device_id string, timestamp bigint, event string, product string, session_id string",
+    )
+    write_sessions_partitioned(stored, p["sessions_root"])
+    got = read_session_history(spark, p["sessions_root"], daily.lookback_days(D, 6))
+    assert sorted(r["session_id"] for r in got.collect()) == ["S-1", "S-6"]
