@@ -144,7 +144,8 @@ def daily_incremental_run(
     ``before_publish`` and ``before_record`` are called between the steps; an
     exception there stops the run exactly at that point.
     """
-    settle_interrupted_runs(spark, sessions_root, ledger_path, quarantine_path, arrival_date)
+    # A run of this date that stopped after staging is finished first; its rows count as this run's.
+    settled = settle_interrupted_runs(spark, sessions_root, ledger_path, quarantine_path, arrival_date)
     day_listing = listing if listing is not None else list_landing_day(spark, landing_root, arrival_date)
     ledger = read_ledger(spark, ledger_path)
     # One day's file names: the exact set read below and recorded afterwards.
@@ -152,7 +153,7 @@ def daily_incremental_run(
         r["file_path"] for r in select_unprocessed_files(day_listing, ledger, arrival_date).select("file_path").collect()
     )
     if not pending:
-        return RunResult(arrival_date, _empty_sessions(spark))
+        return _combine(spark, arrival_date, settled)
 
     raw = read_raw_csv(spark, landing_root, pending).withColumn("arrival_date", F.lit(arrival_date))
     quarantined = invalid_rows(raw).select(*QUARANTINE_SCHEMA.names)
@@ -193,7 +194,22 @@ def daily_incremental_run(
     record_processed(spark, ledger_path, pending, arrival_date)
     doc.update(state="done")
     _write_manifest(spark, manifest, doc)
-    return RunResult(arrival_date, _read_published(spark, sessions_root, published), pending, published)
+    fresh = RunResult(arrival_date, _read_published(spark, sessions_root, published), pending, published)
+    return _combine(spark, arrival_date, [*settled, fresh])
+
+
+def _combine(spark: SparkSession, arrival_date: dt.date, results: list[RunResult]) -> RunResult:
+    """One result for several runs of a date (a settled earlier run and this one)."""
+    if not results:
+        return RunResult(arrival_date, _empty_sessions(spark))
+    if len(results) == 1:
+        return results[0]
+    appended = results[0].appended
+    for r in results[1:]:
+        appended = appended.unionByName(r.appended)
+    recorded = sorted({f for r in results for f in r.recorded})
+    published = [f for r in results for f in r.published_files]
+    return RunResult(arrival_date, appended, recorded, published)
 
 
 def backfill_arrival_range(

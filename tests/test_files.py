@@ -120,9 +120,11 @@ def test_restart_rolls_forward_without_duplicates(spark, scratch):
     assert read_session_history(spark, p["sessions_root"]).count() == 3
     assert not files.exists(spark, p["ledger_path"])
     again = daily.daily_incremental_run(spark, arrival_date=D, **p)
-    assert again.appended.count() == 0
+    # The restart reports the rows of the run it finished; the table holds them once.
+    assert again.appended.count() == 3
     assert read_session_history(spark, p["sessions_root"]).count() == 3
     assert read_ledger(spark, p["ledger_path"]).count() == 2
+    assert daily.daily_incremental_run(spark, arrival_date=D, **p).appended.count() == 0
 
 
 def test_crash_before_publish_is_finished_by_settling(spark, scratch):

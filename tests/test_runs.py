@@ -137,3 +137,45 @@ def test_delivery_stream_equals_backfill(spark, scratch):
     streamed = spark.read.parquet(os.path.join(base, "appended")).select(*batch.columns)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     assert batch.count() == 5
+
+
+def test_delivery_stream_restart_resumes_at_the_unfinished_date(spark, scratch):
+    def landing(root):
+        # Made-up deliveries over three arrival dates.
+        for day, (dev, off) in zip((5, 6, 7), (("d1", -60_000), ("d1", 60_000), ("d2", 120_000))):
+            _write(root, f"year=2026/month=03/day={day:02d}/e.csv",
+                   f"device_id,timestamp,event,product\n{dev},{MARCH_4_MIDNIGHT + off},a,p\n")
+
+    def paths(name):
+        base = os.path.join(scratch, name)
+        landing(os.path.join(base, "landing"))
+        return {
+            "landing_root": os.path.join(base, "landing"),
+            "sessions_root": os.path.join(base, "sessions"),
+            "ledger_path": os.path.join(base, "ledger"),
+            "quarantine_path": os.path.join(base, "quarantine"),
+        }, base
+
+    p, _ = paths("batch")
+    expected = daily.backfill_arrival_range(spark, first_date=dt.date(2026, 3, 5), last_date=dt.date(2026, 3, 7), **p)
+    expected_rows = sorted(map(tuple, expected.collect()))
+
+    p, base = paths("stream")
+    calls = {"n": 0}
+
+    def stop_once():
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("stopped between the write and the ledger")
+
+    options = dict(appended_path=os.path.join(base, "appended"), checkpoint=os.path.join(base, "ck"), **p)
+    first = deliveries.start_delivery_sessionizer(spark, before_record=stop_once, **options)
+    try:
+        first.awaitTermination()
+    except Exception as stop:
+        assert "stopped between" in str(stop)
+    second = deliveries.start_delivery_sessionizer(spark, before_record=stop_once, **options)
+    second.awaitTermination()
+    streamed = spark.read.parquet(os.path.join(base, "appended")).select(*expected.columns)
+    assert sorted(map(tuple, streamed.collect())) == expected_rows
+    assert read_ledger(spark, p["ledger_path"]).count() == 3
