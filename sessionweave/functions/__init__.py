@@ -10,7 +10,6 @@ from sessionweave.functions.columns import (
     is_valid_raw,
     nonempty,
     parse_timestamp,
-    partition_parts,
     session_id_for,
     timestamp_text_ok,
     utc_hour,
@@ -26,7 +25,6 @@ __all__ = [
     "is_valid_raw",
     "nonempty",
     "parse_timestamp",
-    "partition_parts",
     "session_id_for",
     "timestamp_text_ok",
     "utc_hour",

@@ -116,15 +116,6 @@ def utc_hour(ts_ms: str | Column = "timestamp") -> Column:
     return instant(ms - F.pmod(ms, F.lit(MS_PER_HOUR)))
 
 
-def partition_parts(date: Column) -> list[Column]:
-    """Integer ``year``, ``month``, ``day`` partition values of a date."""
-    return [
-        F.year(date).alias("year"),
-        F.month(date).alias("month"),
-        F.dayofmonth(date).alias("day"),
-    ]
-
-
 def folder_date(year: str | Column = "year", month: str | Column = "month", day: str | Column = "day") -> Column:
     """The date a ``year=/month=/day=`` folder stands for."""
     return F.make_date(_col(year), _col(month), _col(day))

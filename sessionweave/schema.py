@@ -23,10 +23,6 @@ MS_PER_DAY = 86_400_000
 # Columns of a delivered CSV file, as text, in the order we emit them.
 RAW_FIELDS = ("device_id", "timestamp", "event", "product")
 
-RAW_TEXT_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name in RAW_FIELDS]
-)
-
 # A typed event, ready for the session rule.
 EVENT_SCHEMA = T.StructType(
     [

@@ -39,16 +39,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def content_bytes(spark: SparkSession, path: str) -> int:
-    fs, p = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
-
-
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.mkdirs(p)
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Rename ``src`` to ``dst`` (a metadata operation); creates the parent of ``dst``."""
     fs, s = _fs(spark, src)
