@@ -89,9 +89,8 @@ def gap_sensitivity_sweep_job(spark: SparkSession, tables_dir: str, *, gaps=SWEE
     events = _events(spark, tables_dir).select(*EVENT_COLUMNS).withColumn("session_id", F.lit(None).cast("string"))
     columns = {f"_gap_{g}": int(g) * MS_PER_MINUTE for g in gaps}
     labelled = label_sessions_by_gap(events, columns)
-    per_gap = labelled.select(
-        F.explode(F.array(*[F.struct(F.lit(int(g)).alias("gap_minutes"), F.col(f"_gap_{g}").alias("sid")) for g in gaps])).alias("x")
-    ).select("x.gap_minutes", "x.sid")
+    pairs = [F.struct(F.lit(int(g)).alias("gap_minutes"), F.col(f"_gap_{g}").alias("sid")) for g in gaps]
+    per_gap = labelled.select(F.explode(F.array(*pairs)).alias("x")).select("x.gap_minutes", "x.sid")
     is_na = F.col("sid") == F.lit(NA)
     return per_gap.groupBy("gap_minutes").agg(
         F.countDistinct(F.when(~is_na, F.col("sid"))).alias("sessions"),
@@ -152,54 +151,67 @@ def sessions_continued_from_history_job(spark: SparkSession, tables_dir: str, *,
 
 
 def daily_activity_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC event date: rows, distinct devices, distinct device-product keys, user events."""
     return delivered.daily_activity_counts(_events(spark, tables_dir))
 
 
 def top_keys_by_events_job(spark: SparkSession, tables_dir: str, *, k: int = 20) -> DataFrame:
+    """The ``k`` device-product keys with the most rows, with their share of all rows."""
     return delivered.top_keys_by_events(_events(spark, tables_dir), k)
 
 
 def inter_event_gap_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of minutes between consecutive user events of a key, capped at ``cap_minutes``."""
     return delivered.inter_event_gap_histogram(_events(spark, tables_dir))
 
 
 def key_first_last_event_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device-product key: first and last timestamp, row count, and the first event code."""
     return delivered.key_first_last_event(_events(spark, tables_dir))
 
 
 def hourly_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per tumbling UTC hour and exact event code."""
     return delivered.hourly_event_counts(_events(spark, tables_dir))
 
 
 def sliding_active_devices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct devices and rows per sliding window (aligned to the epoch, so to UTC)."""
     return delivered.sliding_active_devices(_events(spark, tables_dir))
 
 
 def next_day_return_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC date: active devices, and how many of them are active the next day."""
     return delivered.next_day_return(_events(spark, tables_dir))
 
 
 def product_switches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device, consecutive rows (by time, product, event) whose products differ."""
     return delivered.product_switches(_events(spark, tables_dir))
 
 
 def late_arrival_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per arrival date and lateness in days (arrival date minus UTC event date)."""
     return delivered.late_arrival_profile(_events(spark, tables_dir))
 
 
 def events_beyond_lookback_job(spark: SparkSession, tables_dir: str, *, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Rows of daily-run files whose event date is older than the history lookback."""
     return delivered.events_beyond_lookback(_events(spark, tables_dir), lookback_days)
 
 
 def devices_without_user_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices whose delivered rows hold no user event, so every row they send is labelled ``n/a``."""
     return delivered.devices_without_user_events(_events(spark, tables_dir))
 
 
 def approx_distinct_devices_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct devices per UTC date (relative standard error ``rsd``)."""
     return delivered.approx_distinct_devices_by_day(_events(spark, tables_dir))
 
 
 def approx_heavy_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys holding at least ``support`` of all rows, with their row counts."""
     return delivered.approx_heavy_keys(_events(spark, tables_dir))
 
 
@@ -207,6 +219,7 @@ def approx_heavy_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_raw_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: rows, valid rows and the rows failing each check."""
     return quality.validate_raw_rows(_raw(spark, tables_dir))
 
 
@@ -218,18 +231,22 @@ def quarantine_invalid_rows_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def exact_duplicate_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events delivered more than once (same device, timestamp value, code and product)."""
     return quality.exact_duplicate_events(_events(spark, tables_dir))
 
 
 def dedupe_raw_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct event, keeping its earliest arrival and, then, the smallest path."""
     return quality.dedupe_raw_events(_events(spark, tables_dir))
 
 
 def device_id_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device ids that differ only in surrounding white space or case."""
     return quality.device_id_variants(_raw(spark, tables_dir), _history(spark, tables_dir))
 
 
 def event_code_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event codes outside the known set, their cleaned form and whether that is a user event."""
     return quality.event_code_variants(_raw(spark, tables_dir))
 
 
@@ -237,76 +254,94 @@ def event_code_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per stored session: first and last timestamp, duration and event counts."""
     return stored.session_summary(_history(spark, tables_dir))
 
 
 def session_duration_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC start date: sessions, mean and longest duration, one-row sessions."""
     return stored.session_duration_by_day(_history(spark, tables_dir))
 
 
 def sessions_per_device_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device: stored sessions, products, rows, ``n/a`` rows and never-labelled rows."""
     return stored.sessions_per_device(_history(spark, tables_dir))
 
 
 def top_products_by_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` products with the most stored sessions; ties to the smaller product."""
     return stored.top_products_by_sessions(_history(spark, tables_dir))
 
 
 def events_per_session_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many stored sessions hold each row count."""
     return stored.events_per_session_histogram(_history(spark, tables_dir))
 
 
 def na_share_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: rows, ``n/a`` rows, never-labelled rows and the ``n/a`` share."""
     return stored.na_share_by_product(_history(spark, tables_dir))
 
 
 def service_attachment_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exact event code: rows, rows inside a session, that share, and whether it is a user event."""
     return stored.service_attachment_rate(_history(spark, tables_dir))
 
 
 def cross_midnight_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored sessions whose first and last rows fall on different UTC dates."""
     return stored.cross_midnight_sessions(_history(spark, tables_dir))
 
 
 def partition_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored day folder: rows, distinct session ids, first and last timestamp."""
     return stored.partition_row_counts(_history(spark, tables_dir))
 
 
 def history_null_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder date: rows, rows never labelled, rows labelled ``n/a``."""
     return stored.history_null_ids(_history(spark, tables_dir))
 
 
 def history_partition_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows filed under a day folder other than their UTC event date."""
     return stored.history_partition_mismatch(_history(spark, tables_dir))
 
 
 def key_open_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, the session the stored rows leave open: the id and time of the deciding row."""
     return stored.key_open_state(_history(spark, tables_dir))
 
 
 def approx_session_duration_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: stored sessions and approximate 50th, 90th and 99th percentile durations."""
     return stored.approx_session_duration_quantiles(_history(spark, tables_dir))
 
 
 def sample_sessions_job(
     spark: SparkSession, tables_dir: str, *, fraction: float = DEFAULT_SAMPLE_FRACTION, seed: int = DEFAULT_SAMPLE_SEED
 ) -> DataFrame:
+    """All rows of a seeded random sample of stored sessions."""
     return stored.sample_sessions(_history(spark, tables_dir), fraction, seed)
 
 
 def session_event_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored session, its event codes in (timestamp, code) order."""
     return stored.session_event_sequences(_history(spark, tables_dir))
 
 
 def common_event_trigrams_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` most frequent runs of three consecutive codes within stored sessions."""
     return stored.common_event_trigrams(_history(spark, tables_dir))
 
 
 def session_funnel_abc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: sessions, those with an ``a``, an ``a`` then ``b``, and ``a`` then ``b`` then ``c``."""
     return stored.session_funnel_abc(_history(spark, tables_dir))
 
 
 def overlapping_product_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of one device's stored sessions on different products whose spans overlap."""
     return stored.overlapping_product_sessions(_history(spark, tables_dir))
 
 
@@ -314,32 +349,38 @@ def overlapping_product_sessions_job(spark: SparkSession, tables_dir: str) -> Da
 
 
 def select_unprocessed_files_job(spark: SparkSession, tables_dir: str, *, arrival_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Direct ``.csv`` files of one arrival date that the ledger has not recorded."""
     return ingest.select_unprocessed_files(_listing(spark, tables_dir), _ledger(spark, tables_dir), arrival_date)
 
 
 def stale_pending_files_job(
     spark: SparkSession, tables_dir: str, *, as_of: dt.date = DEFAULT_AS_OF, threshold_days: int = DEFAULT_STALE_DAYS
 ) -> DataFrame:
+    """Direct ``.csv`` files not yet recorded that have waited more than ``threshold_days``."""
     return ingest.stale_pending_files(_listing(spark, tables_dir), _ledger(spark, tables_dir), as_of, threshold_days)
 
 
 def pending_work_by_date_job(
     spark: SparkSession, tables_dir: str, *, lookback_days: int = DEFAULT_LOOKBACK_DAYS
 ) -> DataFrame:
+    """Per arrival date, what its daily run would read now: a dry run of the run's input."""
     return ingest.pending_work_by_date(
         _listing(spark, tables_dir), _ledger(spark, tables_dir), _raw(spark, tables_dir), lookback_days
     )
 
 
 def ignored_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files the daily run never reads, why, and how many delivered rows they hold."""
     return ingest.ignored_landing_files(_listing(spark, tables_dir), _raw(spark, tables_dir))
 
 
 def ledger_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recorded path: recordings, first recording, whether it is listed and well formed."""
     return ingest.ledger_audit(_ledger(spark, tables_dir), _listing(spark, tables_dir))
 
 
 def legacy_marker_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markers of the older ingest, the data file each names, and what the listing and ledger say."""
     return ingest.legacy_marker_files(_listing(spark, tables_dir), _ledger(spark, tables_dir))
 
 

@@ -38,3 +38,12 @@ def test_reports_stay_in_the_jvm(spark, data_dir, name):
     df = getattr(reports, f"{name}_job")(spark, os.path.join(data_dir, "sf0.001"))
     text = plan_text(df)
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_filters_reach_the_parquet_reader(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    text = plan_text(reports.sessionize_cold_job(spark, folder))
+    assert "PushedFilters: [IsNotNull(device_id), Not(EqualTo(device_id,))" in text
+    assert "ReadSchema: struct<device_id:string,timestamp:string,event:string,product:string>" in text
+    lookback = plan_text(reports.scan_history_lookback_job(spark, folder))
+    assert "EqualTo(year,2026)" in lookback
