@@ -66,7 +66,7 @@ def tokenized_pieces(
         for texts in batches:
             rows = []
             for body in texts:
-                ids = np.append(encoding.encode_to_numpy(body or "", disallowed_special=()), END_OF_TEXT).astype("<u4")
+                ids = np.array([*encoding.encode_ordinary(body or ""), END_OF_TEXT], dtype="<u4")
                 at, cut = 0, []
                 for length in cut_lengths(len(ids), max_tokens):
                     cut.append({"length": length, "ids_crc32": zlib.crc32(ids[at : at + length].tobytes())})
