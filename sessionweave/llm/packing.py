@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
@@ -29,17 +30,27 @@ MAX_TOKENS = 2_048
 END_OF_TEXT = 0
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+#: A run of white space leaves its last character to the word after it. The look-ahead
+#: for that is slow, and a text without such runs gives the same ids without it.
+RUNS_PATTERN = WORD_PATTERN + r"|\s+(?!\S)|\s+"
+PLAIN_PATTERN = WORD_PATTERN + r"|\s+"
+_RUN = re.compile(r"\s\s")
 
 FIT_STEPS = 60
 
 
 @lru_cache(maxsize=4)
-def _encoding(path: str) -> tiktoken.Encoding:
+def _encoding(path: str, pattern: str) -> tiktoken.Encoding:
     """The byte-level BPE of the rank file at ``path``; kept for all tasks of a Python worker."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The ids of a text; names of special tokens in it are ordinary text."""
+    return _encoding(path, RUNS_PATTERN if _RUN.search(text) else PLAIN_PATTERN).encode_ordinary(text)
 
 
 def cut_lengths(tokens: int, max_tokens: int) -> list[int]:
@@ -62,11 +73,10 @@ def tokenized_pieces(
 
     @F.pandas_udf("array<struct<length:long,ids_crc32:long>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = _encoding(path)
         for texts in batches:
             rows = []
             for body in texts:
-                ids = np.array([*encoding.encode_ordinary(body or ""), END_OF_TEXT], dtype="<u4")
+                ids = np.array([*token_ids(body or "", path), END_OF_TEXT], dtype="<u4")
                 at, cut = 0, []
                 for length in cut_lengths(len(ids), max_tokens):
                     cut.append({"length": length, "ids_crc32": zlib.crc32(ids[at : at + length].tobytes())})
