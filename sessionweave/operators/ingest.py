@@ -36,7 +36,8 @@ def pending_work_by_date(
     per_date = pending.groupBy("arrival_date").agg(
         F.count(F.lit(1)).alias("pending_files"), F.sum("size_bytes").alias("pending_bytes")
     )
-    rows = raw.join(pending.select("file_path"), "file_path", "left_semi")
+    # A run picks whole files by the listing's date; the rows' own date does not matter.
+    rows = raw.drop("arrival_date").join(pending.select("file_path", "arrival_date"), "file_path")
     day = event_date(parse_timestamp("timestamp"))
     valid = is_valid_raw()
     counted = rows.groupBy("arrival_date").agg(

@@ -11,9 +11,10 @@ result, so estimated counts are enough.
 The hot-group table is broadcast. Its size is bounded by construction: a group
 is hot only if its estimated rows reach ``total / (2 * P)`` of the estimated
 total, where ``P`` is the shuffle partition count, and no more than ``2 * P``
-groups can each hold that share. Slices per hot group are about
-``ceil(2 * rows / threshold)`` (rows outside the sampled time range add a few),
-so all slices together number about ``6 * P``; per-slice summaries likewise.
+groups can each hold that share. A hot group is cut at quantiles of its sampled
+times into at most ``ceil(2 * rows / threshold)`` slices, so all slices together
+number at most ``6 * P``; per-slice summaries likewise. Quantiles follow where the
+rows are: a few wrong timestamps far away do not leave the rest in one slice.
 """
 
 from __future__ import annotations
@@ -41,6 +42,16 @@ def shuffle_partitions(df: DataFrame) -> int:
     return max(1, int(value))
 
 
+def _cuts_before(ts: Column, most: int) -> Column:
+    """How many of the ascending ``_cuts`` lie before ``ts``, by binary search."""
+    steps = [2**i for i in range(most.bit_length() - 1, -1, -1)]
+    return F.aggregate(
+        F.lit(steps),
+        F.lit(0),
+        lambda at, step: F.when(F.get("_cuts", at + step - 1) < ts, at + step).otherwise(at),
+    )
+
+
 def split_hot_groups(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -67,27 +78,33 @@ def split_hot_groups(
     counted = df if fraction >= 1 else df.sample(fraction=fraction, seed=_SAMPLE_SEED)
     scale = 1.0 if fraction >= 1 else 1.0 / fraction
     counts = counted.groupBy(*group_cols).agg(
-        (F.count(F.lit(1)) * F.lit(scale)).alias("_n"),
-        F.min(ts_col).alias("_t0"),
-        F.max(ts_col).alias("_t1"),
+        (F.count(F.lit(1)) * F.lit(scale)).alias("_n")
     )
     total = counts.select(F.sum("_n")).scalar()
     threshold = F.greatest(F.lit(min_slice_rows), F.ceil(total / F.lit(2 * parts)))
-    slices = F.ceil(F.col("_n") * F.lit(2) / threshold)
     hot = counts.where(F.col("_n") >= threshold).select(
-        *group_cols,
-        "_t0",
-        F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + F.lit(1)) / slices)).alias("_w"),
+        *group_cols, F.ceil(F.col("_n") * F.lit(2) / threshold).cast("int").alias("_k")
     )
     # At most 2 * P rows (see module notes): small enough to decide the plan on the driver.
     hot_rows = hot.collect()
     if not hot_rows:
         return df.withColumn(SLICE, F.lit(0).cast("long")).withColumn(SPLIT, F.lit(False)), False
     hot_table = df.sparkSession.createDataFrame(hot_rows, hot.schema)
-    joined = df.join(F.broadcast(hot_table), on=list(group_cols), how="left")
+    most = max(r["_k"] for r in hot_rows)
+    grid = [i / most for i in range(1, most)]
+    quantiles = F.percentile_approx(ts_col, grid, 20 * most) if grid else F.array().cast("array<long>")
+    # A group with fewer slices than the hottest takes evenly spaced ones of its quantiles.
+    steps = lambda i: F.floor(i * F.col("_k") / F.lit(most))
+    cuts = (
+        counted.join(F.broadcast(hot_table), on=list(group_cols))
+        .groupBy(*group_cols, "_k")
+        .agg(quantiles.alias("_q"))
+        .select(*group_cols, F.array_distinct(F.filter("_q", lambda _, i: steps(i + 1) > steps(i))).alias("_cuts"))
+    )
+    joined = df.join(F.broadcast(cuts), on=list(group_cols), how="left")
     sliced = joined.withColumn(
-        SLICE, F.coalesce(F.floor((ts_col - F.col("_t0")) / F.col("_w")), F.lit(0)).cast("long")
-    ).withColumn(SPLIT, F.col("_w").isNotNull()).drop("_t0", "_w")
+        SLICE, F.when(F.col("_cuts").isNotNull(), _cuts_before(ts_col, most)).otherwise(0).cast("long")
+    ).withColumn(SPLIT, F.col("_cuts").isNotNull()).drop("_cuts")
     return sliced, True
 
 

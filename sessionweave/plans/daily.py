@@ -102,14 +102,38 @@ def _finish(spark: SparkSession, doc: dict, manifest: str, sessions_root: str, l
     return RunResult(day, _read_published(spark, sessions_root, published), list(doc["pending"]), published)
 
 
+def published_rows(spark: SparkSession, sessions_root: str) -> DataFrame:
+    """All rows that daily runs appended, with the ``run_date`` of their run.
+
+    The runs' manifests name the files that each one published, so nothing has to be
+    logged a second time. Files that a compaction has rewritten since are not found.
+    """
+    files_of_runs = []
+    for day_dir in files.list_dirs(spark, files.join(sessions_root, RUNS_FOLDER)):
+        for path in files.list_files(spark, day_dir, recursive=False):
+            doc = json.loads(files.read_text(spark, path) or "{}")
+            if doc.get("state") in ("published", "done"):
+                day = dt.date.fromisoformat(doc["arrival_date"])
+                files_of_runs += [(p.rsplit("/", 1)[-1], p, day) for p in doc["published"] if p.endswith(".parquet")]
+    rows = _read_published(spark, sessions_root, [path for _, path, _ in files_of_runs])
+    if not files_of_runs:
+        return rows.withColumn("run_date", F.lit(None).cast("date"))
+    runs = spark.createDataFrame([(name, day) for name, _, day in files_of_runs], "_file string, run_date date")
+    return rows.withColumn("_file", F.col("_metadata.file_name")).join(runs, "_file").drop("_file")
+
+
 def settle_interrupted_runs(
     spark: SparkSession, sessions_root: str, ledger_path: str, quarantine_path: str, arrival_date: dt.date | None = None
 ) -> list[RunResult]:
-    """Roll forward every run that staged its output but did not finish recording it."""
+    """Roll forward runs that staged their output but did not finish recording it.
+
+    With ``arrival_date``, those of that date and of earlier ones, in date order: a
+    later run must see their rows.
+    """
     settled = []
     days_root = files.join(sessions_root, RUNS_FOLDER)
-    for day_dir in files.list_dirs(spark, days_root):
-        if arrival_date is not None and not day_dir.rstrip("/").endswith(arrival_date.isoformat()):
+    for day_dir in sorted(files.list_dirs(spark, days_root)):
+        if arrival_date is not None and day_dir.rstrip("/").rsplit("/", 1)[-1] > arrival_date.isoformat():
             continue
         for path in files.list_files(spark, day_dir, recursive=False):
             text = files.read_text(spark, path)
@@ -144,8 +168,9 @@ def daily_incremental_run(
     ``before_publish`` and ``before_record`` are called between the steps; an
     exception there stops the run exactly at that point.
     """
-    # A run of this date that stopped after staging is finished first; its rows count as this run's.
-    settled = settle_interrupted_runs(spark, sessions_root, ledger_path, quarantine_path, arrival_date)
+    # Runs that stopped after staging are finished first; the rows of this date's count as this run's.
+    finished = settle_interrupted_runs(spark, sessions_root, ledger_path, quarantine_path, arrival_date)
+    settled = [r for r in finished if r.arrival_date == arrival_date]
     day_listing = listing if listing is not None else list_landing_day(spark, landing_root, arrival_date)
     ledger = read_ledger(spark, ledger_path)
     # One day's file names: the exact set read below and recorded afterwards.

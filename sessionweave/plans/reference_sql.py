@@ -459,9 +459,9 @@ WITH p AS (
 ),
 d AS (SELECT arrival_date, count(*) AS pending_files, sum(size_bytes) AS pending_bytes FROM p GROUP BY 1),
 r AS (
-    SELECT arrival_date, {_VALID} AS ok,
+    SELECT p.arrival_date, {_VALID} AS ok,
            CASE WHEN {_VALID} THEN {_DAY.format('CAST(trim("timestamp") AS BIGINT)')} END AS day
-    FROM raw_events WHERE file_path IN (SELECT file_path FROM p)
+    FROM raw_events JOIN p USING (file_path)
 ),
 c AS (
     SELECT arrival_date, count(*) AS n, count(*) FILTER (WHERE ok) AS v, min(day) AS oldest,

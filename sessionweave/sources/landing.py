@@ -39,7 +39,8 @@ def _relative(root: str, path: str = "_metadata.file_path") -> Column:
     return F.substring_index(F.col(path), anchor, -1)
 
 
-_LINE_SCHEMA = "_c0 string, _c1 string, _c2 string, _c3 string"
+# One column more than the files should have, to notice a header that names more.
+_LINE_SCHEMA = "_c0 string, _c1 string, _c2 string, _c3 string, _c4 string"
 
 
 def read_raw_csv(spark: SparkSession, root: str, relative_paths: Sequence[str]) -> DataFrame:
@@ -67,7 +68,7 @@ def read_raw_csv(spark: SparkSession, root: str, relative_paths: Sequence[str])
             _relative(root).alias("file_path"),
             F.col("_metadata.file_block_start").alias("_start"),
             F.monotonically_increasing_id().alias("_pos"),
-            "_c0", "_c1", "_c2", "_c3",
+            "_c0", "_c1", "_c2", "_c3", "_c4",
         )
     )
     parsed_at = files.join(work_folder(spark), f"raw-lines-{uuid.uuid4().hex}")
@@ -77,12 +78,13 @@ def read_raw_csv(spark: SparkSession, root: str, relative_paths: Sequence[str])
     heads = (
         lines.where(F.col("_start") == 0)
         .groupBy("file_path")
-        .agg(F.min_by(F.struct(fields.alias("names"), F.col("_pos")), "_pos").alias("_h"))
+        .agg(F.min_by(F.struct(F.array_append(fields, F.col("_c4")).alias("names"), F.col("_pos")), "_pos").alias("_h"))
         .select("file_path", "_h.names", F.col("_h._pos").alias("_hpos"))
     )
     mapping = []
     for row in heads.collect():
         names = tuple((n or "").strip().lstrip("\ufeff") for n in row["names"])
+        names = names if names[-1] else names[:-1]
         if sorted(names) != sorted(RAW_FIELDS):
             raise ValueError(f"{row['file_path']}: header {names} does not name the columns {RAW_FIELDS}")
         mapping.append((row["file_path"], row["_hpos"], *[names.index(f) + 1 for f in RAW_FIELDS]))

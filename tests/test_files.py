@@ -241,3 +241,13 @@ def test_lookback_reads_d_minus_6_to_d_minus_1(spark, scratch):
     write_sessions_partitioned(stored, p["sessions_root"])
     got = read_session_history(spark, p["sessions_root"], daily.lookback_days(D, 6))
     assert sorted(r["session_id"] for r in got.collect()) == ["S-1", "S-6"]
+
+
+@pytest.mark.parametrize("header", ["device_id,timestamp,event,product,site", "site,device_id,timestamp,event,product", "device_id,timestamp,event", "device_id,timestamp,event,event"])
+def test_headers_with_other_columns_are_refused(spark, scratch, header):
+    folder = os.path.join(scratch, "landing", "year=2026", "month=03", "day=05")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "f.csv"), "w") as out:
+        out.write(header + "\n" + ",".join("1" for _ in header.split(",")) + "\n")
+    with pytest.raises(ValueError, match="does not name"):
+        read_raw_csv(spark, os.path.join(scratch, "landing"), ["year=2026/month=03/day=05/f.csv"])

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from sessionweave.operators.ingest import ledger_rows_for_markers
 from sessionweave.plans import daily
 from sessionweave.schema import LEDGER_SCHEMA
-from sessionweave.sources.ledger import merge_into_ledger, read_ledger
+from sessionweave.sources.ledger import merge_into_ledger, read_ledger, record_processed
 from sessionweave.streaming import deliveries
 
 MARCH_4_MIDNIGHT = 1772582400000
@@ -130,11 +132,9 @@ def test_delivery_stream_equals_backfill(spark, scratch):
     p, _ = paths("batch")
     batch = daily.backfill_arrival_range(spark, first_date=dt.date(2026, 3, 5), last_date=dt.date(2026, 3, 7), **p)
     p, base = paths("stream")
-    q = deliveries.start_delivery_sessionizer(
-        spark, appended_path=os.path.join(base, "appended"), checkpoint=os.path.join(base, "ck"), **p
-    )
+    q = deliveries.start_delivery_sessionizer(spark, checkpoint=os.path.join(base, "ck"), **p)
     q.awaitTermination()
-    streamed = spark.read.parquet(os.path.join(base, "appended")).select(*batch.columns)
+    streamed = daily.published_rows(spark, p["sessions_root"]).select(*batch.columns)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     assert batch.count() == 5
 
@@ -168,7 +168,7 @@ def test_delivery_stream_restart_resumes_at_the_unfinished_date(spark, scratch):
         if calls["n"] == 2:
             raise RuntimeError("stopped between the write and the ledger")
 
-    options = dict(appended_path=os.path.join(base, "appended"), checkpoint=os.path.join(base, "ck"), **p)
+    options = dict(checkpoint=os.path.join(base, "ck"), **p)
     first = deliveries.start_delivery_sessionizer(spark, before_record=stop_once, **options)
     try:
         first.awaitTermination()
@@ -176,6 +176,58 @@ def test_delivery_stream_restart_resumes_at_the_unfinished_date(spark, scratch):
         assert "stopped between" in str(stop)
     second = deliveries.start_delivery_sessionizer(spark, before_record=stop_once, **options)
     second.awaitTermination()
-    streamed = spark.read.parquet(os.path.join(base, "appended")).select(*expected.columns)
+    streamed = daily.published_rows(spark, p["sessions_root"]).select(*expected.columns)
     assert sorted(map(tuple, streamed.collect())) == expected_rows
     assert read_ledger(spark, p["ledger_path"]).count() == 3
+
+
+def test_delivery_stream_takes_old_files_and_second_files_of_a_date(spark, scratch):
+    p = {
+        "landing_root": os.path.join(scratch, "landing"),
+        "sessions_root": os.path.join(scratch, "sessions"),
+        "ledger_path": os.path.join(scratch, "ledger"),
+        "quarantine_path": os.path.join(scratch, "quarantine"),
+    }
+    # Made-up deliveries: the second file of the date was last modified nine days before the first.
+    for name, device in (("a", "d1"), ("b", "d2")):
+        rel = f"year=2026/month=03/day=05/{name}.csv"
+        _write(p["landing_root"], rel, f"device_id,timestamp,event,product\n{device},{MARCH_4_MIDNIGHT},a,p\n")
+        if name == "b":
+            old = os.path.getmtime(os.path.join(p["landing_root"], rel)) - 9 * 86_400
+            os.utime(os.path.join(p["landing_root"], rel), (old, old))
+        deliveries.start_delivery_sessionizer(spark, checkpoint=os.path.join(scratch, "ck"), **p).awaitTermination()
+    rows = daily.published_rows(spark, p["sessions_root"]).collect()
+    assert sorted((r["device_id"], r["run_date"]) for r in rows) == [("d1", dt.date(2026, 3, 5)), ("d2", dt.date(2026, 3, 5))]
+
+
+def test_a_run_first_finishes_interrupted_runs_of_earlier_dates(spark, scratch):
+    p = {
+        "landing_root": os.path.join(scratch, "landing"),
+        "sessions_root": os.path.join(scratch, "sessions"),
+        "ledger_path": os.path.join(scratch, "ledger"),
+        "quarantine_path": os.path.join(scratch, "quarantine"),
+    }
+    # Made-up deliveries: the second date's event continues the session of the first.
+    for day, at in ((5, -60_000), (6, 60_000)):
+        _write(p["landing_root"], f"year=2026/month=03/day={day:02d}/e.csv",
+               f"device_id,timestamp,event,product\nd1,{MARCH_4_MIDNIGHT + at},a,p\n")
+
+    def stop():
+        raise RuntimeError("stopped before publishing")
+
+    with pytest.raises(RuntimeError):
+        daily.daily_incremental_run(spark, arrival_date=dt.date(2026, 3, 5), before_publish=stop, **p)
+    result = daily.daily_incremental_run(spark, arrival_date=dt.date(2026, 3, 6), **p)
+    assert [r["session_id"] for r in result.appended.collect()] == [f"d1#p#{MARCH_4_MIDNIGHT - 60_000}"]
+
+
+def test_recorded_time_does_not_depend_on_the_local_time_zone(spark, scratch, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        record_processed(spark, os.path.join(scratch, "ledger"), ["f.csv"], dt.date(2026, 3, 5))
+        seconds = read_ledger(spark, os.path.join(scratch, "ledger")).select(F.unix_timestamp("recorded_at")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert abs(seconds - time.time()) < 600

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from sessionweave.operators import delivered, skew, stored
 from sessionweave.sources.tables import read_table, valid_events
@@ -53,3 +54,16 @@ def test_enrich_sessions_sliced_equals_whole_on_irregular_tables(spark, data_dir
     sliced = enrich_sessions(events, history, min_slice_rows=1)
     whole = enrich_sessions(events, history, min_slice_rows=10**9)
     assert _rows(sliced) == _rows(whole)
+
+
+def test_slices_stay_even_when_some_timestamps_are_in_seconds(spark):
+    # A made-up device with 20,000 rows in milliseconds and a few that were written in seconds.
+    rows = spark.range(20_000).selectExpr(
+        "'d' AS device_id", "'p' AS product", "IF(id % 2000 = 0, 1772532000, 1772532000000 + id * 1000) AS timestamp"
+    )
+    sliced, any_split = skew.split_hot_groups(rows, ["device_id", "product"], min_slice_rows=1)
+    sizes = [r["count"] for r in sliced.groupBy("_slice").count().collect()]
+    target = 20_000 / (2 * skew.shuffle_partitions(rows))
+    assert any_split and sum(sizes) == 20_000 and max(sizes) <= 2 * target
+    spans = sliced.groupBy("_slice").agg(F.min("timestamp"), F.max("timestamp")).orderBy("_slice").collect()
+    assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
