@@ -15,7 +15,7 @@ from sessionweave.llm.tables import broadcast_if_small, checkpointed, let
 
 #: Lines seen by the rolling hash, and the mean number of lines between borders.
 ROLLING_LINES = 2
-MEAN_LINES = 3
+MEAN_LINES = 2
 #: Chunks with fewer lines, or fewer characters, are never removed.
 MIN_LINES = 2
 MIN_CHARS = 100

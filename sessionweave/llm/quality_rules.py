@@ -30,6 +30,9 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
 
+#: The columns that text_counts adds, in place of any of the same name.
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+
 #: Rules by name: the metric over the counts below, and its cutoffs from lenient to strict.
 RULES: dict[str, tuple[str, tuple[float, ...]]] = {
     "symbols_per_word": ("n_symbols / n_words", (2.0, 1.0, 0.5, 0.3, 0.2, 0.1, 0.05, 0.02)),
@@ -50,7 +53,7 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     words = F.array_remove(F.split(F.translate(body, WHITE_SPACE, " " * len(WHITE_SPACE)), " "), "")
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^ \t\n\x0B\f\r]"))
-    keep = [F.col(f"`{c}`") for c in docs.columns]
+    keep = [F.col(f"`{c}`") for c in docs.columns if c not in COUNTS]
     read = docs.select(
         *keep,
         words.alias("_words"),
@@ -144,14 +147,15 @@ def fit_cutoffs(
         .groupBy("stratum", "rule", "exceeded")
         .count()
     )
-    # Per stratum and rule: of all good documents, how many exceed the first, second, ... cutoff.
+    # Per stratum and rule: how many good documents exceed each cutoff. One that exceeds
+    # n cutoffs exceeds the n strictest, which come last.
     tries = (
         cells.groupBy("stratum", "rule")
         .agg(F.sum("count").alias("good"), F.collect_list(F.struct("exceeded", "count")).alias("cells"))
         .select("stratum", "rule", "good", "cells", F.posexplode(grid[F.col("rule")]).alias("at", "cutoff"))
         .withColumn(
             "rejected",
-            F.aggregate("cells", F.lit(0).cast("long"), lambda n, c: n + F.when(c["exceeded"] > F.col("at"), c["count"]).otherwise(0)),
+            F.aggregate("cells", F.lit(0).cast("long"), lambda n, c: n + F.when(c["exceeded"] + F.col("at") >= F.size(grid[F.col("rule")]), c["count"]).otherwise(0)),
         )
     )
     # The tail is above one half once the seen rate exceeds the allowed one.
@@ -175,10 +179,10 @@ def apply_cutoffs(counted: DataFrame, cutoffs: DataFrame, *, stratum: str) -> Da
 
     A document without words breaks none, nor does one whose stratum has no cutoffs.
     """
-    per_stratum = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("_cuts"))
+    per_stratum = cutoffs.groupBy(F.col("stratum").alias("_stratum")).agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("_cuts"))
     broken = F.filter(_metrics(), lambda m: m["metric"] > F.col("_cuts")[m["rule"]])
     return (
-        counted.join(broadcast_if_small(per_stratum), F.col(stratum) == F.col("stratum"), "left")
+        counted.join(broadcast_if_small(per_stratum), F.col(stratum) == F.col("_stratum"), "left")
         .withColumn("broken_rules", F.coalesce(F.transform(broken, lambda m: m["rule"]), F.array().cast("array<string>")))
-        .drop("stratum", "_cuts")
+        .drop("_stratum", "_cuts")
     )

@@ -92,6 +92,8 @@ def shard_evenly(records: DataFrame, keys: Sequence[str], shards: int, slots: in
     ``grown_shard`` (null: sizes decide, not the number of shards), ``virtual_slot`` and
     ``map_version``. Records equal in ``keys`` share a slot.
     """
+    added = ("law", "shard", "slot", "grown_shard", "virtual_slot", "map_version")
+    records = records.drop(*added)
     slotted = checkpointed(with_slots(records, keys, slots))
     held = {r[0]: (r[1], r[2]) for r in slotted.groupBy("virtual_slot").agg(F.sum("size"), F.count(F.lit(1))).collect()}
     slot_map = rebalanced(initial_map(shards, slots), {slot: size for slot, (size, _) in held.items()}, shards)

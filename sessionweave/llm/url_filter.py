@@ -152,6 +152,7 @@ def judge_urls(urls: DataFrame, *, url: str, label: Column, ruled: Column) -> Da
     below = F.coalesce(F.col("score") < F.col("_cutoff"), F.lit(False))
     return (
         urls.withColumn("_ruled", ruled)
+        .drop("verdict", "score")
         .join(scored.select(F.col("_url").alias("_scored"), "score"), F.col(url) == F.col("_scored"), "left")
         .join(F.broadcast(cutoff))
         .withColumn("verdict", F.coalesce("_ruled", F.when(below, "block").otherwise("allow")))
