@@ -13,25 +13,29 @@ from pyspark.sql import functions as F
 
 from sessionweave.llm.tables import broadcast_if_small, checkpointed, let
 
-#: Lines seen by the rolling hash, and the mean number of lines between borders.
+#: Lines seen by the rolling hash, and how many lines there are for one it marks.
 ROLLING_LINES = 2
-MEAN_LINES = 2
+MARK_EVERY = 2
 #: Chunks with fewer lines, or fewer characters, are never removed.
 MIN_LINES = 2
 MIN_CHARS = 100
 
 
-def line_chunks(text: Column, rolling_lines: int = ROLLING_LINES, mean_lines: int = MEAN_LINES) -> Column:
+def line_chunks(text: Column, rolling_lines: int = ROLLING_LINES, mark_every: int = MARK_EVERY) -> Column:
     """The chunks of a text, each an array of lines (null: null).
 
-    A chunk ends after a line when the hash over that line and the ``rolling_lines - 1``
-    before it falls on one of ``mean_lines`` values, and at the end of the text.
+    A line is marked when the hash over it and the ``rolling_lines - 1`` before it falls on
+    one of ``mark_every`` values. A chunk ends after a marked line that follows an unmarked
+    one, so it has two lines or more, and at the end of the text.
     """
 
     def ends(hashes: Column) -> Column:
         rolled = lambda end: F.xxhash64(*[F.get(hashes, end - 1 - k) for k in range(rolling_lines)])
+        marked = lambda end: F.pmod(rolled(end), F.lit(mark_every)) == 0
         size = F.size(hashes)
-        return F.filter(F.sequence(F.lit(1), size), lambda end: (end == size) | (F.pmod(rolled(end), F.lit(mean_lines)) == 0))
+        return F.filter(
+            F.sequence(F.lit(1), size), lambda end: (end == size) | ((end > 1) & marked(end) & ~marked(end - 1))
+        )
 
     def cut(lines: Column, ends: Column) -> Column:
         begin = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
@@ -50,7 +54,7 @@ def remove_repeated_chunks(
     doc_id: str = "doc_id",
     text: str = "text",
     rolling_lines: int = ROLLING_LINES,
-    mean_lines: int = MEAN_LINES,
+    mark_every: int = MARK_EVERY,
     min_lines: int = MIN_LINES,
     min_chars: int = MIN_CHARS,
 ) -> DataFrame:
@@ -64,7 +68,7 @@ def remove_repeated_chunks(
     name, body = F.col(f"`{doc_id}`"), F.col(f"`{text}`")
     keys = docs.select(name.alias("_id"), F.xxhash64(body).alias("_text_key"), body.alias("_text"))
     chunks = (
-        keys.select("_id", "_text_key", F.posexplode(line_chunks(F.col("_text"), rolling_lines, mean_lines)).alias("_at", "_chunk"))
+        keys.select("_id", "_text_key", F.posexplode(line_chunks(F.col("_text"), rolling_lines, mark_every)).alias("_at", "_chunk"))
         .where(F.size("_chunk") >= min_lines)
         .select("_id", "_text_key", "_at", F.array_join("_chunk", "\n").alias("_chunk"))
         .where(F.length("_chunk") >= min_chars)
@@ -94,7 +98,7 @@ def remove_repeated_chunks(
         "left",
     )
     hit = F.col("_later").isNotNull()
-    chosen = F.when(hit, line_chunks(F.col(f"d.`{text}`"), rolling_lines, mean_lines))
+    chosen = F.when(hit, line_chunks(F.col(f"d.`{text}`"), rolling_lines, mark_every))
     left = F.flatten(F.filter("_chunks", lambda _, i: ~F.array_contains("_later", i)))
     old = [F.col(f"`{c}`") for c in docs.columns if c not in ("removed_lines", "removed_chars")]
     shorter = marked.select("d.*", "_later", chosen.alias("_chunks")).select(
