@@ -3,7 +3,11 @@
 Lines are hashed, and a rolling hash over neighbouring lines decides where a chunk
 ends. The borders depend on nearby lines only, so a passage copied into other
 surroundings is cut at the same places. Chunks found more than once anywhere in
-the collection are compared by their text, and all but the first copy are removed.
+the collection are compared by their text, and all but the first copy are removed,
+together with the lines around them that surround the first copy too.
+
+A line ends at a line break or after a full stop and a space, since many texts hold a
+whole paragraph between two line breaks.
 """
 
 from __future__ import annotations
@@ -13,39 +17,72 @@ from pyspark.sql import functions as F
 
 from sessionweave.llm.tables import broadcast_if_small, checkpointed, let
 
-#: Lines seen by the rolling hash, and how many lines there are for one it marks.
+#: Lines seen by the rolling hash, and how many of its values there are for one border.
 ROLLING_LINES = 2
-MARK_EVERY = 2
+BORDER_EVERY = 2
 #: Chunks with fewer lines, or fewer characters, are never removed.
 MIN_LINES = 2
 MIN_CHARS = 100
 
+#: First copies broadcast at most, and line numbers of removed lines.
+BROADCAST_COPIES = 250_000
+BROADCAST_LINES = 16_000_000
+
+
+def split_lines(text: Column) -> Column:
+    """The lines of a text, those cut after a full stop with their space (null: null)."""
+    return F.split(F.replace(text, F.lit(". "), F.lit(". \n")), "\n")
+
 
-def line_chunks(text: Column, rolling_lines: int = ROLLING_LINES, mark_every: int = MARK_EVERY) -> Column:
-    """The chunks of a text, each an array of lines (null: null).
+def join_lines(lines: Column) -> Column:
+    """The text that ``split_lines`` cut."""
+    return F.replace(F.array_join(lines, "\n"), F.lit(". \n"), F.lit(". "))
 
-    A line is marked when the hash over it and the ``rolling_lines - 1`` before it falls on
-    one of ``mark_every`` values. A chunk ends after a marked line that follows an unmarked
-    one, so it has two lines or more, and at the end of the text.
+
+def _chunks(text: Column, rolling_lines: int, border_every: int, details: bool) -> Column:
+    """The chunks of a text: their hashes, or with ``details`` structs that hold their place too.
+
+    A border lies after a line when the hash over it and the ``rolling_lines - 1`` before it
+    falls on one of ``border_every`` values, and at the end of the text. A chunk runs from the
+    lines that made one border to the next border, so neighbouring chunks overlap and each has
+    more lines than the rolling hash sees. ``before`` and ``after`` are the hashes of the lines
+    up to the neighbouring chunks' outer borders, nearest first.
     """
 
-    def ends(hashes: Column) -> Column:
-        rolled = lambda end: F.xxhash64(*[F.get(hashes, end - 1 - k) for k in range(rolling_lines)])
-        marked = lambda end: F.pmod(rolled(end), F.lit(mark_every)) == 0
+    def borders(hashes: Column) -> Column:
+        rolled = lambda end: F.xxhash64(F.slice(hashes, end - rolling_lines + 1, F.lit(rolling_lines)))
         size = F.size(hashes)
         return F.filter(
-            F.sequence(F.lit(1), size), lambda end: (end == size) | ((end > 1) & marked(end) & ~marked(end - 1))
+            F.sequence(F.lit(1), size),
+            lambda end: (end == size) | F.when(end >= rolling_lines, F.pmod(rolled(end), F.lit(border_every)) == 0).otherwise(False),
         )
 
-    def cut(lines: Column, ends: Column) -> Column:
-        begin = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
-        return F.transform(ends, lambda end, i: F.slice(lines, begin(i) + 1, end - begin(i)))
+    def cut(lines: Column, hashes: Column, ends: Column) -> Column:
+        start = lambda i: F.coalesce(F.greatest(F.get(ends, i - 1) - rolling_lines + 1, F.lit(1)), F.lit(1))
+        own = lambda values, end, i: F.slice(values, start(i), end - start(i) + 1)
+        if not details:
+            return F.transform(ends, lambda end, i: F.xxhash64(own(hashes, end, i)))
+        return F.transform(
+            ends,
+            lambda end, i: F.struct(
+                F.xxhash64(own(hashes, end, i)).alias("hash"),
+                start(i).alias("start"),
+                end.alias("end"),
+                F.array_join(own(lines, end, i), "\n").alias("text"),
+                F.reverse(F.slice(hashes, start(i - 1), start(i) - start(i - 1))).alias("before"),
+                F.slice(hashes, end + 1, F.coalesce(F.get(ends, i + 1), end) - end).alias("after"),
+            ),
+        )
 
-    hashes = lambda lines: F.transform(lines, lambda line: F.xxhash64(line))
-    return let(
-        F.split(text, "\n"),
-        lambda lines: F.when(lines.isNotNull(), let(let(hashes(lines), ends), lambda ends: cut(lines, ends))),
-    )
+    trimmed = F.transform(split_lines(text), lambda line: F.rtrim(line))
+    hashed = lambda lines: F.transform(lines, lambda line: F.xxhash64(line))
+    return let(trimmed, lambda lines: let(hashed(lines), lambda hashes: let(borders(hashes), lambda ends: cut(lines, hashes, ends))))
+
+
+def _agreeing(left: str, right: str) -> Column:
+    """How many values two arrays have in common from their beginning."""
+    equal = F.zip_with(left, right, lambda a, b: F.coalesce(a == b, F.lit(False)))
+    return let(equal, lambda e: F.coalesce(F.nullif(F.array_position(e, False), F.lit(0)) - 1, F.size(e))).cast("int")
 
 
 def remove_repeated_chunks(
@@ -54,59 +91,64 @@ def remove_repeated_chunks(
     doc_id: str = "doc_id",
     text: str = "text",
     rolling_lines: int = ROLLING_LINES,
-    mark_every: int = MARK_EVERY,
+    border_every: int = BORDER_EVERY,
     min_lines: int = MIN_LINES,
     min_chars: int = MIN_CHARS,
 ) -> DataFrame:
-    """Remove every repeated chunk but its first copy, by document id and place.
+    """Remove every repeated passage but its first copy, by document id and place.
 
     Returns ``docs`` with ``text`` shortened, and adds ``removed_lines`` and
     ``removed_chars``. A text may end up empty. A null text stays null. Rows alike in id
     and text count as one document: each keeps the first copies. Copies inside one
-    document are removed like any other.
+    document are removed like any other. White space at the end of a line makes no
+    difference.
+
+    Every removed line has an equal one in an earlier document, or earlier in its own, so
+    the first copy of each line always stays.
     """
     name, body = F.col(f"`{doc_id}`"), F.col(f"`{text}`")
     keys = docs.select(name.alias("_id"), F.xxhash64(body).alias("_text_key"), body.alias("_text"))
-    chunks = (
-        keys.select("_id", "_text_key", F.posexplode(line_chunks(F.col("_text"), rolling_lines, mark_every)).alias("_at", "_chunk"))
-        .where(F.size("_chunk") >= min_lines)
-        .select("_id", "_text_key", "_at", F.array_join("_chunk", "\n").alias("_chunk"))
-        .where(F.length("_chunk") >= min_chars)
-        .withColumn("_hash", F.xxhash64("_chunk"))
+    chunks = lambda details: F.explode(_chunks(F.col("_text"), rolling_lines, border_every, details))
+    repeated = checkpointed(keys.select(chunks(False).alias("_hash")).groupBy("_hash").count().where("count > 1").select("_hash"))
+    copies = checkpointed(
+        keys.select("_id", "_text_key", chunks(True).alias("_c"))
+        .select("_id", "_text_key", "_c.*")
+        .withColumnRenamed("hash", "_hash")
+        .join(broadcast_if_small(repeated), "_hash", "left_semi")
+        .where((F.col("end") - F.col("start") + 1 >= min_lines) & (F.length("text") >= min_chars))
     )
-    place = F.struct("_id", "_text_key", "_at")
-    places = checkpointed(chunks.select("_id", "_text_key", "_at", "_hash"))
-    repeated = places.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
     # Equal hashes are only a hint: the copies' bytes are compared, and chunks of
     # different text under one hash are left alone.
+    place = F.struct("_id", "_text_key", "start")
     first = checkpointed(
-        chunks.join(broadcast_if_small(repeated), "_hash", "left_semi")
-        .groupBy("_hash")
-        .agg(F.min(place).alias("_first"), (F.min("_chunk") == F.max("_chunk")).alias("_same"))
-        .where("_same")
-        .select("_hash", "_first")
+        copies.groupBy("_hash")
+        .agg(
+            F.min(F.struct("_id", "_text_key", "start", "before", "after")).alias("_first"),
+            (F.min("text") == F.max("text")).alias("_same"),
+            F.count(F.lit(1)).alias("_n"),
+        )
+        .where("_same and _n > 1")
+        .select("_hash", F.struct("_first._id", "_first._text_key", "_first.start").alias("_first"), F.col("_first.before").alias("_before"), F.col("_first.after").alias("_after"))
     )
+    removed = F.sequence(F.col("start") - _agreeing("before", "_before"), F.col("end") + _agreeing("after", "_after"))
     later = checkpointed(
-        places.join(broadcast_if_small(first), "_hash")
+        copies.drop("text")
+        .join(broadcast_if_small(first, BROADCAST_COPIES), "_hash")
         .where(~place.eqNullSafe(F.col("_first")))
         .groupBy("_id", "_text_key")
-        .agg(F.collect_set("_at").alias("_later"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(removed))).alias("_gone"))
     )
+    lines_gone = later.agg(F.sum(F.size("_gone") + 16)).first()[0] or 0
     marked = docs.withColumn("_text_key", F.xxhash64(body)).alias("d").join(
-        broadcast_if_small(later).alias("r"),
+        (F.broadcast(later) if lines_gone <= BROADCAST_LINES else later).alias("r"),
         F.col(f"d.`{doc_id}`").eqNullSafe(F.col("r._id")) & (F.col("d._text_key") == F.col("r._text_key")),
         "left",
     )
-    hit = F.col("_later").isNotNull()
-    chosen = F.when(hit, line_chunks(F.col(f"d.`{text}`"), rolling_lines, mark_every))
-    left = F.flatten(F.filter("_chunks", lambda _, i: ~F.array_contains("_later", i)))
-    old = [F.col(f"`{c}`") for c in docs.columns if c not in ("removed_lines", "removed_chars")]
-    shorter = marked.select("d.*", "_later", chosen.alias("_chunks")).select(
-        *old, "_chunks", F.when(hit, left).alias("_left"), hit.alias("_hit")
-    )
-    shortened = F.when(F.col("_hit"), F.array_join("_left", "\n")).otherwise(body)
-    return shorter.select(
-        *[shortened.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c not in ("removed_lines", "removed_chars")],
-        F.when(F.col("_hit"), F.size(F.flatten("_chunks")) - F.size("_left")).otherwise(0).cast("long").alias("removed_lines"),
-        F.when(F.col("_hit"), F.length(body) - F.length(F.array_join("_left", "\n"))).otherwise(0).cast("long").alias("removed_chars"),
+    kept = lambda lines: F.transform(F.array_except(F.sequence(F.lit(1), F.size(lines)), F.col("_gone")), lambda i: F.get(lines, i - 1))
+    own = [c for c in docs.columns if c not in ("removed_lines", "removed_chars")]
+    shorter = F.when(F.col("_gone").isNotNull(), join_lines(let(split_lines(F.col(f"d.`{text}`")), kept)))
+    return marked.select(*[F.col(f"d.`{c}`") for c in own], shorter.alias("_shorter"), F.size("_gone").alias("_lines")).select(
+        *[F.coalesce("_shorter", body).alias(c) if c == text else F.col(f"`{c}`") for c in own],
+        F.when(F.col("_shorter").isNotNull(), F.col("_lines")).otherwise(0).cast("long").alias("removed_lines"),
+        F.coalesce(F.length(body) - F.length("_shorter"), F.lit(0)).cast("long").alias("removed_chars"),
     )

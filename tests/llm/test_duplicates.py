@@ -56,8 +56,29 @@ def test_a_passage_in_other_surroundings_is_removed_once(spark):
     assert rows[0]["text"] == texts[0] and rows[0]["removed_lines"] == 0
     for i in (1, 2, 3):
         kept, own = rows[i]["text"].split("\n"), texts[i].split("\n")
-        assert rows[i]["removed_lines"] >= 40 and len(kept) + rows[i]["removed_lines"] == len(own)
-        assert [line for line in kept if line not in passage] == [line for line in own if line not in passage]
+        assert rows[i]["removed_lines"] == 60 and kept == [line for line in own if line not in passage]
+
+
+def test_short_passages_between_and_within_lines_are_removed_whole(spark):
+    """Made-up passages of eight sentences: on lines of their own, or in the middle of a paragraph."""
+    sentences = lambda seed, n: ". ".join(" ".join(prose(seed + i * 100_000, 8).split()) for i in range(n))
+    texts, left = {}, {}
+    for k in range(40):
+        passage = sentences(1000 + k, 8)
+        for copy in range(3):
+            head, tail = sentences(5000 + 10 * k + copy, 3), sentences(9000 + 10 * k + copy, 3)
+            gap = "\n" if k % 2 else ". "
+            texts[k * 3 + copy] = f"{head}{gap}{passage}{gap}{tail}"
+            left[k * 3 + copy] = texts[k * 3 + copy] if copy == 0 else f"{head}{gap}{tail}"
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_chunks(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    whole = [i for i in texts if got[i] == left[i]]
+    assert all(got[i] in (left[i], texts[i]) for i in texts) and len(whole) >= 0.9 * len(texts)
+
+
+def test_lines_join_to_the_text_they_were_cut_from(spark):
+    texts = ["", ". ", "a. b.\n c. \n\n. . d", "\n", "no stop", "end. "]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in rows.select(line_dedup.join_lines(line_dedup.split_lines(rows.t))).collect()] == texts
 
 
 def test_leaks_are_found_despite_replaced_words(spark):
