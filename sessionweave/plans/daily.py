@@ -91,7 +91,7 @@ def _finish(spark: SparkSession, doc: dict, manifest: str, sessions_root: str, l
     publish_staged(spark, sessions_root, doc["staging"])
     publish_staged(spark, quarantine_path, doc["quarantine_staging"])
     published = doc["published"]
-    doc.update(state="published")
+    doc.update(state="published", settled_later=True)
     _write_manifest(spark, manifest, doc)
     recorded_now = read_ledger(spark, ledger_path).where(F.col("file_path").isin(doc["pending"]))
     already = {r["file_path"] for r in recorded_now.select("file_path").distinct().collect()}
@@ -102,26 +102,62 @@ def _finish(spark: SparkSession, doc: dict, manifest: str, sessions_root: str, l
     return RunResult(day, _read_published(spark, sessions_root, published), list(doc["pending"]), published)
 
 
+def _published_runs(spark: SparkSession, sessions_root: str) -> list[dict]:
+    """The manifests of all runs whose rows are in the sessions table."""
+    docs = []
+    for day_dir in files.list_dirs(spark, files.join(sessions_root, RUNS_FOLDER)):
+        for path in files.list_files(spark, day_dir, recursive=False):
+            docs.append(json.loads(files.read_text(spark, path) or "{}"))
+    return [doc for doc in docs if doc.get("state") in ("published", "done")]
+
+
 def published_rows(spark: SparkSession, sessions_root: str) -> DataFrame:
     """All rows that daily runs appended, with the ``run_date`` of their run.
 
     The runs' manifests name the files that each one published, so nothing has to be
-    logged a second time. Files that a compaction has rewritten since are not found.
+    logged a second time. A compaction leaves those files in place.
     """
-    files_of_runs = []
-    for day_dir in files.list_dirs(spark, files.join(sessions_root, RUNS_FOLDER)):
-        for path in files.list_files(spark, day_dir, recursive=False):
-            doc = json.loads(files.read_text(spark, path) or "{}")
-            if doc.get("state") in ("published", "done"):
-                day = dt.date.fromisoformat(doc["arrival_date"])
-                files_of_runs += [(p.rsplit("/", 1)[-1], p, day) for p in doc["published"] if p.endswith(".parquet")]
-    rows = _read_published(spark, sessions_root, [path for _, path, _ in files_of_runs])
+    files_of_runs = [
+        (path, dt.date.fromisoformat(doc["arrival_date"]))
+        for doc in _published_runs(spark, sessions_root)
+        for path in doc["published"]
+        if path.endswith(".parquet")
+    ]
+    rows = _read_published(spark, sessions_root, [path for path, _ in files_of_runs])
     if not files_of_runs:
         return rows.withColumn("run_date", F.lit(None).cast("date"))
-    runs = spark.createDataFrame([(name, day) for name, _, day in files_of_runs], "_file string, run_date date")
+    runs = spark.createDataFrame([(p.rsplit("/", 1)[-1], day) for p, day in files_of_runs], "_file string, run_date date")
     return rows.withColumn("_file", F.col("_metadata.file_name")).join(runs, "_file").drop("_file")
 
 
+def daily_run_log(spark: SparkSession, sessions_root: str) -> DataFrame:
+    """One row per daily run, from its manifest: what it read, appended and quarantined.
+
+    ``settled_later`` tells that the run stopped before its files were recorded and a
+    later run completed it. Rows are counted in the very files that the run published.
+    """
+    docs = _published_runs(spark, sessions_root)
+    runs = spark.createDataFrame(
+        [(d["run_id"], dt.date.fromisoformat(d["arrival_date"]), len(d["pending"]), d.get("settled_later", False)) for d in docs],
+        "run_id string, arrival_date date, files bigint, settled_later boolean",
+    )
+    for kind, name in (("published", "rows_appended"), ("quarantined", "rows_quarantined")):
+        paths = [(p, d["run_id"]) for d in docs for p in d.get(kind, []) if p.endswith(".parquet")]
+        if not paths:
+            runs = runs.withColumn(name, F.lit(0).cast("long"))
+            continue
+        owners = spark.createDataFrame([(p.rsplit("/", 1)[-1], run) for p, run in paths], "_file string, run_id string")
+        per_file = (
+            spark.read.schema("device_id string").parquet(*[p for p, _ in paths])
+            .groupBy(F.col("_metadata.file_name").alias("_file"))
+            .count()
+        )
+        # One run's files may share a name across day folders.
+        counts = per_file.join(owners.distinct(), "_file").groupBy("run_id").agg(F.sum("count").alias(name))
+        runs = runs.join(counts, "run_id", "left").fillna(0, [name])
+    return runs.select("arrival_date", "files", "rows_appended", "rows_quarantined", "settled_later")
+
+
 def settle_interrupted_runs(
     spark: SparkSession, sessions_root: str, ledger_path: str, quarantine_path: str, arrival_date: dt.date | None = None
 ) -> list[RunResult]:
@@ -204,6 +240,8 @@ def daily_incremental_run(
         "staging": staging,
         "quarantine_staging": quarantine_staging,
         "published": staged_targets(spark, sessions_root, staging),
+        "quarantined": staged_targets(spark, quarantine_path, quarantine_staging),
+        "settled_later": False,
         "state": "staged",
     }
     _write_manifest(spark, manifest, doc)

@@ -3,13 +3,20 @@
 Folder names are zero-padded strings on write and read back as integers.
 Readers name the day folders they need (with ``basePath``), so a run never
 lists the whole table; a missing root or folder simply contributes no rows.
+
+A compaction puts its larger files beside the ones they replace and then writes one
+small manifest under ``_compactions``. Readers go by the manifests: until one exists they
+read the old files, from then on the new ones. So read the table through
+``read_session_history``. Replaced files stay until someone removes them
+(``replaced_files`` names them); runs' manifests may still refer to them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +28,9 @@ from sessionweave.sources.landing import day_folder
 
 SESSION_FIELDS = ("device_id", "timestamp", "event", "product", "session_id")
 
+COMPACTIONS_FOLDER = "_compactions"
+_COMPACTED = "compacted-"
+
 
 def read_session_history(spark: SparkSession, root: str, days: Iterable[dt.date] | None = None) -> DataFrame:
     """Stored rows of the given day folders (all folders when ``days`` is None).
@@ -28,17 +38,48 @@ def read_session_history(spark: SparkSession, root: str, days: Iterable[dt.date]
     ``year``, ``month``, ``day`` come from the folder names as integers. A
     missing root, missing folders or an empty list give a typed empty table.
     """
-    if days is None:
+    finished = _compactions(spark, root)
+    if days is None and not finished:
         if not files.exists(spark, root):
             return spark.createDataFrame([], STORED_SESSION_SCHEMA)
-        return spark.read.schema(STORED_SESSION_SCHEMA).parquet(root)
-    folders = [day_folder(root, d) for d in sorted(set(days))]
-    present = [f for f in folders if files.exists(spark, f)]
+        # A compaction under way has no manifest yet; its files are left out by name.
+        return spark.read.schema(STORED_SESSION_SCHEMA).parquet(root).where(
+            ~F.startswith(F.col("_metadata.file_name"), F.lit(_COMPACTED))
+        )
+    folders = _day_folders(spark, root) if days is None else [day_folder("", d).strip("/") for d in sorted(set(days))]
+    present = [path for folder in folders for path in _current_files(spark, root, folder, finished)]
     if not present:
         return spark.createDataFrame([], STORED_SESSION_SCHEMA)
     return spark.read.schema(STORED_SESSION_SCHEMA).option("basePath", root).parquet(*present)
 
 
+def _compactions(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The files that each finished compaction replaced, relative to ``root``, by its id."""
+    found = {}
+    for path in files.list_files(spark, files.join(root, COMPACTIONS_FOLDER), recursive=False):
+        name = path.rsplit("/", 1)[-1]
+        if name.endswith(".json"):
+            found[name.removesuffix(".json")] = json.loads(files.read_text(spark, path))
+    return found
+
+
+def _current_files(spark: SparkSession, root: str, folder: str, finished: dict[str, list[str]]) -> list[str]:
+    """The data files of a day folder without replaced ones and those of unfinished compactions."""
+    replaced = {path for paths in finished.values() for path in paths}
+    current = []
+    for path in files.list_files(spark, files.join(root, folder), recursive=False):
+        name = path.rsplit("/", 1)[-1]
+        pending = name.startswith(_COMPACTED) and name.split("-")[1] not in finished
+        if not (name.startswith(("_", ".")) or pending or f"{folder}/{name}" in replaced):
+            current.append(path)
+    return current
+
+
+def replaced_files(spark: SparkSession, root: str) -> list[str]:
+    """Files that finished compactions replaced and no reader of the table needs."""
+    return sorted(files.join(root, path) for paths in _compactions(spark, root).values() for path in paths)
+
+
 def lookback_days(arrival_date: dt.date, lookback: int) -> list[dt.date]:
     """The ``lookback`` dates before ``arrival_date``; the run date itself is excluded."""
     return [arrival_date - dt.timedelta(days=k) for k in range(lookback, 0, -1)]
@@ -123,6 +164,7 @@ def compact_session_partitions(
     *,
     days: Iterable[dt.date] | None = None,
     min_files: int = 2,
+    before_switch: Callable[[], None] | None = None,
 ) -> list[str]:
     """Rewrite fragmented day folders into fewer, larger files, keeping every row in its folder.
 
@@ -130,29 +172,31 @@ def compact_session_partitions(
     and only those holding at least ``min_files`` data files, so a routine
     compaction reads just the folders that need it, never the whole table.
     One Spark job rewrites the chosen folders into a hidden staging tree, with
-    adaptive rebalancing sizing the files; then each live folder is swapped for
-    its rewritten copy by two renames. Returns the folders rewritten.
+    adaptive rebalancing sizing the files. These move beside the old ones, where readers
+    pass them over until the compaction's manifest appears, by one rename for all
+    folders. A stop at any point leaves the table as it was, and rows appended
+    meanwhile stay. ``before_switch`` is called just before that rename; an exception
+    there stops the compaction. Returns the folders rewritten.
     """
     if not files.exists(spark, root):
         return []
     wanted = None if days is None else {
         f"year={d.year:04d}/month={d.month:02d}/day={d.day:02d}" for d in days
     }
-    chosen = []
+    finished = _compactions(spark, root)
+    chosen = {}
     for rel in _day_folders(spark, root):
         if wanted is not None and rel not in wanted:
             continue
-        data = [f for f in files.list_files(spark, files.join(root, rel), recursive=False)
-                if not f.rsplit("/", 1)[-1].startswith(("_", "."))]
+        data = _current_files(spark, root, rel, finished)
         if len(data) >= min_files:
-            chosen.append(rel)
+            chosen[rel] = data
     if not chosen:
         return []
     run = uuid.uuid4().hex
     staging = files.join(root, "_staging", f"compact-{run}")
-    retired = files.join(root, "_retired", f"compact-{run}")
     table = spark.read.schema(STORED_SESSION_SCHEMA).option("basePath", root).parquet(
-        *[files.join(root, rel) for rel in chosen]
+        *[path for data in chosen.values() for path in data]
     )
     padded = table.select(
         *SESSION_FIELDS,
@@ -161,10 +205,14 @@ def compact_session_partitions(
         F.lpad(F.col("day").cast("string"), 2, "0").alias("day"),
     )
     padded.hint("rebalance", "year", "month", "day").write.partitionBy("year", "month", "day").parquet(staging)
-    for rel in chosen:
-        live = files.join(root, rel)
-        files.rename(spark, live, files.join(retired, rel))
-        files.rename(spark, files.join(staging, rel), live)
+    for path, target in _staged_files(spark, root, staging):
+        folder, name = target.rsplit("/", 1)
+        files.rename(spark, path, f"{folder}/{_COMPACTED}{run}-{name}")
+    replaced = [f"{rel}/{path.rsplit('/', 1)[-1]}" for rel, data in chosen.items() for path in data]
+    manifest = files.join(root, COMPACTIONS_FOLDER, f"{run}.json")
+    files.write_text(spark, f"{manifest}.new", json.dumps(replaced))
+    if before_switch:
+        before_switch()
+    files.rename(spark, f"{manifest}.new", manifest)
     files.delete(spark, staging)
-    files.delete(spark, retired)
-    return chosen
+    return list(chosen)

@@ -16,6 +16,7 @@ from sessionweave.sources.ledger import read_ledger
 from sessionweave.sources.sessions_table import (
     compact_session_partitions,
     read_session_history,
+    replaced_files,
     write_sessions_partitioned,
 )
 
@@ -170,9 +171,35 @@ def test_compaction_keeps_every_row_in_its_folder(spark, scratch):
     n_before = len(files.list_files(spark, os.path.join(root, "year=2026/month=03/day=04")))
     compact_session_partitions(spark, root)
     after = Counter(tuple(r) for r in read_session_history(spark, root).collect())
-    n_after = len([f for f in files.list_files(spark, os.path.join(root, "year=2026/month=03/day=04")) if f.endswith(".parquet")])
+    n_after = len(read_session_history(spark, root).inputFiles())
     assert before == after
     assert n_after < n_before
+    assert len(replaced_files(spark, root)) == n_before
+
+
+def test_a_stopped_compaction_changes_nothing_and_appended_rows_survive_one(spark, scratch):
+    root = os.path.join(scratch, "sessions")
+    schema = "device_id string, timestamp bigint, event string, product string, session_id string"
+    append = lambda *ids: write_sessions_partitioned(
+        spark.createDataFrame([(i, 1772582400000, "a", "p", "x") for i in ids], schema).repartition(4), root, rebalance=False
+    )
+    read = lambda days=None: sorted(r["device_id"] for r in read_session_history(spark, root, days).collect())
+    append("a", "b", "c")
+    append("d")
+
+    def stop():
+        append("late")
+        assert read() == read([D]) == ["a", "b", "c", "d", "late"]
+        raise RuntimeError("stopped before the switch")
+
+    with pytest.raises(RuntimeError):
+        compact_session_partitions(spark, root, before_switch=stop)
+    assert read() == read([D]) == ["a", "b", "c", "d", "late"]
+    compact_session_partitions(spark, root, before_switch=lambda: append("later"))
+    assert read() == read([D]) == ["a", "b", "c", "d", "late", "later"]
+    compact_session_partitions(spark, root)
+    assert read() == read([D]) == ["a", "b", "c", "d", "late", "later"]
+    assert len(read_session_history(spark, root).inputFiles()) == 1
 
 
 def test_header_with_byte_order_mark(spark, scratch):

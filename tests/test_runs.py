@@ -231,3 +231,27 @@ def test_recorded_time_does_not_depend_on_the_local_time_zone(spark, scratch, mo
         monkeypatch.undo()
         time.tzset()
     assert abs(seconds - time.time()) < 600
+
+
+def test_run_log_counts_each_run_once_and_marks_settled_ones(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    # Made-up deliveries: two files with an invalid row on the first date, one file on the second.
+    header = "device_id,timestamp,event,product\n"
+    _write(landing, "year=2026/month=03/day=05/a.csv", f"{header}d1,{MARCH_4_MIDNIGHT},a,p\n,5,a,p\n")
+    _write(landing, "year=2026/month=03/day=05/b.csv", f"{header}d2,{MARCH_4_MIDNIGHT - 60_000},a,p\n")
+    _write(landing, "year=2026/month=03/day=06/c.csv", f"{header}d1,{MARCH_4_MIDNIGHT + 60_000},b,p\n")
+    where = dict(
+        landing_root=landing,
+        sessions_root=os.path.join(scratch, "sessions"),
+        ledger_path=os.path.join(scratch, "ledger"),
+        quarantine_path=os.path.join(scratch, "quarantine"),
+    )
+
+    def stop():
+        raise RuntimeError("stopped before recording files")
+
+    with pytest.raises(RuntimeError):
+        daily.daily_incremental_run(spark, arrival_date=dt.date(2026, 3, 5), before_record=stop, **where)
+    daily.daily_incremental_run(spark, arrival_date=dt.date(2026, 3, 6), **where)
+    log = sorted(tuple(r) for r in daily.daily_run_log(spark, where["sessions_root"]).collect())
+    assert log == [(dt.date(2026, 3, 5), 2, 2, 1, True), (dt.date(2026, 3, 6), 1, 1, 0, False)]
