@@ -193,8 +193,6 @@ def compact_session_partitions(
             chosen[rel] = data
     if not chosen:
         return []
-    run = uuid.uuid4().hex
-    staging = files.join(root, "_staging", f"compact-{run}")
     table = spark.read.schema(STORED_SESSION_SCHEMA).option("basePath", root).parquet(
         *[path for data in chosen.values() for path in data]
     )
@@ -204,15 +202,42 @@ def compact_session_partitions(
         F.lpad(F.col("month").cast("string"), 2, "0").alias("month"),
         F.lpad(F.col("day").cast("string"), 2, "0").alias("day"),
     )
-    padded.hint("rebalance", "year", "month", "day").write.partitionBy("year", "month", "day").parquet(staging)
+    replace_files(spark, root, padded, chosen, before_switch)
+    return list(chosen)
+
+
+def replace_files(
+    spark: SparkSession,
+    root: str,
+    rows: DataFrame,
+    replaced: dict[str, list[str]],
+    before_switch: Callable[[], None] | None = None,
+) -> None:
+    """Put ``rows`` in place of data files, given by day folder, in one step for readers.
+
+    ``rows`` have their folder in ``year``, ``month`` and ``day`` as padded strings. Fails,
+    and changes nothing, when another rewrite has replaced one of the files meanwhile.
+    """
+    run = uuid.uuid4().hex
+    staging = files.join(root, "_staging", f"compact-{run}")
+    rows.hint("rebalance", "year", "month", "day").write.partitionBy("year", "month", "day").parquet(staging)
     for path, target in _staged_files(spark, root, staging):
         folder, name = target.rsplit("/", 1)
         files.rename(spark, path, f"{folder}/{_COMPACTED}{run}-{name}")
-    replaced = [f"{rel}/{path.rsplit('/', 1)[-1]}" for rel, data in chosen.items() for path in data]
+    names = [f"{folder}/{path.rsplit('/', 1)[-1]}" for folder, data in replaced.items() for path in data]
     manifest = files.join(root, COMPACTIONS_FOLDER, f"{run}.json")
-    files.write_text(spark, f"{manifest}.new", json.dumps(replaced))
+    files.write_text(spark, f"{manifest}.new", json.dumps(names))
     if before_switch:
         before_switch()
+    taken = {path for paths in _compactions(spark, root).values() for path in paths}.intersection(names)
+    if taken:
+        raise RuntimeError(f"another rewrite replaced {len(taken)} of the same files; run this one again")
     files.rename(spark, f"{manifest}.new", manifest)
     files.delete(spark, staging)
-    return list(chosen)
+
+
+def data_files(spark: SparkSession, root: str, days: Iterable[dt.date]) -> dict[str, list[str]]:
+    """The files that readers now see in the folders of ``days``, by folder."""
+    finished = _compactions(spark, root)
+    folders = [day_folder("", d).strip("/") for d in sorted(set(days))]
+    return {folder: _current_files(spark, root, folder, finished) for folder in folders}

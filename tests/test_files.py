@@ -9,7 +9,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from sessionweave.plans import daily
+from sessionweave.operators.quality import lost_delivered_events
+from sessionweave.plans import daily, repair
 from sessionweave.sources import files
 from sessionweave.sources.landing import read_raw_csv
 from sessionweave.sources.ledger import read_ledger
@@ -278,3 +279,34 @@ def test_headers_with_other_columns_are_refused(spark, scratch, header):
         out.write(header + "\n" + ",".join("1" for _ in header.split(",")) + "\n")
     with pytest.raises(ValueError, match="does not name"):
         read_raw_csv(spark, os.path.join(scratch, "landing"), ["year=2026/month=03/day=05/f.csv"])
+
+
+def test_repair_labels_and_refiles_rows_once(spark, scratch):
+    root, t = os.path.join(scratch, "sessions"), 1772582400000
+    # Made-up rows: an unlabelled event that continues a stored session, one beyond the gap, and a misfiled row.
+    rows = [
+        ("d", t, "a", "p", f"d#p#{t}", "04"), ("d", t + 60_000, "b", "p", None, "04"), ("d", t + 60_000, "b", "p", None, "04"),
+        ("d", t + 9_000_000, "k", "p", None, "04"), ("e", t, "a", "p", "x", "05"), ("f", t + 2 * 86_400_000, "a", "p", "y", "06"),
+    ]
+    table = spark.createDataFrame(rows, "device_id string, timestamp bigint, event string, product string, session_id string, day string")
+    table.select("*", F.lit("2026").alias("year"), F.lit("03").alias("month")).write.partitionBy("year", "month", "day").parquet(root)
+    late = spark.createDataFrame([("late", t, "a", "p", "z")], table.drop("day").schema)
+    done = repair.repair_session_history(spark, root, before_switch=lambda: write_sessions_partitioned(late, root))
+    assert done == [dt.date(2026, 3, 4), dt.date(2026, 3, 5)]
+    got = Counter((r["device_id"], r["timestamp"] - t, r["session_id"], r["day"]) for r in read_session_history(spark, root).collect())
+    assert got == Counter([
+        ("d", 0, f"d#p#{t}", 4), ("d", 60_000, f"d#p#{t}", 4), ("d", 60_000, f"d#p#{t}", 4), ("d", 9_000_000, "n/a", 4),
+        ("e", 0, "x", 4), ("f", 2 * 86_400_000, "y", 6), ("late", 0, "z", 4),
+    ])
+    assert repair.repair_session_history(spark, root) == []
+
+
+def test_lost_events_are_those_stored_less_often_than_delivered(spark):
+    raw = spark.createDataFrame(
+        [("f", "d", "5", "a", "p"), ("f", "d", "5", "a", "p"), ("f", "e", "6", "a", "p"), ("f", "g", "7", "a", "p"), ("new", "h", "8", "a", "p")],
+        "file_path string, device_id string, timestamp string, event string, product string",
+    )
+    ledger = spark.createDataFrame([("f",), ("f",)], "file_path string")
+    stored = spark.createDataFrame([("d", 5, "a", "p"), ("e", 6, "a", "p"), ("x", 1, "a", "p")], "device_id string, timestamp long, event string, product string")
+    got = sorted(tuple(r) for r in lost_delivered_events(raw, ledger, stored).collect())
+    assert got == [("d", 5, "a", "p", 2, 1), ("g", 7, "a", "p", 1, 0)]
