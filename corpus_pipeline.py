@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Shorten documents by passages that earlier ones have; drop those left with nothing."""
-    shorter = line_dedup.remove_repeated_chunks(docs).where("removed_lines = 0 or trim(text) <> ''")
+    shorter = line_dedup.remove_repeated_chunks(docs).where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return shorter.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
