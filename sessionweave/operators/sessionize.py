@@ -181,20 +181,66 @@ def label_sessions(
     )
 
 
-def keys_with_new_rows(new_events: DataFrame, history: DataFrame, max_keys: int) -> DataFrame | None:
-    """The keys that have new rows, when there are at most ``max_keys`` of them.
+def previous_user_event(events: DataFrame, *, user_events: Iterable[str] = USER_EVENTS) -> DataFrame:
+    """Add ``is_user`` and ``previous_ts``, the time of the key's last user event before the row.
 
-    New rows are delivered events and stored rows never labelled. Returns None
-    when the keys exceed the bound, so callers never broadcast an unbounded table.
+    With no stored sessions this pause is all that the session rule looks at, whatever the
+    gap. User events come before service events of the same time. Null where there is none.
     """
-    keys = (
-        new_events.select("device_id", "product")
-        .unionByName(history.where(F.col("session_id").isNull()).select("device_id", "product"))
-        .distinct()
+    group = ["device_id", "product"]
+    tagged = events.withColumn("is_user", is_user_event("event", tuple(user_events)))
+    sliced, any_split = split_hot_groups(tagged, group)
+    user_ts = F.when(F.col("is_user"), F.col("timestamp"))
+    order = Window.partitionBy(*group, SLICE).orderBy("timestamp", F.desc("is_user"))
+    before = F.max(user_ts).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    local = sliced.withColumn("previous_ts", before)
+    if any_split:
+        earlier = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            sliced.where(F.col(SPLIT))
+            .groupBy(*group, SLICE)
+            .agg(F.max(user_ts).alias("_last"))
+            .select(*group, SLICE, F.max("_last").over(earlier).alias("_carry"))
+        )
+        local = local.join(F.broadcast(carried), [*group, SLICE], "left").withColumn(
+            "previous_ts", F.coalesce("previous_ts", "_carry")
+        )
+    return local.select(*events.columns, "is_user", "previous_ts")
+
+
+def sessions_by_gap(
+    events: DataFrame, gaps: Sequence[int], *, user_events: Iterable[str] = USER_EVENTS
+) -> DataFrame:
+    """Per gap in minutes: sessions of a labelling from scratch, rows left ``n/a``, and all rows.
+
+    A session is counted at the event that opens it. Keys holding a ``#`` may share
+    session ids with other keys; their openings are grouped by id first.
+    """
+    paused = previous_user_event(events, user_events=user_events)
+    shared = F.concat("device_id", "product").contains("#")
+    openings, outside = {}, {}
+    for gap in gaps:
+        apart = F.coalesce(F.col("timestamp") - F.col("previous_ts") > gap * MS_PER_MINUTE, F.lit(True))
+        openings[gap] = F.count(F.when(F.col("is_user") & apart, 1)).alias(f"_s{gap}")
+        outside[gap] = F.count(F.when(~F.col("is_user") & apart, 1)).alias(f"_n{gap}")
+    per_id = paused.groupBy(F.when(shared, session_id_for()).alias("_id")).agg(
+        *openings.values(), *outside.values(), F.count(F.lit(1)).alias("_rows")
+    )
+    once = lambda n: F.when(F.col("_id").isNull(), F.col(n)).otherwise(F.least(F.col(n), F.lit(1)))
+    totals = per_id.agg(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(int(gap)).alias("gap_minutes"),
+                    F.coalesce(F.sum(once(f"_s{gap}")), F.lit(0)).alias("sessions"),
+                    F.coalesce(F.sum(f"_n{gap}"), F.lit(0)).alias("na_rows"),
+                    F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+                )
+                for gap in gaps
+            ]
+        ).alias("_gaps")
     )
-    if keys.limit(max_keys + 1).count() > max_keys:
-        return None
-    return keys
+    return totals.select(F.inline("_gaps"))
 
 
 def enrich_sessions(
@@ -204,7 +250,7 @@ def enrich_sessions(
     gap_minutes: int = DEFAULT_GAP_MINUTES,
     user_events: Iterable[str] = USER_EVENTS,
     min_slice_rows: int = DEFAULT_MIN_SLICE_ROWS,
-    prune_history_keys: int | None = None,
+    prune_history: bool = False,
 ) -> DataFrame:
     """Label new events, continuing the sessions that stored rows began.
 
@@ -214,17 +260,17 @@ def enrich_sessions(
     returned too. History itself is never rewritten: stored ids are inherited
     verbatim and a stored ``n/a`` closes the session.
 
-    With ``prune_history_keys``, stored rows of keys without new rows, which can
-    never change a label, are dropped before the shuffle by a broadcast
-    semi-join, provided the keys with new rows number at most that bound;
-    beyond it, history is used whole.
+    With ``prune_history``, stored rows of keys without new rows, which can never
+    change a label, are dropped by a semi-join before they are sorted. It pays when
+    few of the stored keys have new rows, as in a daily run.
     """
     new_rows = new_events.select(*EVENT_COLUMNS).withColumn("session_id", F.lit(None).cast("string"))
     stored = history.select(*EVENT_COLUMNS, F.col("session_id").cast("string"))
-    if prune_history_keys:
-        keys = keys_with_new_rows(new_rows, stored, prune_history_keys)
-        if keys is not None:
-            stored = stored.join(F.broadcast(keys), ["device_id", "product"], "left_semi")
+    if prune_history:
+        key = ["device_id", "product"]
+        unlabelled = stored.where(F.col("session_id").isNull())
+        with_new_rows = new_rows.select(*key).unionByName(unlabelled.select(*key)).distinct()
+        stored = stored.join(with_new_rows, key, "left_semi")
     return label_sessions(
         new_rows.unionByName(stored),
         gap_minutes * MS_PER_MINUTE,

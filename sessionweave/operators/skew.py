@@ -9,12 +9,14 @@ afterwards. Which groups are sliced only changes how work is spread, never a
 result, so estimated counts are enough.
 
 The hot-group table is broadcast. Its size is bounded by construction: a group
-is hot only if its estimated rows reach ``total / (2 * P)`` of the estimated
-total, where ``P`` is the shuffle partition count, and no more than ``2 * P``
-groups can each hold that share. A hot group is cut at quantiles of its sampled
-times into at most ``ceil(2 * rows / threshold)`` slices, so all slices together
-number at most ``6 * P``; per-slice summaries likewise. Quantiles follow where the
-rows are: a few wrong timestamps far away do not leave the rest in one slice.
+is hot only if it holds more than a given share of the rows, by default
+``1 / (2 * P)`` where ``P`` is the shuffle partition count, and fewer than ``2 * P``
+groups can each hold that share. The share decides at every size of the data. A hot
+group is cut at quantiles of its sampled times into at most ``ceil(2 * rows / target)``
+slices, where ``target`` is that share of all rows, so all slices together number at
+most ``6 * P``; per-slice summaries likewise. Quantiles follow where the rows are: a few
+wrong timestamps far away do not leave the rest in one slice. A timestamp that fills a
+slice alone gets one of its own.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A group smaller than this is never split, however small the data.
-DEFAULT_MIN_SLICE_ROWS = 100_000
+# A caller may keep groups below some row count whole; by default only the share decides.
+DEFAULT_MIN_SLICE_ROWS = 1
 
 # Share of rows counted to find hot groups. Slicing never changes a result, only
 # how work is spread, so an estimate suffices; 1.0 counts every row.
@@ -58,12 +60,15 @@ def split_hot_groups(
     ts: str | Column = "timestamp",
     *,
     min_slice_rows: int = DEFAULT_MIN_SLICE_ROWS,
+    share: float | None = None,
     sample_fraction: float | None = None,
 ) -> tuple[DataFrame, bool]:
     """Add ``_slice`` (0 for ordinary groups) and ``_split`` (true for sliced groups).
 
     Also returns whether any group was sliced; when none is, callers skip the
-    slice hand-over entirely. Group sizes are estimated from a seeded sample of
+    slice hand-over entirely. A group is sliced when it holds more than ``share`` of
+    the rows (by default half a shuffle partition's), into slices of about half to all
+    of that many rows. Group sizes are estimated from a seeded sample of
     ``sample_fraction`` of the rows (module default when None), so finding hot
     groups shuffles a small fraction of the keys rather than one counter per
     key and task.
@@ -73,7 +78,7 @@ def split_hot_groups(
     Rows with equal ``ts`` always share a slice.
     """
     ts_col = F.col(ts) if isinstance(ts, str) else ts
-    parts = shuffle_partitions(df)
+    share = 1 / (2 * shuffle_partitions(df)) if share is None else share
     fraction = DEFAULT_SAMPLE_FRACTION if sample_fraction is None else sample_fraction
     counted = df if fraction >= 1 else df.sample(fraction=fraction, seed=_SAMPLE_SEED)
     scale = 1.0 if fraction >= 1 else 1.0 / fraction
@@ -81,11 +86,11 @@ def split_hot_groups(
         (F.count(F.lit(1)) * F.lit(scale)).alias("_n")
     )
     total = counts.select(F.sum("_n")).scalar()
-    threshold = F.greatest(F.lit(min_slice_rows), F.ceil(total / F.lit(2 * parts)))
-    hot = counts.where(F.col("_n") >= threshold).select(
-        *group_cols, F.ceil(F.col("_n") * F.lit(2) / threshold).cast("int").alias("_k")
+    target = F.greatest(F.lit(float(min_slice_rows)), total * F.lit(share))
+    hot = counts.where(F.col("_n") > target).select(
+        *group_cols, F.ceil(F.col("_n") * F.lit(2) / target).cast("int").alias("_k")
     )
-    # At most 2 * P rows (see module notes): small enough to decide the plan on the driver.
+    # Fewer than 1 / share rows (see module notes): small enough to decide the plan on the driver.
     hot_rows = hot.collect()
     if not hot_rows:
         return df.withColumn(SLICE, F.lit(0).cast("long")).withColumn(SPLIT, F.lit(False)), False
@@ -95,11 +100,15 @@ def split_hot_groups(
     quantiles = F.percentile_approx(ts_col, grid, 20 * most) if grid else F.array().cast("array<long>")
     # A group with fewer slices than the hottest takes evenly spaced ones of its quantiles.
     steps = lambda i: F.floor(i * F.col("_k") / F.lit(most))
+    own_cuts = F.filter("_q", lambda _, i: steps(i + 1) > steps(i))
+    # A time that two cuts in a row fall on holds a slice's worth of rows: cut right before it, too.
+    apart = F.transform("_c", lambda cut, i: F.when(cut == F.get("_c", i + 1), cut - 1).otherwise(cut))
     cuts = (
         counted.join(F.broadcast(hot_table), on=list(group_cols))
         .groupBy(*group_cols, "_k")
         .agg(quantiles.alias("_q"))
-        .select(*group_cols, F.array_distinct(F.filter("_q", lambda _, i: steps(i + 1) > steps(i))).alias("_cuts"))
+        .select(*group_cols, own_cuts.alias("_c"))
+        .select(*group_cols, F.array_distinct(apart).alias("_cuts"))
     )
     joined = df.join(F.broadcast(cuts), on=list(group_cols), how="left")
     sliced = joined.withColumn(
@@ -144,3 +153,20 @@ def with_previous(
     return joined.withColumn(
         alias, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(alias))
     ).drop("_first", "_carry", SLICE, SPLIT)
+
+
+def hot_group_slices(df: DataFrame, group_cols: Sequence[str], ts: str = "timestamp", *, share: float) -> DataFrame:
+    """The slices of every group that holds more than ``share`` of the rows, with their sizes.
+
+    Counts every row, so the report is exact where the ordered jobs estimate. One row per
+    slice: its number in time order from 1, its first and last time, and its rows. A slice
+    holds at most twice ``share`` of all rows unless they all have one time.
+    """
+    sliced, _ = split_hot_groups(df, group_cols, ts, share=share, sample_fraction=1.0)
+    sizes = (
+        sliced.where(F.col(SPLIT))
+        .groupBy(*group_cols, SLICE)
+        .agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), F.count(F.lit(1)).alias("rows"))
+    )
+    number = F.row_number().over(Window.partitionBy(*group_cols).orderBy(SLICE))
+    return sizes.select(*group_cols, number.alias("slice"), "first_ts", "last_ts", "rows")

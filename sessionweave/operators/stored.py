@@ -267,32 +267,49 @@ def common_event_trigrams(history: DataFrame, k: int = 20, *, min_slice_rows: in
     return top.select(rank.cast("int").alias("rank"), "trigram", "occurrences")
 
 
-def session_funnel_abc(history: DataFrame) -> DataFrame:
+def session_funnel_abc(history: DataFrame, *, min_slice_rows: int = DEFAULT_MIN_SLICE_ROWS) -> DataFrame:
     """Per product: sessions, those with an ``a``, an ``a`` then ``b``, and ``a`` then ``b`` then ``c``.
 
-    Positions are ``(timestamp, code)`` pairs, the session order. The first ``a``
-    and last ``c`` come from one aggregation; the first ``b`` after that ``a``
-    needs the ``a`` first, so only ``b`` rows are joined back to it.
+    Rows are read in (timestamp, code) order. Each slice of a session says how far it
+    gets from every step that earlier slices may have reached; chaining the slices
+    gives the session's last step, so a huge session is spread over tasks.
     """
-    rows = stored_sessions(history).select(*SESSION_KEY, "timestamp", "event")
-    pos = F.struct("timestamp", "event")
-    per_session = rows.groupBy(*SESSION_KEY).agg(
-        F.min(F.when(F.col("event") == "a", pos)).alias("_a"),
-        F.max(F.when(F.col("event") == "c", pos)).alias("_c"),
+    sliced, any_split = _sliced_sessions(history, min_slice_rows)
+    slice_keys = [*SESSION_KEY, SLICE]
+    earlier = (
+        Window.partitionBy(*slice_keys).orderBy("timestamp", "event").rowsBetween(Window.unboundedPreceding, -1)
     )
-    first_b = (
-        rows.where(F.col("event") == "b")
-        .join(per_session.where(F.col("_a").isNotNull()).select(*SESSION_KEY, "_a"), SESSION_KEY)
-        .where(pos > F.col("_a"))
-        .groupBy(*SESSION_KEY)
-        .agg(F.min(pos).alias("_b"))
+    pos = F.struct("timestamp", "event")
+    a, b, c = (F.col("event") == code for code in "abc")
+    # From the start, only a b that follows an a counts; from step 1 on, every b does.
+    marked = sliced.withColumn("_after_a", F.coalesce(F.max(a).over(earlier), F.lit(False)))
+    seen = marked.groupBy(*slice_keys).agg(
+        F.coalesce(F.max(a), F.lit(False)).alias("_a"),
+        F.min(F.when(b & F.col("_after_a"), pos)).alias("_ab"),
+        F.min(F.when(b, pos)).alias("_b"),
+        F.max(F.when(c, pos)).alias("_c"),
     )
-    flags = per_session.join(first_b, SESSION_KEY, "left")
-    return flags.groupBy("product").agg(
+    no = F.lit(False)
+    from_0 = (
+        F.when(F.coalesce(F.col("_c") > F.col("_ab"), no), 3).when(F.col("_ab").isNotNull(), 2).when(F.col("_a"), 1)
+    ).otherwise(0)
+    from_1 = F.when(F.coalesce(F.col("_c") > F.col("_b"), no), 3).when(F.col("_b").isNotNull(), 2).otherwise(1)
+    from_2 = F.when(F.col("_c").isNotNull(), 3).otherwise(2)
+    if any_split:
+        reached = F.array(from_0, from_1, from_2, F.lit(3))
+        slices = seen.groupBy(*SESSION_KEY).agg(
+            F.array_sort(F.collect_list(F.struct(SLICE, reached.alias("reached")))).alias("_slices")
+        )
+        last_step = F.aggregate("_slices", F.lit(0), lambda step, part: F.get(part["reached"], step))
+        steps = slices.select("product", last_step.alias("_step"))
+    else:
+        steps = seen.select("product", from_0.alias("_step"))
+    return steps.groupBy("product").agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.count(F.when(F.col("_a").isNotNull(), 1)).alias("with_a"),
-        F.count(F.when(F.col("_b").isNotNull(), 1)).alias("a_then_b"),
-        F.count(F.when(F.col("_b").isNotNull() & (F.col("_c") > F.col("_b")), 1)).alias("a_then_b_then_c"),
+        *[
+            F.count(F.when(F.col("_step") >= step, 1)).alias(name)
+            for step, name in enumerate(("with_a", "a_then_b", "a_then_b_then_c"), 1)
+        ],
     )
 
 

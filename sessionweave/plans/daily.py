@@ -38,7 +38,7 @@ from sessionweave.schema import (
     USER_EVENTS,
 )
 from sessionweave.sources import files
-from sessionweave.sources.landing import list_landing_day, read_raw_csv
+from sessionweave.sources.landing import list_landing_day, new_work_path, read_raw_csv
 from sessionweave.sources.ledger import read_ledger, record_processed
 from sessionweave.sources.sessions_table import (
     lookback_days,
@@ -52,9 +52,6 @@ from sessionweave.sources.tables import invalid_rows, valid_events
 
 RUNS_FOLDER = "_runs"
 
-# Largest number of keys with new rows whose table is broadcast to prune history.
-DEFAULT_PRUNE_KEYS = 200_000
-
 
 @dataclass
 class RunResult:
@@ -191,7 +188,6 @@ def daily_incremental_run(
     lookback: int = DEFAULT_LOOKBACK_DAYS,
     gap_minutes: int = DEFAULT_GAP_MINUTES,
     user_events: Iterable[str] = USER_EVENTS,
-    prune_history_keys: int | None = DEFAULT_PRUNE_KEYS,
     before_publish: Callable[[], None] | None = None,
     before_record: Callable[[], None] | None = None,
 ) -> RunResult:
@@ -199,8 +195,6 @@ def daily_incremental_run(
 
     ``listing`` replaces the folder listing of the landing root when the caller
     already has it (columns ``file_path``, ``arrival_date``, ``size_bytes``).
-    ``prune_history_keys`` bounds the key table used to drop history of keys
-    without new rows (see :func:`enrich_sessions`); None keeps all history.
     ``before_publish`` and ``before_record`` are called between the steps; an
     exception there stops the run exactly at that point.
     """
@@ -216,7 +210,8 @@ def daily_incremental_run(
     if not pending:
         return _combine(spark, arrival_date, settled)
 
-    raw = read_raw_csv(spark, landing_root, pending).withColumn("arrival_date", F.lit(arrival_date))
+    parsed_at = new_work_path(spark, "raw-lines")
+    raw = read_raw_csv(spark, landing_root, pending, parsed_at=parsed_at).withColumn("arrival_date", F.lit(arrival_date))
     quarantined = invalid_rows(raw).select(*QUARANTINE_SCHEMA.names)
     new_events = valid_events(raw)
     history = read_session_history(spark, sessions_root, lookback_days(arrival_date, lookback))
@@ -225,7 +220,7 @@ def daily_incremental_run(
         history,
         gap_minutes=gap_minutes,
         user_events=user_events,
-        prune_history_keys=prune_history_keys,
+        prune_history=True,
     )
 
     run_id = f"{arrival_date.isoformat()}-{uuid.uuid4().hex[:12]}"
@@ -257,6 +252,7 @@ def daily_incremental_run(
     record_processed(spark, ledger_path, pending, arrival_date)
     doc.update(state="done")
     _write_manifest(spark, manifest, doc)
+    files.delete(spark, parsed_at)  # this run's own copy, no longer read
     fresh = RunResult(arrival_date, _read_published(spark, sessions_root, published), pending, published)
     return _combine(spark, arrival_date, [*settled, fresh])
 

@@ -19,9 +19,10 @@ from sessionweave.operators.sessionize import (
     EVENT_COLUMNS,
     enrich_sessions,
     label_sessions,
-    label_sessions_by_gap,
     sessionize,
+    sessions_by_gap,
 )
+from sessionweave.operators.skew import hot_group_slices
 from sessionweave.schema import DEFAULT_GAP_MINUTES, DEFAULT_LOOKBACK_DAYS, MS_PER_MINUTE, NA
 from sessionweave.sources.tables import (
     INGEST_LEDGER,
@@ -85,52 +86,34 @@ def full_resessionize_job(spark: SparkSession, tables_dir: str, *, gap_minutes:
 
 
 def gap_sensitivity_sweep_job(spark: SparkSession, tables_dir: str, *, gaps=SWEEP_GAPS) -> DataFrame:
-    """Sessions, ``n/a`` rows and rows for several gaps, all labelled in one pass over the events."""
-    events = _events(spark, tables_dir).select(*EVENT_COLUMNS).withColumn("session_id", F.lit(None).cast("string"))
-    columns = {f"_gap_{g}": int(g) * MS_PER_MINUTE for g in gaps}
-    labelled = label_sessions_by_gap(events, columns)
-    pairs = [F.struct(F.lit(int(g)).alias("gap_minutes"), F.col(f"_gap_{g}").alias("sid")) for g in gaps]
-    per_gap = labelled.select(F.explode(F.array(*pairs)).alias("x")).select("x.gap_minutes", "x.sid")
-    is_na = F.col("sid") == F.lit(NA)
-    return per_gap.groupBy("gap_minutes").agg(
-        F.countDistinct(F.when(~is_na, F.col("sid"))).alias("sessions"),
-        F.count(F.when(is_na, 1)).alias("na_rows"),
-        F.count(F.lit(1)).alias("rows"),
-    ).select(F.col("gap_minutes").cast("int"), "sessions", "na_rows", "rows")
+    """Sessions, ``n/a`` rows and rows for several gaps, from one pass over the events."""
+    return sessions_by_gap(_events(spark, tables_dir).select(*EVENT_COLUMNS), gaps)
 
 
 def incremental_vs_full_diff_job(spark: SparkSession, tables_dir: str, *, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
     """Delivered events whose incremental label differs from a full recompute.
 
-    Both labellings run in one pass, keyed by a mode column (incremental rows
-    keep their stored ids; full rows treat every stored row as new). Identical
-    rows get identical labels in each mode, so one partially aggregated
-    grouping by event value pairs the two labels and counts the copies.
+    Every row is first labelled as if nothing was stored, then the delivered ones
+    against the stored ids, so both labels stand side by side.
     """
-    events = _events(spark, tables_dir).select(*EVENT_COLUMNS)
-    history = _history(spark, tables_dir).select(*EVENT_COLUMNS, "session_id")
     unlabelled = F.lit(None).cast("string")
-    rows = events.select(*EVENT_COLUMNS, unlabelled.alias("session_id"), F.lit(True).alias("_raw")).unionByName(
-        history.withColumn("_raw", F.lit(False))
-    )
-    # Each source is scanned once; every row is then copied into both modes.
-    modes = F.array(
-        F.struct(F.lit("incremental").alias("mode"), F.col("session_id").alias("sid")),
-        F.struct(F.lit("full").alias("mode"), unlabelled.alias("sid")),
-    )
-    both = rows.select(*EVENT_COLUMNS, "_raw", F.explode(modes).alias("_m")).select(
-        *EVENT_COLUMNS, F.col("_m.sid").alias("session_id"), "_raw", F.col("_m.mode").alias("_mode")
+    events = _events(spark, tables_dir).select(*EVENT_COLUMNS, unlabelled.alias("_stored_id"), F.lit(True).alias("_raw"))
+    history = _history(spark, tables_dir).select(
+        *EVENT_COLUMNS, F.col("session_id").alias("_stored_id"), F.lit(False).alias("_raw")
     )
-    labelled = label_sessions(both, gap_minutes * MS_PER_MINUTE, by=["_mode"]).where(F.col("_raw"))
-    is_incremental = F.col("_mode") == F.lit("incremental")
-    per_event = labelled.groupBy(*EVENT_COLUMNS).agg(
-        F.first(F.when(is_incremental, F.col("session_id")), ignorenulls=True).alias("incremental_id"),
-        F.first(F.when(~is_incremental, F.col("session_id")), ignorenulls=True).alias("full_id"),
-        F.count(F.when(is_incremental, 1)).alias("_n"),
+    full = sessionize(events.unionByName(history), gap_minutes=gap_minutes)
+    rows = full.withColumnRenamed("session_id", "full_id").withColumnRenamed("_stored_id", "session_id")
+    labelled = label_sessions(rows, gap_minutes * MS_PER_MINUTE)
+    return labelled.where(F.col("_raw") & (F.col("session_id") != F.col("full_id"))).select(
+        *EVENT_COLUMNS, F.col("session_id").alias("incremental_id"), "full_id"
     )
-    differ = per_event.where(F.col("incremental_id") != F.col("full_id"))
-    copies = F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int")))
-    return differ.select(*EVENT_COLUMNS, "incremental_id", "full_id", copies.alias("_copy")).drop("_copy")
+
+
+def hot_key_slices_job(spark: SparkSession, tables_dir: str, *, share: float = 0.01) -> DataFrame:
+    """Slices into which session labelling cuts each key with over ``share`` of all rows, to tune that share."""
+    key = ("device_id", "product", "timestamp")
+    rows = _events(spark, tables_dir).select(*key).unionByName(_history(spark, tables_dir).select(*key))
+    return hot_group_slices(rows, key[:2], share=share)
 
 
 def sessions_continued_from_history_job(spark: SparkSession, tables_dir: str, *, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:

@@ -32,6 +32,14 @@ def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[s
     return out
 
 
+def list_sizes(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Name and size of every file directly in ``path`` (none when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [(str(s.getPath().getName()), int(s.getLen())) for s in fs.listStatus(p) if s.isFile()]
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

@@ -28,28 +28,34 @@ def work_folder(spark: SparkSession) -> str:
     return folder
 
 
+def new_work_path(spark: SparkSession, name: str) -> str:
+    """A path of its own for one intermediate table in the shared folder."""
+    return files.join(work_folder(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 def day_folder(root: str, day: dt.date) -> str:
     """The landing (or sessions) folder of one date, zero-padded."""
     return files.join(root, f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}")
 
 
-def _relative(root: str, path: str = "_metadata.file_path") -> Column:
+def _relative(root: str) -> Column:
     """A reader's file path relative to ``root``, whatever URI scheme the reader reports."""
     anchor = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
-    return F.substring_index(F.col(path), anchor, -1)
+    return F.substring_index(F.col("_metadata.file_path"), anchor, -1)
 
 
 # One column more than the files should have, to notice a header that names more.
 _LINE_SCHEMA = "_c0 string, _c1 string, _c2 string, _c3 string, _c4 string"
 
 
-def read_raw_csv(spark: SparkSession, root: str, relative_paths: Sequence[str]) -> DataFrame:
+def read_raw_csv(spark: SparkSession, root: str, relative_paths: Sequence[str], *, parsed_at: str | None = None) -> DataFrame:
     """Read headed CSV files under ``root`` as text rows, binding columns by header name.
 
     The files are parsed once, headers included, and the parsed lines are
-    written as Parquet under the session's checkpoint folder, so later passes
-    over the rows (validation, counts, labelling, quarantine) read compact
-    columns instead of CSV text, and a lost executor never re-parses files. Each file's header is its first line; a small per-file
+    written as Parquet to ``parsed_at`` (by default a new path under the session's
+    checkpoint folder), so later passes over the rows (validation, counts, labelling,
+    quarantine) read compact columns instead of CSV text, and a lost executor never
+    re-parses files. A caller that names the path can delete it when done. Each file's header is its first line; a small per-file
     mapping (one row per file read) then binds the four columns by name, so
     files may order their columns differently. Empty fields read as null;
     spaces, case and leading zeros are kept. Raises ``ValueError`` when a file's
@@ -71,7 +77,7 @@ def read_raw_csv(spark: SparkSession, root: str, relative_paths: Sequence[str])
             "_c0", "_c1", "_c2", "_c3", "_c4",
         )
     )
-    parsed_at = files.join(work_folder(spark), f"raw-lines-{uuid.uuid4().hex}")
+    parsed_at = parsed_at or new_work_path(spark, "raw-lines")
     lines.write.parquet(parsed_at)
     lines = spark.read.parquet(parsed_at)
     fields = F.array("_c0", "_c1", "_c2", "_c3")
@@ -103,14 +109,11 @@ def read_raw_csv(spark: SparkSession, root: str, relative_paths: Sequence[str])
 def list_landing_day(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
     """Direct ``.csv`` files of one arrival date: ``file_path`` (relative), ``arrival_date``, ``size_bytes``."""
     folder = day_folder(root, day)
-    if not files.exists(spark, folder):
-        return spark.createDataFrame([], "file_path string, arrival_date date, size_bytes bigint")
-    listed = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .load(folder)
-        .select(_relative(root, "path").alias("file_path"), F.col("length").alias("size_bytes"))
-    )
-    return listed.where(is_direct_csv("file_path")).select(
-        "file_path", F.lit(day).alias("arrival_date"), "size_bytes"
+    # The folder is listed by its file system: Spark's file readers leave out empty files.
+    sizes = files.list_sizes(spark, folder)
+    prefix = folder.rstrip("/")[len(root.rstrip("/")) + 1 :]
+    listed = spark.createDataFrame(
+        [(f"{prefix}/{name}", day, size) for name, size in sizes],
+        "file_path string, arrival_date date, size_bytes bigint",
     )
+    return listed.where(is_direct_csv("file_path"))

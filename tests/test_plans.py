@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from sessionweave.operators import skew, stored
 from sessionweave.operators.sessionize import sessionize
 from sessionweave.plans import reference_sql, reports
 from sessionweave.schema import EVENT_SCHEMA
@@ -23,8 +24,9 @@ def plan_text(df) -> str:
     return buf.getvalue()
 
 
-def test_session_rule_has_one_exchange_without_hot_keys(spark):
-    rows = [(f"d{i % 7}", i * 1000, "abcd"[i % 4], "p") for i in range(200)]
+def test_session_rule_has_one_exchange_without_hot_keys(spark, monkeypatch):
+    monkeypatch.setattr(skew, "DEFAULT_SAMPLE_FRACTION", 1.0)
+    rows = [(f"d{i % 40}", i * 1000, "abcd"[i % 4], "p") for i in range(200)]
     text = plan_text(sessionize(spark.createDataFrame(rows, EVENT_SCHEMA)))
     exchanges = re.findall(r"^\(\d+\) Exchange", text, flags=re.M)
     assert len(exchanges) == 1
@@ -33,6 +35,14 @@ def test_session_rule_has_one_exchange_without_hot_keys(spark):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+def test_funnel_reads_once_and_joins_nothing(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(skew, "DEFAULT_SAMPLE_FRACTION", 1.0)
+    history = spark.read.parquet(os.path.join(data_dir, "sf0.001", "session_history.parquet"))
+    text = plan_text(stored.session_funnel_abc(history, min_slice_rows=10**9))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M)) == 1
+    assert "Join" not in text
+
+
 @pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
 def test_reports_stay_in_the_jvm(spark, data_dir, name):
     df = getattr(reports, f"{name}_job")(spark, os.path.join(data_dir, "sf0.001"))

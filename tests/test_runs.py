@@ -255,3 +255,24 @@ def test_run_log_counts_each_run_once_and_marks_settled_ones(spark, scratch):
     daily.daily_incremental_run(spark, arrival_date=dt.date(2026, 3, 6), **where)
     log = sorted(tuple(r) for r in daily.daily_run_log(spark, where["sessions_root"]).collect())
     assert log == [(dt.date(2026, 3, 5), 2, 2, 1, True), (dt.date(2026, 3, 6), 1, 1, 0, False)]
+
+
+def test_an_empty_file_is_recorded_and_the_parsed_copy_is_deleted(spark, scratch):
+    folder = "year=2026/month=03/day=05"
+    _write(f"{scratch}/landing", f"{folder}/empty.csv", "")
+    _write(f"{scratch}/landing", f"{folder}/rows.csv", "device_id,timestamp,event,product\nd1,1772668800000,a,p\n")
+    before = set(os.listdir(spark.sparkContext.getCheckpointDir().split(":", 1)[-1]))
+    paths = dict(
+        landing_root=f"{scratch}/landing", sessions_root=f"{scratch}/sessions",
+        ledger_path=f"{scratch}/ledger", quarantine_path=f"{scratch}/quarantine",
+    )
+    result = daily.daily_incremental_run(spark, arrival_date=dt.date(2026, 3, 5), **paths)
+    assert result.appended.count() == 1
+    assert result.recorded == [f"{folder}/empty.csv", f"{folder}/rows.csv"]
+    assert read_ledger(spark, paths["ledger_path"]).count() == 2
+    after = set(os.listdir(spark.sparkContext.getCheckpointDir().split(":", 1)[-1]))
+    assert not [name for name in after - before if name.startswith("raw-lines")]
+    assert daily.daily_incremental_run(spark, arrival_date=dt.date(2026, 3, 5), **paths).recorded == []
+    _write(f"{scratch}/landing", "year=2026/month=03/day=06/empty.csv", "")
+    only_empty = daily.daily_incremental_run(spark, arrival_date=dt.date(2026, 3, 6), **paths)
+    assert only_empty.appended.count() == 0 and only_empty.recorded == ["year=2026/month=03/day=06/empty.csv"]

@@ -217,9 +217,8 @@ def test_pruning_history_keeps_labels(spark):
     new_df = to_df(new, EVENT_SCHEMA)
     hist_df = to_df(hist, SESSION_SCHEMA)
     whole = result(enrich_sessions(new_df, hist_df, gap_minutes=2))
-    pruned = result(enrich_sessions(new_df, hist_df, gap_minutes=2, prune_history_keys=10_000))
-    over_bound = result(enrich_sessions(new_df, hist_df, gap_minutes=2, prune_history_keys=1))
-    assert whole == pruned == over_bound
+    pruned = result(enrich_sessions(new_df, hist_df, gap_minutes=2, prune_history=True))
+    assert whole == pruned
 
 
 def test_sampled_hot_group_detection_keeps_labels(spark, monkeypatch):

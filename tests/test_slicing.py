@@ -30,7 +30,7 @@ def tables(spark, data_dir):
 
 @pytest.mark.parametrize(
     "op",
-    ["session_event_sequences", "common_event_trigrams"],
+    ["session_event_sequences", "common_event_trigrams", "session_funnel_abc"],
 )
 def test_stored_session_operators(tables, op):
     _, history = tables
@@ -67,3 +67,32 @@ def test_slices_stay_even_when_some_timestamps_are_in_seconds(spark):
     assert any_split and sum(sizes) == 20_000 and max(sizes) <= 2 * target
     spans = sliced.groupBy("_slice").agg(F.min("timestamp"), F.max("timestamp")).orderBy("_slice").collect()
     assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
+
+
+def test_funnel_of_one_huge_session_follows_its_steps_across_slices(spark):
+    # Made-up session of 9,000 rows: its only a, b and c lie in different slices, in or out of order.
+    def steps_of(at):
+        codes = F.create_map(*[F.lit(v) for pair in at.items() for v in pair])
+        rows = spark.range(9_000).select(
+            F.lit("s").alias("session_id"), F.lit("d").alias("device_id"), F.lit("p").alias("product"),
+            F.col("id").alias("timestamp"), F.coalesce(codes[F.col("id").cast("int")], F.lit("d")).alias("event"),
+        )
+        return tuple(stored.session_funnel_abc(rows).first())
+
+    assert steps_of({100: "a", 4_000: "b", 8_000: "c"}) == ("p", 1, 1, 1, 1)
+    assert steps_of({100: "c", 4_000: "a", 8_000: "b"}) == ("p", 1, 1, 1, 0)
+    assert steps_of({100: "b", 4_000: "a", 8_000: "c"}) == ("p", 1, 1, 0, 0)
+    assert steps_of({100: "b", 4_000: "c"}) == ("p", 1, 0, 0, 0)
+
+
+def test_reported_slices_cover_hot_keys_within_their_bounds(spark):
+    # A made-up hot device; one timestamp alone holds 1,500 of its rows.
+    hot = spark.range(6_000).selectExpr("'hot' AS device_id", "IF(id BETWEEN 2000 AND 3499, 2000, id) AS timestamp")
+    rest = spark.range(4_000).selectExpr("concat('d', id % 200) AS device_id", "id AS timestamp")
+    slices = skew.hot_group_slices(hot.unionByName(rest), ["device_id"], share=0.01).orderBy("slice").collect()
+    target = 100
+    assert {r["device_id"] for r in slices} == {"hot"}
+    assert [r["slice"] for r in slices] == list(range(1, len(slices) + 1))
+    assert sum(r["rows"] for r in slices) == 6_000 and len(slices) <= 2 * 6_000 / target + 1
+    assert all(r["rows"] <= 2 * target or r["first_ts"] == r["last_ts"] for r in slices)
+    assert all(a["last_ts"] < b["first_ts"] for a, b in zip(slices, slices[1:]))
