@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionweave.llm.tables import limit_python_batches
+
 UNDETERMINED = "und"
 
 #: Whole documents sampled per language, and the size in characters they may have.
@@ -102,6 +104,7 @@ def identify_language(
     every text when nothing was learned. Ties go to the alphabetically first language
     and are rejected for their zero margin. Columns of those names are replaced.
     """
+    limit_python_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 
     @F.pandas_udf(RESULT)

@@ -24,7 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionweave.llm.tables import checkpointed, ranked_within
+from sessionweave.llm.tables import checkpointed, limit_python_batches, ranked_within
 
 MAX_TOKENS = 2_048
 END_OF_TEXT = 0
@@ -69,6 +69,7 @@ def tokenized_pieces(
     empty and gives one piece with the end id alone. ``tokenizer_dir`` defaults to the
     environment variable TOKENIZER_DIR and must exist on every executor.
     """
+    limit_python_batches(docs.sparkSession)
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
     @F.pandas_udf("array<struct<length:long,ids_crc32:long>>")

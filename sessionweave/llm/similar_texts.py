@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sessionweave.llm.components import connected_components
 from sessionweave.llm.shingles import MinHasher, shingle_hashes
-from sessionweave.llm.tables import broadcast_if_small, checkpointed
+from sessionweave.llm.tables import broadcast_if_small, checkpointed, limit_python_batches
 
 THRESHOLD = 0.8
 
@@ -138,6 +138,7 @@ def similar_texts(
     all documents connected by links and is named by its lowest id. A document with a
     null text, or without words, has no links and a class of its own.
     """
+    limit_python_batches(docs.sparkSession)
     named = docs.select(F.col(doc_id).alias("doc_id"), F.unhex(F.md5(text)).alias("key"), F.col(text).alias("text"))
     sketched = checkpointed(named.select("doc_id", "key", F.pandas_udf(_sketched, "binary")("text").alias("sketch")))
     texts = checkpointed(

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
 
+#: Bytes of texts handed to Python at once, where the session sets no limit of its own.
+PYTHON_BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder for intermediate data, from ``spark.checkpoint.dir``.
@@ -34,6 +38,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """Bound the memory of Python workers by bytes, since the default counts mostly rows.
+
+    Ten thousand long texts at once fill a worker and the buffers that feed it. A limit
+    that the session already has stays; the one set here lasts as long as the session.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, PYTHON_BATCH_BYTES)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once per row.
 
