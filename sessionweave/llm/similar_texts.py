@@ -38,8 +38,8 @@ LOOSE_THRESHOLD = 0.5
 TOLERANCE = 1e-4
 
 #: Texts of a group, and their characters, in one side of a comparing task.
-BLOCK_TEXTS = 2_000
-BLOCK_CHARS = 16_000_000
+BLOCK_TEXTS = 1_000
+BLOCK_CHARS = 4_000_000
 
 _VALUE = "<u2"
 
