@@ -1,13 +1,15 @@
-"""Removal of repeated passages, found as content-defined chunks of lines.
-
-Lines are hashed, and a rolling hash over neighbouring lines decides where a chunk
-ends. The borders depend on nearby lines only, so a passage copied into other
-surroundings is cut at the same places. Chunks found more than once anywhere in
-the collection are compared by their text, and all but the first copy are removed,
-together with the lines around them that surround the first copy too.
-
-A line ends at a line break or after a full stop and a space, since many texts hold a
-whole paragraph between two line breaks.
+"""Removal of repeated passages, found as content-defined chunks of text.
+
+A text is cut into pieces at places that depend on the words nearby only, so a passage
+copied into other surroundings is cut at the same places: after every line break and
+sentence, after words with certain last letters, and before any ``CUT_WORDS`` words in a
+row that hold none of these places. No piece thus has more words than that. From every
+piece on, the fewest whole pieces that hold ``MIN_CHARS`` characters are a chunk, and a
+passage of 50 words has at least one in common with its first copy, wherever it stands.
+
+Chunks found more than once anywhere in the collection are compared by content, and all
+but the first copy are removed, together with the pieces after them that follow the first
+copy too.
 """
 
 from __future__ import annotations
@@ -17,137 +19,119 @@ from pyspark.sql import functions as F
 
 from sessionweave.llm.tables import broadcast_if_small, checkpointed, let
 
-#: Lines seen by the rolling hash, and how many of its values there are for one border.
-ROLLING_LINES = 2
-BORDER_EVERY = 2
-#: Chunks with fewer lines, or fewer characters, are never removed.
-MIN_LINES = 2
+#: Repeated passages with fewer characters are never removed.
 MIN_CHARS = 100
+#: Words in a piece at most.
+CUT_WORDS = 12
 
-#: First copies broadcast at most, and line numbers of removed lines.
+#: First copies broadcast at most, and numbers of removed pieces.
 BROADCAST_COPIES = 250_000
-BROADCAST_LINES = 16_000_000
+BROADCAST_PIECES = 16_000_000
 
+_LINE_END = r"(?<=\n)|(?<=[.!?] )|(?<=[。！？])"
+#: Words that end so are followed by a cut; about every fifth in most languages with Latin letters.
+_LAST = "diy05,;:"
+_CUT = rf"{_LINE_END}|(?<=[{_LAST}] )|(?<= )(?=(?:[^ \n]++(?<![{_LAST}.!?。！？]) ){{{CUT_WORDS}}})"
 
-def split_lines(text: Column) -> Column:
-    """The lines of a text, those cut after a full stop with their space (null: null)."""
-    return F.split(F.replace(text, F.lit(". "), F.lit(". \n")), "\n")
 
+def split_pieces(text: Column) -> Column:
+    """The pieces of a text, each with the white space that ends it (null: null)."""
+    return F.split(text, _CUT)
 
-def join_lines(lines: Column) -> Column:
-    """The text that ``split_lines`` cut."""
-    return F.replace(F.array_join(lines, "\n"), F.lit(". \n"), F.lit(". "))
 
+def join_pieces(pieces: Column) -> Column:
+    """The text that ``split_pieces`` cut."""
+    return F.array_join(pieces, "")
 
-def _chunks(text: Column, rolling_lines: int, border_every: int, details: bool) -> Column:
-    """The chunks of a text: their hashes, or with ``details`` structs that hold their place too.
 
-    A border lies after a line when the hash over it and the ``rolling_lines - 1`` before it
-    falls on one of ``border_every`` values, and at the end of the text. A chunk runs from the
-    lines that made one border to the next border, so neighbouring chunks overlap and each has
-    more lines than the rolling hash sees. ``before`` and ``after`` are the hashes of the lines
-    up to the neighbouring chunks' outer borders, nearest first.
-    """
+def _chunks(text: Column, min_chars: int) -> Column:
+    """For every piece of a text, the fewest pieces from there on with ``min_chars`` characters, or all that are left."""
+    trimmed = F.array_join(F.transform(split_pieces(text), lambda piece: F.rtrim(F.replace(piece, F.lit("\n"), F.lit("")))), "\n")
+    return F.regexp_extract_all(trimmed, F.lit(rf"(?s)(?<![^\n])(?=(.{{{min_chars},}}?(?![^\n])|.*+))"), F.lit(1))
 
-    def borders(hashes: Column) -> Column:
-        rolled = lambda end: F.xxhash64(F.slice(hashes, end - rolling_lines + 1, F.lit(rolling_lines)))
-        size = F.size(hashes)
-        return F.filter(
-            F.sequence(F.lit(1), size),
-            lambda end: (end == size) | F.when(end >= rolling_lines, F.pmod(rolled(end), F.lit(border_every)) == 0).otherwise(False),
-        )
 
-    def cut(lines: Column, hashes: Column, ends: Column) -> Column:
-        start = lambda i: F.coalesce(F.greatest(F.get(ends, i - 1) - rolling_lines + 1, F.lit(1)), F.lit(1))
-        own = lambda values, end, i: F.slice(values, start(i), end - start(i) + 1)
-        if not details:
-            return F.transform(ends, lambda end, i: F.xxhash64(own(hashes, end, i)))
-        return F.transform(
-            ends,
-            lambda end, i: F.struct(
-                F.xxhash64(own(hashes, end, i)).alias("hash"),
-                start(i).alias("start"),
-                end.alias("end"),
-                F.array_join(own(lines, end, i), "\n").alias("text"),
-                F.reverse(F.slice(hashes, start(i - 1), start(i) - start(i - 1))).alias("before"),
-                F.slice(hashes, end + 1, F.coalesce(F.get(ends, i + 1), end) - end).alias("after"),
-            ),
-        )
-
-    trimmed = F.transform(split_lines(text), lambda line: F.rtrim(line))
-    hashed = lambda lines: F.transform(lines, lambda line: F.xxhash64(line))
-    return let(trimmed, lambda lines: let(hashed(lines), lambda hashes: let(borders(hashes), lambda ends: cut(lines, hashes, ends))))
+def _beyond(chunk: str, following: str) -> Column:
+    """What the chunk of the next piece holds beyond this one's end, each piece after a line break."""
+    first = F.instr(chunk, "\n")
+    rest = F.substr(F.col(following), F.length(chunk) - first + 1)
+    return F.coalesce(F.when(first > 0, rest).otherwise(F.concat(F.lit("\n"), F.col(following))), F.lit(""))
 
 
 def _agreeing(left: str, right: str) -> Column:
-    """How many values two arrays have in common from their beginning."""
-    equal = F.zip_with(left, right, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return let(equal, lambda e: F.coalesce(F.nullif(F.array_position(e, False), F.lit(0)) - 1, F.size(e))).cast("int")
-
-
-def remove_repeated_chunks(
-    docs: DataFrame,
-    *,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    rolling_lines: int = ROLLING_LINES,
-    border_every: int = BORDER_EVERY,
-    min_lines: int = MIN_LINES,
-    min_chars: int = MIN_CHARS,
-) -> DataFrame:
+    """How many pieces two results of ``_beyond`` have in common from their beginning."""
+    equal = F.zip_with(F.split(left, "\n"), F.split(right, "\n"), lambda a, b: F.coalesce(a == b, F.lit(False)))
+    return let(equal, lambda e: F.coalesce(F.nullif(F.array_position(e, False), F.lit(0)) - 1, F.size(e))).cast("int") - 1
+
+
+def remove_repeated_chunks(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
     """Remove every repeated passage but its first copy, by document id and place.
 
     Returns ``docs`` with ``text`` shortened, and adds ``removed_lines`` and
     ``removed_chars``. A text may end up empty. A null text stays null. Rows alike in id
     and text count as one document: each keeps the first copies. Copies inside one
-    document are removed like any other. White space at the end of a line makes no
-    difference.
+    document are removed like any other. White space at the end of a piece makes no
+    difference. ``removed_lines`` counts the lines and sentences whose end was removed.
 
-    Every removed line has an equal one in an earlier document, or earlier in its own, so
-    the first copy of each line always stays.
+    Every removed piece has an equal one in an earlier document, or earlier in its own, so
+    the first copy of each always stays.
     """
     name, body = F.col(f"`{doc_id}`"), F.col(f"`{text}`")
     keys = docs.select(name.alias("_id"), F.xxhash64(body).alias("_text_key"), body.alias("_text"))
-    chunks = lambda details: F.explode(_chunks(F.col("_text"), rolling_lines, border_every, details))
-    repeated = checkpointed(keys.select(chunks(False).alias("_hash")).groupBy("_hash").count().where("count > 1").select("_hash"))
+    chunks = _chunks(F.col("_text"), min_chars)
+    long_enough = F.length("text") >= min_chars
+    hashes = keys.select(F.explode(chunks).alias("text")).where(long_enough).select(F.xxhash64("text").alias("_hash"))
+    repeated = checkpointed(hashes.groupBy("_hash").count().where("count > 1").select("_hash"))
+    placed = let(chunks, lambda all_: F.transform(all_, lambda c, i: F.struct((i + 1).alias("start"), c.alias("text"), F.get(all_, i + 1).alias("next"))))
     copies = checkpointed(
-        keys.select("_id", "_text_key", chunks(True).alias("_c"))
+        keys.select("_id", "_text_key", F.explode(placed).alias("_c"))
         .select("_id", "_text_key", "_c.*")
-        .withColumnRenamed("hash", "_hash")
+        .where(long_enough)
+        .withColumn("_hash", F.xxhash64("text"))
         .join(broadcast_if_small(repeated), "_hash", "left_semi")
-        .where((F.col("end") - F.col("start") + 1 >= min_lines) & (F.length("text") >= min_chars))
+        .select(
+            "_id",
+            "_text_key",
+            "_hash",
+            "start",
+            (F.col("start") + F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))).alias("end"),
+            F.unhex(F.md5("text")).alias("digest"),
+            _beyond("text", "next").alias("beyond"),
+        )
     )
-    # Equal hashes are only a hint: the copies' bytes are compared, and chunks of
-    # different text under one hash are left alone.
+    # Equal short hashes are only a hint: chunks of different content under one are left alone.
     place = F.struct("_id", "_text_key", "start")
     first = checkpointed(
         copies.groupBy("_hash")
         .agg(
-            F.min(F.struct("_id", "_text_key", "start", "before", "after")).alias("_first"),
-            (F.min("text") == F.max("text")).alias("_same"),
+            F.min(F.struct("_id", "_text_key", "start", "beyond")).alias("_first"),
+            (F.min("digest") == F.max("digest")).alias("_same"),
             F.count(F.lit(1)).alias("_n"),
         )
         .where("_same and _n > 1")
-        .select("_hash", F.struct("_first._id", "_first._text_key", "_first.start").alias("_first"), F.col("_first.before").alias("_before"), F.col("_first.after").alias("_after"))
+        .select("_hash", F.struct("_first._id", "_first._text_key", "_first.start").alias("_first"), F.col("_first.beyond").alias("_beyond"))
     )
-    removed = F.sequence(F.col("start") - _agreeing("before", "_before"), F.col("end") + _agreeing("after", "_after"))
+    removed = F.sequence(F.col("start"), F.col("end") + _agreeing("beyond", "_beyond"))
     later = checkpointed(
-        copies.drop("text")
+        copies.drop("digest")
         .join(broadcast_if_small(first, BROADCAST_COPIES), "_hash")
         .where(~place.eqNullSafe(F.col("_first")))
         .groupBy("_id", "_text_key")
         .agg(F.array_distinct(F.flatten(F.collect_list(removed))).alias("_gone"))
     )
-    lines_gone = later.agg(F.sum(F.size("_gone") + 16)).first()[0] or 0
+    pieces_gone = later.agg(F.sum(F.size("_gone") + 16)).first()[0] or 0
     marked = docs.withColumn("_text_key", F.xxhash64(body)).alias("d").join(
-        (F.broadcast(later) if lines_gone <= BROADCAST_LINES else later).alias("r"),
+        (F.broadcast(later) if pieces_gone <= BROADCAST_PIECES else later).alias("r"),
         F.col(f"d.`{doc_id}`").eqNullSafe(F.col("r._id")) & (F.col("d._text_key") == F.col("r._text_key")),
         "left",
     )
-    kept = lambda lines: F.transform(F.array_except(F.sequence(F.lit(1), F.size(lines)), F.col("_gone")), lambda i: F.get(lines, i - 1))
+    pieces = split_pieces(F.col(f"d.`{text}`"))
+    kept = lambda all_: F.transform(F.array_except(F.sequence(F.lit(1), F.size(all_)), F.col("_gone")), lambda i: F.get(all_, i - 1))
+    ends = lambda all_: F.size(F.filter("_gone", lambda i: (i == F.size(all_)) | F.get(all_, i - 1).rlike(rf"(?:{_LINE_END})\z")))
     own = [c for c in docs.columns if c not in ("removed_lines", "removed_chars")]
-    shorter = F.when(F.col("_gone").isNotNull(), join_lines(let(split_lines(F.col(f"d.`{text}`")), kept)))
-    return marked.select(*[F.col(f"d.`{c}`") for c in own], shorter.alias("_shorter"), F.size("_gone").alias("_lines")).select(
+    shorter = F.when(F.col("_gone").isNotNull(), let(pieces, lambda all_: F.struct(join_pieces(kept(all_)).alias("text"), ends(all_).alias("lines"))))
+    return marked.select(*[F.col(f"d.`{c}`") for c in own], shorter.alias("_s")).select(
+        "*", F.col("_s.text").alias("_shorter"), F.col("_s.lines").alias("_lines")
+    ).select(
         *[F.coalesce("_shorter", body).alias(c) if c == text else F.col(f"`{c}`") for c in own],
         F.when(F.col("_shorter").isNotNull(), F.col("_lines")).otherwise(0).cast("long").alias("removed_lines"),
         F.coalesce(F.length(body) - F.length("_shorter"), F.lit(0)).cast("long").alias("removed_chars"),

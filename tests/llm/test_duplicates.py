@@ -75,10 +75,34 @@ def test_short_passages_between_and_within_lines_are_removed_whole(spark):
     assert all(got[i] in (left[i], texts[i]) for i in texts) and len(whole) >= 0.9 * len(texts)
 
 
-def test_lines_join_to_the_text_they_were_cut_from(spark):
-    texts = ["", ". ", "a. b.\n c. \n\n. . d", "\n", "no stop", "end. "]
+def test_every_copy_of_a_passage_of_fifty_words_is_removed(spark):
+    """Made-up passages of 51 to 60 words, in three to five sentences or in the middle of a long one."""
+    texts, left = {}, {}
+    for k in range(60):
+        words = prose(20_000 + k, 51 + k % 10).split()
+        sentences = 3 + k % 3
+        ends = {len(words) * (i + 1) // sentences - 1 for i in range(sentences)}
+        passage = " ".join(w + "." * (i in ends) for i, w in enumerate(words))
+        for copy in range(2):
+            head, tail = (" ".join(prose(30_000 + 10 * k + 2 * copy + i, 12).split()) + "." for i in range(2))
+            texts[2 * k + copy] = f"{head} {passage} {tail}"
+            left[2 * k + copy] = f"{head} {tail}" if copy else texts[2 * k]
+    inside = {}
+    for k in range(60):
+        passage = " ".join(prose(40_000 + k, 60).split())
+        for copy in range(2):
+            head, tail = (" ".join(prose(50_000 + 10 * k + 2 * copy + i, 30).split()) for i in range(2))
+            inside[1_000 + 2 * k + copy] = f"{head} {passage} {tail}"
+    docs = spark.createDataFrame([*texts.items(), *inside.items()], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in line_dedup.remove_repeated_chunks(docs).collect()}
+    assert {i: got[i]["text"] for i in texts} == left
+    assert all((got[i]["removed_chars"] >= line_dedup.MIN_CHARS) == bool(i % 2) for i in inside)
+
+
+def test_pieces_join_to_the_text_they_were_cut_from(spark):
+    texts = ["", ". ", "a. b.\n c. \n\n. . d", "\n", "no stop", "end. ", "word  " * 90 + "\n" + prose(4, 90).replace("\n", " ")]
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
-    assert [r[0] for r in rows.select(line_dedup.join_lines(line_dedup.split_lines(rows.t))).collect()] == texts
+    assert [r[0] for r in rows.select(line_dedup.join_pieces(line_dedup.split_pieces(rows.t))).collect()] == texts
 
 
 def test_leaks_are_found_despite_replaced_words(spark):
