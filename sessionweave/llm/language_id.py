@@ -51,12 +51,19 @@ def learn_dictionaries(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUM
     """
     size = F.length("text")
     known = labelled.where(F.col("lang").isNotNull() & (F.col("lang") != "") & F.col("text").rlike(r"\p{L}"))
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
-    # Thin out by hash before texts move; eight times the sample leaves room for copies.
-    thinned = (
-        known.join(F.broadcast(counts), "lang")
-        .select("lang", "text", "count", (~size.between(*SAMPLE_CHARS)).alias("odd_size"), F.xxhash64("text").alias("h"))
-        .where(F.pmod("h", F.greatest(F.lit(1), (F.col("count") / (8 * sample_documents)).cast("long"))) == 0)
+    hashed = known.select("lang", "text", (~size.between(*SAMPLE_CHARS)).alias("odd_size"), F.xxhash64("text").alias("h"))
+    # Copies count once, since the hash keeps or drops all copies of a text together.
+    different = hashed.groupBy("lang", "odd_size", "h").agg(F.count(F.lit(1)).alias("copies"))
+    counts = (
+        different.groupBy("lang")
+        .agg(F.sum("copies").alias("rows"), F.count_if(~F.col("odd_size")).alias("usual"), F.count_if("odd_size").alias("odd"))
+        .orderBy(F.desc("rows"), "lang")
+        .limit(MAX_LANGUAGES)
+    )
+    # Thin out by hash before texts move; eight times the sample is left on average.
+    texts_alike = F.when(F.col("odd_size"), F.col("odd")).otherwise(F.col("usual"))
+    thinned = hashed.join(F.broadcast(counts), "lang").where(
+        F.pmod("h", F.greatest(F.lit(1), (texts_alike / (8 * sample_documents)).cast("long"))) == 0
     )
     best = Window.partitionBy("lang").orderBy("odd_size", "h")
     texts = thinned.groupBy("lang", "odd_size", "h").agg(F.min("text").alias("text"))

@@ -26,6 +26,12 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert all(r["lang"] == r["lang_pred"] and not r["rejected"] and 0 <= r["score"] <= 1 for r in judged.collect())
 
 
+def test_copies_of_one_text_do_not_crowd_out_a_language(spark):
+    rows = [(prose(i, 60), "xa") for i in range(20)]
+    learn = lambda r: language_id.learn_dictionaries(spark.createDataFrame(r, "text string, lang string"), sample_documents=8)
+    assert learn(rows + rows[:1] * 20_000) == learn(rows) != {}
+
+
 def test_language_of_odd_rows(odd_docs, odd_rows, no_docs):
     dictionaries = language_id.learn_dictionaries(odd_docs)
     got = language_id.identify_language(odd_docs, dictionaries).collect()
