@@ -10,6 +10,7 @@ are laid out first, and what is left goes, longest first, where it fits best.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -30,6 +31,8 @@ MAX_TOKENS = 2_048
 END_OF_TEXT = 0
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: Names the special tokens, which the rank file lacks.
+TOKENIZER_FILE = "byte_bpe_50k.json"
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
 #: A run of white space leaves its last character to the word after it. The look-ahead
 #: for that is slow, and a text without such runs gives the same ids without it.
@@ -45,12 +48,14 @@ def _encoding(path: str, pattern: str) -> tiktoken.Encoding:
     """The byte-level BPE of the rank file at ``path``; kept for all tasks of a Python worker."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(os.path.dirname(path), TOKENIZER_FILE), encoding="utf-8") as described:
+        special = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_ids(text: str, path: str) -> list[int]:
-    """The ids of a text; names of special tokens in it are ordinary text."""
-    return _encoding(path, RUNS_PATTERN if _RUN.search(text) else PLAIN_PATTERN).encode_ordinary(text)
+    """The ids of a text; the name of a special token in it gives that token's id."""
+    return _encoding(path, RUNS_PATTERN if _RUN.search(text) else PLAIN_PATTERN).encode(text, allowed_special="all")
 
 
 def cut_lengths(tokens: int, max_tokens: int) -> list[int]:

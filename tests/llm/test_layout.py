@@ -51,6 +51,13 @@ def test_token_ids_do_not_depend_on_the_pattern():
         assert packing.token_ids(text, path) == packing._encoding(path, packing.RUNS_PATTERN).encode_ordinary(text)
 
 
+def test_names_of_special_tokens_give_their_ids():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in ("a <|endoftext|> b", "<|endoftext|>", "a  <|endoftext|><|endoftext|>\n\n b", "<|endoftext |>"):
+        assert packing.token_ids(text, os.path.join(folder, packing.RANK_FILE)) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_plans_use_every_piece_and_few_sequences():
     rng = random.Random(9)
     for size, count in ((64, 5_000), (2_048, 20_000), (2_048, 3)):
