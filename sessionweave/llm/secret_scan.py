@@ -1,7 +1,7 @@
 """Secrets in text: known key formats, and strings too random to be words.
 
 Known formats are matched by pattern. Other candidates are long strings of one
-character class (hexadecimal, or letters with digits). A window slides over each
+character class (hexadecimal, or letters with digits, in one case or both). A window slides over each
 candidate; its Shannon entropy is updated from the counts of the one character
 that leaves and the one that enters. A candidate whose highest window entropy
 reaches the threshold of its class is reported unless an allow-list pattern fits.
@@ -46,9 +46,13 @@ RANDOM_CLASSES = (
     RandomClass("random_hex", r"(?<![A-Za-z0-9+/_=-])[0-9A-F]{20,}(?![A-Za-z0-9+/_=-])", 3.0),
     RandomClass(
         "random_text",
-        r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[^a-z]*[a-z])(?=[^A-Z]*[A-Z])[A-Za-z0-9+/_=-]{20,}+",
+        r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])"
+        r"(?!(?:[a-z0-9]++|[A-Z0-9]++)(?![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{20,}+",
         3.8,
     ),
+    # Fewer different characters give random strings less entropy.
+    RandomClass("random_lower", r"(?<![A-Za-z0-9+/_=-])(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20,}+(?![A-Z+/_=-])", 3.5),
+    RandomClass("random_upper", r"(?<![A-Za-z0-9+/_=-])(?=[A-Z]*[0-9])(?=[A-F0-9]*[G-Z])[A-Z0-9]{20,}+(?![a-z+/_=-])", 3.5),
 )
 
 #: Long strings that are harmless: placeholders, alphabets and paths.
