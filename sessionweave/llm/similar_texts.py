@@ -96,6 +96,7 @@ def _links_within(part: pd.DataFrame, threshold: float) -> pd.DataFrame:
     Returns, per text with links, their number (copies counted) and the smallest text
     that its links lead to within the task.
     """
+    across = part["low"].iloc[0] != part["high"].iloc[0]
     part = part.drop_duplicates("key").sort_values(["side", "key"], ignore_index=True)
     sets = [shingle_hashes(t) for t in part["text"]]
     sizes = np.array([len(s) for s in sets])
@@ -105,8 +106,8 @@ def _links_within(part: pd.DataFrame, threshold: float) -> pd.DataFrame:
     sketches, copies = _matrix(part["sketch"]), part["copies"].to_numpy()
     links, root = np.zeros(len(part), dtype=np.int64), np.arange(len(part))
     # The second block's texts follow those of the first; only pairs across are new there.
+    # Either block may be empty.
     second = int((part["side"] == 0).sum())
-    across = second < len(part)
     for i in range(second if across else len(part) - 1):
         after = second if across else i + 1
         likely = plausible(sketches[i : i + 1], sketches[after:], threshold)
@@ -129,7 +130,7 @@ def _links_within(part: pd.DataFrame, threshold: float) -> pd.DataFrame:
 
 
 def similar_texts(
-    docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD, block_texts: int = BLOCK_TEXTS
+    docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD, block_texts: int = BLOCK_TEXTS, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
 
@@ -173,7 +174,7 @@ def similar_texts(
     )
     members = checkpointed(members)
     blocks = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / block_texts, F.sum(F.length("text")) / BLOCK_CHARS)).cast("int").alias("blocks")
+        F.ceil(F.greatest(F.count(F.lit(1)) / block_texts, F.sum(F.length("text")) / block_chars)).cast("int").alias("blocks")
     )
     block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     tasks = (

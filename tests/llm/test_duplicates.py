@@ -43,6 +43,16 @@ def test_similar_texts_equal_a_comparison_of_all_pairs(spark, block_texts):
     assert got == _slow_classes(texts)
 
 
+def test_few_long_texts_in_one_of_several_blocks_are_linked_once(spark):
+    texts = {}
+    for k in range(16):
+        texts[2 * k] = prose(60_000 + k, 200)
+        texts[2 * k + 1] = texts[2 * k] + " changed"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r[0]: (r[1], r[2]) for r in similar_texts.similar_texts(docs, block_chars=1_200).collect()}
+    assert got == {i: (i - i % 2, 1) for i in texts}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7), (200, 200)], "a long, b long")
     got = {r["node"]: r["component"] for r in components.connected_components(edges).collect()}
