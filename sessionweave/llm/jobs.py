@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionweave.llm import (
+    conversation_repair,
     decontaminate,
     language_id,
     line_dedup,
+    main_text,
     packing,
     personal_data,
     quality_rules,
     secret_scan,
     sharding,
     similar_texts,
+    spelling_variants,
     url_filter,
 )
 from sessionweave.llm.tables import checkpointed
@@ -123,3 +126,35 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near duplicates, and its number of links."""
     return similar_texts.similar_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per conversation, its faults, the cheapest repair and a digest of the repaired turns.
+
+    ``conversations`` names in ``conv_id`` those to report, also where ``turns`` has none of
+    their turns any more.
+    """
+    repairs, repaired = conversation_repair.repair_conversations(turns)
+    line = F.struct("place", F.concat("role", F.lit(":"), "text").alias("line"))
+    lines = F.transform(F.array_sort(F.collect_list(line)), lambda t: t["line"])
+    digests = repaired.groupBy("conv_id").agg(F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256"))
+    found = repairs.drop("places").join(digests, "conv_id", "left")
+    numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return conversations.select("conv_id").distinct().join(found, "conv_id", "left").select(
+        "conv_id",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in numbers],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, without what surrounds it."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    texts = main_text.extract_main_text(pages, host=url_filter.host_and_path(F.col("url"))[0])
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def word_forms(docs: DataFrame) -> DataFrame:
+    """The words of all documents with their near words and the frequent form each stands for."""
+    return spelling_variants.group_variants(spelling_variants.count_words(docs))
