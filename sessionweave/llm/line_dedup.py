@@ -1,138 +1,190 @@
-"""Removal of repeated passages, found as content-defined chunks of text.
-
-A text is cut into pieces at places that depend on the words nearby only, so a passage
-copied into other surroundings is cut at the same places: after every line break and
-sentence, after words with certain last letters, and before any ``CUT_WORDS`` words in a
-row that hold none of these places. No piece thus has more words than that. From every
-piece on, the fewest whole pieces that hold ``MIN_CHARS`` characters are a chunk, and a
-passage of 50 words has at least one in common with its first copy, wherever it stands.
-
-Chunks found more than once anywhere in the collection are compared by content, and all
-but the first copy are removed, together with the pieces after them that follow the first
-copy too.
+"""Removal of repeated passages, found as content-defined chunks of short lines.
+
+Copies rarely keep their line breaks, so a line is taken as short as it gets: a word with
+the space or break that ends it (or a sentence, in scripts without spaces). Each line gets
+a hash, and a hash rolls over ``ROLLED_LINES`` lines at a time. Wherever the rolling hash is
+the smallest of ``WINDOW`` in a row, a chunk of ``CHUNK_LINES`` lines begins. That depends on
+nearby words only, so a passage copied into other surroundings is cut at the same places,
+and no ``WINDOW + CHUNK_LINES - 1`` words in a row are without a chunk.
+
+Only hashes and places of chunks are compared across the collection. Chunks in a row that
+follow the same first copy make up a passage. Its text and that of the first copy are then
+fetched, compared word by word, and grown to both sides as far as they agree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionweave.llm.tables import broadcast_if_small, checkpointed, let
+from sessionweave.llm.tables import broadcast_if_small, checkpointed, let, stored
 
 #: Repeated passages with fewer characters are never removed.
 MIN_CHARS = 100
-#: Words in a piece at most.
-CUT_WORDS = 12
-
-#: First copies broadcast at most, and numbers of removed pieces.
+#: Lines in a chunk, and lines under one rolling hash.
+CHUNK_LINES = 20
+ROLLED_LINES = 3
+#: Rolling hashes of which the smallest begins a chunk, found in two steps of this many.
+_STEP = 5
+WINDOW = _STEP**2
+
+#: First copies broadcast at most.
 BROADCAST_COPIES = 250_000
-BROADCAST_PIECES = 16_000_000
 
-_LINE_END = r"(?<=\n)|(?<=[.!?] )|(?<=[。！？])"
-#: Words that end so are followed by a cut; about every fifth in most languages with Latin letters.
-_LAST = "diy05,;:"
-_CUT = rf"{_LINE_END}|(?<=[{_LAST}] )|(?<= )(?=(?:[^ \n]++(?<![{_LAST}.!?。！？]) ){{{CUT_WORDS}}})"
+_STOPS = "。！？"
+_PLACE_BITS = 28
 
 
-def split_pieces(text: Column) -> Column:
-    """The pieces of a text, each with the white space that ends it (null: null)."""
-    return F.split(text, _CUT)
+def split_lines(text: Column) -> Column:
+    """The short lines of a text, each with the white space that ends it (null: null)."""
+    return F.split(text, rf"(?<=[ \n])|(?<=[{_STOPS}])(?![ \n])")
 
 
-def join_pieces(pieces: Column) -> Column:
-    """The text that ``split_pieces`` cut."""
-    return F.array_join(pieces, "")
+def join_lines(lines: Column) -> Column:
+    """The text that ``split_lines`` cut."""
+    return F.array_join(lines, "")
 
 
-def _chunks(text: Column, min_chars: int) -> Column:
-    """For every piece of a text, the fewest pieces from there on with ``min_chars`` characters, or all that are left."""
-    trimmed = F.array_join(F.transform(split_pieces(text), lambda piece: F.rtrim(F.replace(piece, F.lit("\n"), F.lit("")))), "\n")
-    return F.regexp_extract_all(trimmed, F.lit(rf"(?s)(?<![^\n])(?=(.{{{min_chars},}}?(?![^\n])|.*+))"), F.lit(1))
+def _bare_lines(text: Column) -> Column:
+    """The lines of ``split_lines`` without what ends them, so that copies may break elsewhere."""
+    spaced = F.replace(text, F.lit("\n"), F.lit(" "))
+    unspaced_script = F.greatest(*[F.contains(text, F.lit(stop)) for stop in _STOPS])
+    return F.when(unspaced_script, F.split(spaced, rf" |(?<=[{_STOPS}])(?! )")).otherwise(F.split(spaced, " "))
 
 
-def _beyond(chunk: str, following: str) -> Column:
-    """What the chunk of the next piece holds beyond this one's end, each piece after a line break."""
-    first = F.instr(chunk, "\n")
-    rest = F.substr(F.col(following), F.length(chunk) - first + 1)
-    return F.coalesce(F.when(first > 0, rest).otherwise(F.concat(F.lit("\n"), F.col(following))), F.lit(""))
+def _rolling_hashes(lines: Column) -> Column:
+    """For every line that a chunk can begin at, its rolling hash, with the place in the low bits."""
+    places = F.sequence(F.lit(0), F.size(lines) - CHUNK_LINES)
+    rolled = lambda i: F.get(lines, i).bitwiseXOR(F.shiftleft(F.get(lines, i + 1), 1)).bitwiseXOR(F.shiftleft(F.get(lines, i + 2), ROLLED_LINES - 1))
+    return F.transform(places, lambda i: rolled(i).bitwiseAND(F.lit(-(2**_PLACE_BITS))) + i)
 
 
-def _agreeing(left: str, right: str) -> Column:
-    """How many pieces two results of ``_beyond`` have in common from their beginning."""
-    equal = F.zip_with(F.split(left, "\n"), F.split(right, "\n"), lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return let(equal, lambda e: F.coalesce(F.nullif(F.array_position(e, False), F.lit(0)) - 1, F.size(e))).cast("int") - 1
+def _smallest(values: Column, step: int) -> Column:
+    """The smallest of ``_STEP`` values from each on, ``step`` apart."""
+    return F.transform(values, lambda x, i: F.least(x, *[F.get(values, i + step * k) for k in range(1, _STEP)]))
 
 
-def remove_repeated_chunks(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
-    """Remove every repeated passage but its first copy, by document id and place.
+def _chunks(text: Column) -> Column:
+    """The chunks of a text: ``start``, the line each begins at, and ``hash``."""
+    chunk = lambda lines, at: F.struct(at.alias("start"), F.xxhash64(F.slice(lines, at + 1, CHUNK_LINES)).alias("hash"))
+    place = lambda low: low.bitwiseAND(F.lit(2**_PLACE_BITS - 1)).cast("int")
+    whole = lambda low, rolled: F.slice(low, 1, F.greatest(F.size(rolled) - WINDOW + 1, F.lit(1)))
+    starts = lambda hashes: let(
+        _rolling_hashes(hashes),
+        lambda rolled: let(
+            _smallest(rolled, 1), lambda low: F.transform(F.array_distinct(whole(_smallest(low, _STEP), rolled)), place)
+        ),
+    )
+    hashes = F.transform(_bare_lines(text), lambda line: F.xxhash64(line))
+    return let(
+        hashes,
+        lambda h: F.when(F.size(h) >= CHUNK_LINES, F.transform(starts(h), lambda at: chunk(h, at))),
+    )
 
-    Returns ``docs`` with ``text`` shortened, and adds ``removed_lines`` and
-    ``removed_chars``. A text may end up empty. A null text stays null. Rows alike in id
-    and text count as one document: each keeps the first copies. Copies inside one
-    document are removed like any other. White space at the end of a piece makes no
-    difference. ``removed_lines`` counts the lines and sentences whose end was removed.
 
-    Every removed piece has an equal one in an earlier document, or earlier in its own, so
-    the first copy of each always stays.
-    """
-    name, body = F.col(f"`{doc_id}`"), F.col(f"`{text}`")
-    keys = docs.select(name.alias("_id"), F.xxhash64(body).alias("_text_key"), body.alias("_text"))
-    chunks = _chunks(F.col("_text"), min_chars)
-    long_enough = F.length("text") >= min_chars
-    hashes = keys.select(F.explode(chunks).alias("text")).where(long_enough).select(F.xxhash64("text").alias("_hash"))
-    repeated = checkpointed(hashes.groupBy("_hash").count().where("count > 1").select("_hash"))
-    placed = let(chunks, lambda all_: F.transform(all_, lambda c, i: F.struct((i + 1).alias("start"), c.alias("text"), F.get(all_, i + 1).alias("next"))))
-    copies = checkpointed(
-        keys.select("_id", "_text_key", F.explode(placed).alias("_c"))
-        .select("_id", "_text_key", "_c.*")
-        .where(long_enough)
-        .withColumn("_hash", F.xxhash64("text"))
-        .join(broadcast_if_small(repeated), "_hash", "left_semi")
-        .select(
-            "_id",
-            "_text_key",
-            "_hash",
-            "start",
-            (F.col("start") + F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))).alias("end"),
-            F.unhex(F.md5("text")).alias("digest"),
-            _beyond("text", "next").alias("beyond"),
-        )
-    )
-    # Equal short hashes are only a hint: chunks of different content under one are left alone.
-    place = F.struct("_id", "_text_key", "start")
+def _repeated_ranges(chunks: DataFrame) -> DataFrame:
+    """Stretches of lines whose chunks follow one first copy: ``start`` to ``end``, there from ``first_start`` on."""
+    place = F.struct("doc", "start")
     first = checkpointed(
-        copies.groupBy("_hash")
-        .agg(
-            F.min(F.struct("_id", "_text_key", "start", "beyond")).alias("_first"),
-            (F.min("digest") == F.max("digest")).alias("_same"),
-            F.count(F.lit(1)).alias("_n"),
+        chunks.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    )
+    copies = chunks.join(broadcast_if_small(first, BROADCAST_COPIES), "hash").where(place != F.col("first"))
+    order = Window.partitionBy("doc").orderBy("start")
+    source = F.struct("first.doc", (F.col("start") - F.col("first.start")).alias("shift"))
+    follows = (source == F.lag(source).over(order)) & (F.col("start") <= F.lag("start").over(order) + CHUNK_LINES)
+    return (
+        copies.withColumn("_begins", F.when(follows, 0).otherwise(1))
+        .withColumn("_run", F.sum("_begins").over(order))
+        .groupBy("doc", "_run")
+        .agg(F.min("start").alias("start"), (F.max("start") + CHUNK_LINES).alias("end"), F.min("first").alias("_first"))
+        .select("doc", "start", "end", F.col("_first.doc").alias("first_doc"), F.col("_first.start").alias("first_start"))
+    )
+
+
+def _fetched(texts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The bare ``lines`` of each ``range`` (document, first line, line after the last)."""
+    wanted = ranges.groupBy("range.doc").agg(F.collect_set("range").alias("_ranges"))
+    cut = lambda lines: F.transform(
+        "_ranges", lambda r: F.struct(r.alias("range"), F.slice(lines, r["low"] + 1, r["high"] - r["low"]).alias("lines"))
+    )
+    found = texts.join(broadcast_if_small(wanted), "doc").select(F.inline(let(_bare_lines(F.col("text")), cut)))
+    return found.dropDuplicates(["range"])  # repeated rows give the same lines
+
+
+def _true_from_start(values: Column) -> Column:
+    """How many values are true before the first that isn't."""
+    return F.coalesce(F.nullif(F.array_position(values, False), F.lit(0)) - 1, F.size(values)).cast("int")
+
+
+def _passages(texts: DataFrame, ranges: DataFrame, min_chars: int) -> DataFrame:
+    """Compare ranges with their first copies, grow them as far as both agree: lines ``low`` to ``high`` of ``doc``."""
+    reach = WINDOW + ROLLED_LINES
+    size, before = F.col("end") - F.col("start"), F.col("before")
+    around = lambda doc, start: F.struct(
+        F.col(doc).alias("doc"), (F.col(start) - before).alias("low"), (F.col(start) + size + reach).alias("high")
+    )
+    ranges = checkpointed(
+        ranges.withColumn("before", F.least(F.lit(reach), "start", "first_start")).select(
+            "before", size.alias("size"), around("doc", "start").alias("own"), around("first_doc", "first_start").alias("first")
         )
-        .where("_same and _n > 1")
-        .select("_hash", F.struct("_first._id", "_first._text_key", "_first.start").alias("_first"), F.col("_first.beyond").alias("_beyond"))
     )
-    removed = F.sequence(F.col("start"), F.col("end") + _agreeing("beyond", "_beyond"))
-    later = checkpointed(
-        copies.drop("digest")
-        .join(broadcast_if_small(first, BROADCAST_COPIES), "_hash")
-        .where(~place.eqNullSafe(F.col("_first")))
-        .groupBy("_id", "_text_key")
-        .agg(F.array_distinct(F.flatten(F.collect_list(removed))).alias("_gone"))
+    lines = stored(_fetched(texts, ranges.select(F.explode(F.array("own", "first")).alias("range"))))
+    compared = (
+        ranges.join(lines.select(F.col("range").alias("own"), F.col("lines").alias("own_lines")), "own")
+        .join(lines.select(F.col("range").alias("first"), F.col("lines").alias("first_lines")), "first")
+        .withColumn("equal", F.zip_with("own_lines", "first_lines", lambda a, b: F.coalesce(a == b, F.lit(False))))
+    )
+    middle = F.slice("equal", F.col("before") + 1, F.col("size"))
+    earlier = _true_from_start(F.reverse(F.slice("equal", F.lit(1), F.col("before"))))
+    later = _true_from_start(F.slice("equal", F.col("before") + F.col("size") + 1, F.lit(reach)))
+    grown = compared.where(F.forall(middle, lambda e: e)).select(
+        "own", "own_lines", (F.col("before") - earlier).alias("from"), (F.col("before") + F.col("size") + later).alias("to")
     )
-    pieces_gone = later.agg(F.sum(F.size("_gone") + 16)).first()[0] or 0
-    marked = docs.withColumn("_text_key", F.xxhash64(body)).alias("d").join(
-        (F.broadcast(later) if pieces_gone <= BROADCAST_PIECES else later).alias("r"),
-        F.col(f"d.`{doc_id}`").eqNullSafe(F.col("r._id")) & (F.col("d._text_key") == F.col("r._text_key")),
-        "left",
+    chars = F.length(F.array_join(F.slice("own_lines", F.col("from") + 1, F.col("to") - F.col("from")), " "))
+    return grown.where(chars >= min_chars).select(
+        F.col("own.doc").alias("doc"), (F.col("own.low") + F.col("from")).alias("low"), (F.col("own.low") + F.col("to")).alias("high")
     )
-    pieces = split_pieces(F.col(f"d.`{text}`"))
-    kept = lambda all_: F.transform(F.array_except(F.sequence(F.lit(1), F.size(all_)), F.col("_gone")), lambda i: F.get(all_, i - 1))
-    ends = lambda all_: F.size(F.filter("_gone", lambda i: (i == F.size(all_)) | F.get(all_, i - 1).rlike(rf"(?:{_LINE_END})\z")))
+
+
+def remove_repeated_chunks(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
+    """Remove every repeated passage but its first copy, by document id and place.
+
+    Returns ``docs`` with ``text`` shortened, and adds ``removed_lines`` and
+    ``removed_chars``. Passages of ``WINDOW + CHUNK_LINES`` words or more are always found,
+    some shorter ones too. A text may end up empty. A null text stays null. Rows alike in id
+    and text count as one document: each keeps the first copies. Copies inside one document
+    are removed like any other. White space between words makes no difference unless there
+    is more of it. ``removed_lines`` counts the line and sentence ends removed.
+
+    A passage is removed as far as it agrees with the earliest document that has its chunk;
+    a later one may have more of it, and then up to ``WINDOW`` words stay at its ends.
+
+    Every removed word has an equal one in an earlier document, or earlier in its own, so
+    the first copy of each passage always stays.
+    """
+    body = F.col(f"`{text}`")
+    doc = F.struct(F.col(f"`{doc_id}`").alias("id"), F.xxhash64(body).alias("text"))
+    texts = docs.select(doc.alias("doc"), body.alias("text"))
+    chunks = stored(texts.select("doc", F.inline(_chunks(F.col("text")))))
+    passages = _passages(texts, _repeated_ranges(chunks), min_chars)
+    removed = checkpointed(passages.groupBy("doc").agg(F.collect_set(F.struct("low", "high")).alias("_ranges"))).withColumnRenamed("doc", "_doc")
+
     own = [c for c in docs.columns if c not in ("removed_lines", "removed_chars")]
-    shorter = F.when(F.col("_gone").isNotNull(), let(pieces, lambda all_: F.struct(join_pieces(kept(all_)).alias("text"), ends(all_).alias("lines"))))
-    return marked.select(*[F.col(f"d.`{c}`") for c in own], shorter.alias("_s")).select(
+    marked = docs.select(*[F.col(f"`{c}`") for c in own], doc.alias("_doc")).join(broadcast_if_small(removed), "_doc", "left")
+    gone = F.array_distinct(F.flatten(F.transform("_ranges", lambda r: F.sequence(r["low"], F.least(r["high"], F.lit(2**_PLACE_BITS)) - 1))))
+    ended = lambda lines, i: (i == F.size(lines) - 1) | F.get(lines, i).rlike(rf"(?:\n|[.!?] |[{_STOPS}][ \n]?)\z")
+    shorter = lambda lines: let(
+        gone,
+        lambda out: F.struct(
+            join_lines(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), out), lambda i: F.get(lines, i))).alias("text"),
+            F.size(F.filter(out, lambda i: ended(lines, i))).alias("lines"),
+        ),
+    )
+    cut = marked.select("*", F.when(F.col("_ranges").isNotNull(), let(split_lines(body), shorter)).alias("_s")).select(
         "*", F.col("_s.text").alias("_shorter"), F.col("_s.lines").alias("_lines")
-    ).select(
+    )
+    return cut.select(
         *[F.coalesce("_shorter", body).alias(c) if c == text else F.col(f"`{c}`") for c in own],
-        F.when(F.col("_shorter").isNotNull(), F.col("_lines")).otherwise(0).cast("long").alias("removed_lines"),
+        F.coalesce("_lines", F.lit(0)).cast("long").alias("removed_lines"),
         F.coalesce(F.length(body) - F.length("_shorter"), F.lit(0)).cast("long").alias("removed_chars"),
     )

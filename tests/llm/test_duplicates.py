@@ -109,10 +109,31 @@ def test_every_copy_of_a_passage_of_fifty_words_is_removed(spark):
     assert all((got[i]["removed_chars"] >= line_dedup.MIN_CHARS) == bool(i % 2) for i in inside)
 
 
-def test_pieces_join_to_the_text_they_were_cut_from(spark):
+def test_lines_join_to_the_text_they_were_cut_from(spark):
     texts = ["", ". ", "a. b.\n c. \n\n. . d", "\n", "no stop", "end. ", "word  " * 90 + "\n" + prose(4, 90).replace("\n", " ")]
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
-    assert [r[0] for r in rows.select(line_dedup.join_pieces(line_dedup.split_pieces(rows.t))).collect()] == texts
+    assert [r[0] for r in rows.select(line_dedup.join_lines(line_dedup.split_lines(rows.t))).collect()] == texts
+
+
+def test_passages_equal_a_comparison_word_by_word(spark):
+    """Made-up documents: prose with passages from a small stock, against all stretches of 45 words or more."""
+    rng, stock = random.Random(8), [prose(900 + i, 60 + 15 * i).split() for i in range(5)]
+    texts = {}
+    for i in range(60):
+        parts = [prose(2_000 + 10 * i + k, rng.randrange(3, 40)).split() for k in range(4)]
+        for part in rng.sample(stock, k=rng.randrange(3)):
+            parts.insert(rng.randrange(5), part)
+        texts[i] = [w for part in parts for w in part]
+    size, seen, left = line_dedup.WINDOW + line_dedup.CHUNK_LINES, {}, {}
+    for i, words in texts.items():
+        gone = set()
+        for at in range(len(words) - size + 1):
+            if seen.setdefault(tuple(words[at : at + size]), i) != i:
+                gone |= set(range(at, at + size))
+        left[i] = [w for at, w in enumerate(words) if at not in gone]
+    docs = spark.createDataFrame([(i, rng.choice(" \n").join(words)) for i, words in texts.items()], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"].split() for r in line_dedup.remove_repeated_chunks(docs).collect()}
+    assert got == left and got != texts
 
 
 def test_leaks_are_found_despite_replaced_words(spark):
