@@ -23,7 +23,7 @@ from sessionweave.llm.tables import broadcast_if_small, checkpointed, let, store
 MIN_CHARS = 100
 #: Lines in a chunk, and lines under one rolling hash.
 CHUNK_LINES = 20
-ROLLED_LINES = 3
+ROLLED_LINES = 2
 #: Rolling hashes of which the smallest begins a chunk, found in two steps of this many.
 _STEP = 5
 WINDOW = _STEP**2
@@ -32,7 +32,11 @@ WINDOW = _STEP**2
 BROADCAST_COPIES = 250_000
 
 _STOPS = "。！？"
+
+# Places are mixed by an odd factor, so that of equal hashes in a row not each begins a chunk.
 _PLACE_BITS = 28
+_MIX = 0x9E3779B
+_UNMIX = pow(_MIX, -1, 2**_PLACE_BITS)
 
 
 def split_lines(text: Column) -> Column:
@@ -52,11 +56,15 @@ def _bare_lines(text: Column) -> Column:
     return F.when(unspaced_script, F.split(spaced, rf" |(?<=[{_STOPS}])(?! )")).otherwise(F.split(spaced, " "))
 
 
+def _low_bits(value: Column) -> Column:
+    return value.bitwiseAND(F.lit(2**_PLACE_BITS - 1))
+
+
 def _rolling_hashes(lines: Column) -> Column:
-    """For every line that a chunk can begin at, its rolling hash, with the place in the low bits."""
+    """For every line that a chunk can begin at, its rolling hash, with the mixed place in the low bits."""
     places = F.sequence(F.lit(0), F.size(lines) - CHUNK_LINES)
-    rolled = lambda i: F.get(lines, i).bitwiseXOR(F.shiftleft(F.get(lines, i + 1), 1)).bitwiseXOR(F.shiftleft(F.get(lines, i + 2), ROLLED_LINES - 1))
-    return F.transform(places, lambda i: rolled(i).bitwiseAND(F.lit(-(2**_PLACE_BITS))) + i)
+    rolled = lambda i: F.get(lines, i).bitwiseXOR(F.shiftleft(F.get(lines, i + 1), 1))
+    return F.transform(places, lambda i: rolled(i).bitwiseAND(F.lit(-(2**_PLACE_BITS))).bitwiseOR(_low_bits(i * F.lit(_MIX).cast("long"))))
 
 
 def _smallest(values: Column, step: int) -> Column:
@@ -67,7 +75,7 @@ def _smallest(values: Column, step: int) -> Column:
 def _chunks(text: Column) -> Column:
     """The chunks of a text: ``start``, the line each begins at, and ``hash``."""
     chunk = lambda lines, at: F.struct(at.alias("start"), F.xxhash64(F.slice(lines, at + 1, CHUNK_LINES)).alias("hash"))
-    place = lambda low: low.bitwiseAND(F.lit(2**_PLACE_BITS - 1)).cast("int")
+    place = lambda low: _low_bits(_low_bits(low) * F.lit(_UNMIX)).cast("int")
     whole = lambda low, rolled: F.slice(low, 1, F.greatest(F.size(rolled) - WINDOW + 1, F.lit(1)))
     starts = lambda hashes: let(
         _rolling_hashes(hashes),
@@ -83,17 +91,19 @@ def _chunks(text: Column) -> Column:
 
 
 def _repeated_ranges(chunks: DataFrame) -> DataFrame:
-    """Stretches of lines whose chunks follow one first copy: ``start`` to ``end``, there from ``first_start`` on."""
+    """Stretches of lines with chunks that follow one first copy: ``start`` to ``end``, there from ``first_start`` on."""
+    repeated = checkpointed(chunks.groupBy("hash").count().where("count > 1").select("hash"))
+    copies = stored(chunks.join(broadcast_if_small(repeated), "hash", "left_semi"))
     place = F.struct("doc", "start")
-    first = checkpointed(
-        chunks.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    )
-    copies = chunks.join(broadcast_if_small(first, BROADCAST_COPIES), "hash").where(place != F.col("first"))
+    first = checkpointed(copies.groupBy("hash").agg(F.min(place).alias("first")))
     order = Window.partitionBy("doc").orderBy("start")
     source = F.struct("first.doc", (F.col("start") - F.col("first.start")).alias("shift"))
-    follows = (source == F.lag(source).over(order)) & (F.col("start") <= F.lag("start").over(order) + CHUNK_LINES)
+    # Between chunks further apart, the comparison finds what agrees and what doesn't.
+    near = F.col("start") <= F.lag("start").over(order) + CHUNK_LINES + 2 * WINDOW
     return (
-        copies.withColumn("_begins", F.when(follows, 0).otherwise(1))
+        copies.join(broadcast_if_small(first, BROADCAST_COPIES), "hash")
+        .where(place != F.col("first"))
+        .withColumn("_begins", F.when((source == F.lag(source).over(order)) & near, 0).otherwise(1))
         .withColumn("_run", F.sum("_begins").over(order))
         .groupBy("doc", "_run")
         .agg(F.min("start").alias("start"), (F.max("start") + CHUNK_LINES).alias("end"), F.min("first").alias("_first"))
@@ -102,47 +112,39 @@ def _repeated_ranges(chunks: DataFrame) -> DataFrame:
 
 
 def _fetched(texts: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The bare ``lines`` of each ``range`` (document, first line, line after the last)."""
+    """The bare ``lines`` of each ``range`` (document, first line, line after the last), joined by spaces."""
     wanted = ranges.groupBy("range.doc").agg(F.collect_set("range").alias("_ranges"))
     cut = lambda lines: F.transform(
-        "_ranges", lambda r: F.struct(r.alias("range"), F.slice(lines, r["low"] + 1, r["high"] - r["low"]).alias("lines"))
+        "_ranges",
+        lambda r: F.struct(r.alias("range"), F.array_join(F.slice(lines, r["low"] + 1, r["high"] - r["low"]), " ").alias("lines")),
     )
-    found = texts.join(broadcast_if_small(wanted), "doc").select(F.inline(let(_bare_lines(F.col("text")), cut)))
-    return found.dropDuplicates(["range"])  # repeated rows give the same lines
-
-
-def _true_from_start(values: Column) -> Column:
-    """How many values are true before the first that isn't."""
-    return F.coalesce(F.nullif(F.array_position(values, False), F.lit(0)) - 1, F.size(values)).cast("int")
+    return texts.join(broadcast_if_small(wanted), "doc").select(F.inline(let(_bare_lines(F.col("text")), cut)))
 
 
 def _passages(texts: DataFrame, ranges: DataFrame, min_chars: int) -> DataFrame:
-    """Compare ranges with their first copies, grow them as far as both agree: lines ``low`` to ``high`` of ``doc``."""
+    """Compare ranges and what surrounds them with their first copies: lines ``low`` to ``high`` of ``doc`` that agree."""
     reach = WINDOW + ROLLED_LINES
-    size, before = F.col("end") - F.col("start"), F.col("before")
+    before = F.least(F.lit(reach), "start", "first_start")
     around = lambda doc, start: F.struct(
-        F.col(doc).alias("doc"), (F.col(start) - before).alias("low"), (F.col(start) + size + reach).alias("high")
-    )
-    ranges = checkpointed(
-        ranges.withColumn("before", F.least(F.lit(reach), "start", "first_start")).select(
-            "before", size.alias("size"), around("doc", "start").alias("own"), around("first_doc", "first_start").alias("first")
-        )
+        F.col(doc).alias("doc"), (F.col(start) - before).alias("low"), (F.col(start) + F.col("end") - F.col("start") + reach).alias("high")
     )
+    ranges = checkpointed(ranges.select(around("doc", "start").alias("own"), around("first_doc", "first_start").alias("first")))
     lines = stored(_fetched(texts, ranges.select(F.explode(F.array("own", "first")).alias("range"))))
-    compared = (
-        ranges.join(lines.select(F.col("range").alias("own"), F.col("lines").alias("own_lines")), "own")
-        .join(lines.select(F.col("range").alias("first"), F.col("lines").alias("first_lines")), "first")
-        .withColumn("equal", F.zip_with("own_lines", "first_lines", lambda a, b: F.coalesce(a == b, F.lit(False))))
-    )
-    middle = F.slice("equal", F.col("before") + 1, F.col("size"))
-    earlier = _true_from_start(F.reverse(F.slice("equal", F.lit(1), F.col("before"))))
-    later = _true_from_start(F.slice("equal", F.col("before") + F.col("size") + 1, F.lit(reach)))
-    grown = compared.where(F.forall(middle, lambda e: e)).select(
-        "own", "own_lines", (F.col("before") - earlier).alias("from"), (F.col("before") + F.col("size") + later).alias("to")
+    words = lambda name: lines.select(F.col("range").alias(name), F.split("lines", " ").alias(f"{name}_lines"))
+    compared = ranges.join(words("own"), "own").join(words("first"), "first")
+    equal = F.zip_with("own_lines", "first_lines", lambda a, b: F.coalesce(a == b, F.lit(False)))
+    differing = let(equal, lambda e: F.filter(F.sequence(F.lit(0), F.size(e)), lambda i: ~F.coalesce(F.get(e, i), F.lit(False))))
+    # Lines that agree lie between two that differ.
+    agreeing = let(
+        F.concat(F.array(F.lit(-1)), differing),
+        lambda d: F.filter(
+            F.transform(d, lambda at, i: F.struct((at + 1).alias("low"), F.get(d, i + 1).alias("high"))),
+            lambda r: (r["high"] - r["low"] >= CHUNK_LINES)
+            & (F.length(F.array_join(F.slice("own_lines", r["low"] + 1, r["high"] - r["low"]), " ")) >= min_chars),
+        ),
     )
-    chars = F.length(F.array_join(F.slice("own_lines", F.col("from") + 1, F.col("to") - F.col("from")), " "))
-    return grown.where(chars >= min_chars).select(
-        F.col("own.doc").alias("doc"), (F.col("own.low") + F.col("from")).alias("low"), (F.col("own.low") + F.col("to")).alias("high")
+    return compared.select("own", F.inline(agreeing)).select(
+        "own.doc", (F.col("own.low") + F.col("low")).alias("low"), (F.col("own.low") + F.col("high")).alias("high")
     )
 
 
@@ -171,7 +173,7 @@ def remove_repeated_chunks(docs: DataFrame, *, doc_id: str = "doc_id", text: str
 
     own = [c for c in docs.columns if c not in ("removed_lines", "removed_chars")]
     marked = docs.select(*[F.col(f"`{c}`") for c in own], doc.alias("_doc")).join(broadcast_if_small(removed), "_doc", "left")
-    gone = F.array_distinct(F.flatten(F.transform("_ranges", lambda r: F.sequence(r["low"], F.least(r["high"], F.lit(2**_PLACE_BITS)) - 1))))
+    gone = F.array_distinct(F.flatten(F.transform("_ranges", lambda r: F.sequence(r["low"], r["high"] - 1))))
     ended = lambda lines, i: (i == F.size(lines) - 1) | F.get(lines, i).rlike(rf"(?:\n|[.!?] |[{_STOPS}][ \n]?)\z")
     shorter = lambda lines: let(
         gone,

@@ -117,10 +117,11 @@ def test_lines_join_to_the_text_they_were_cut_from(spark):
 
 def test_passages_equal_a_comparison_word_by_word(spark):
     """Made-up documents: prose with passages from a small stock, against all stretches of 45 words or more."""
-    rng, stock = random.Random(8), [prose(900 + i, 60 + 15 * i).split() for i in range(5)]
+    letters = "abcdefghijklmnopqrstuvwxyz"  # so many that passages hardly ever meet equal words
+    rng, stock = random.Random(8), [prose(900 + i, 60 + 15 * i, letters).split() for i in range(5)]
     texts = {}
     for i in range(60):
-        parts = [prose(2_000 + 10 * i + k, rng.randrange(3, 40)).split() for k in range(4)]
+        parts = [prose(2_000 + 10 * i + k, rng.randrange(3, 40), letters).split() for k in range(4)]
         for part in rng.sample(stock, k=rng.randrange(3)):
             parts.insert(rng.randrange(5), part)
         texts[i] = [w for part in parts for w in part]
