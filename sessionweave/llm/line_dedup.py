@@ -32,6 +32,8 @@ WINDOW = _STEP**2
 BROADCAST_COPIES = 250_000
 
 _STOPS = "。！？"
+# Marks a space that the text doesn't have; a character that no text should hold.
+_NO_SPACE = "\uFFFF"
 
 # Places are mixed by an odd factor, so that of equal hashes in a row not each begins a chunk.
 _PLACE_BITS = 28
@@ -39,21 +41,31 @@ _MIX = 0x9E3779B
 _UNMIX = pow(_MIX, -1, 2**_PLACE_BITS)
 
 
+def _unspaced(text: Column) -> Column:
+    """Whether a text has sentences that end without a space."""
+    return F.greatest(*[F.contains(text, F.lit(stop)) for stop in _STOPS])
+
+
+def _spaced(text: Column, line_end: str, stop_end: str) -> Column:
+    """``text`` with a space after every short line, so that a fast split finds them all."""
+    spaced = F.replace(text, F.lit("\n"), F.lit(line_end))
+    return F.when(_unspaced(text), F.regexp_replace(spaced, f"(?<=[{_STOPS}])", stop_end)).otherwise(spaced)
+
+
 def split_lines(text: Column) -> Column:
-    """The short lines of a text, each with the white space that ends it (null: null)."""
-    return F.split(text, rf"(?<=[ \n])|(?<=[{_STOPS}])(?![ \n])")
+    """The short lines of a text (null: null). A line keeps the break that ends it, but not the space."""
+    return F.split(_spaced(text, "\n ", f"{_NO_SPACE} "), " ")
 
 
 def join_lines(lines: Column) -> Column:
     """The text that ``split_lines`` cut."""
-    return F.array_join(lines, "")
+    text = F.replace(F.array_join(lines, " "), F.lit("\n "), F.lit("\n"))
+    return F.when(_unspaced(text), F.replace(text, F.lit(f"{_NO_SPACE} "), F.lit(""))).otherwise(text)
 
 
 def _bare_lines(text: Column) -> Column:
     """The lines of ``split_lines`` without what ends them, so that copies may break elsewhere."""
-    spaced = F.replace(text, F.lit("\n"), F.lit(" "))
-    unspaced_script = F.greatest(*[F.contains(text, F.lit(stop)) for stop in _STOPS])
-    return F.when(unspaced_script, F.split(spaced, rf" |(?<=[{_STOPS}])(?! )")).otherwise(F.split(spaced, " "))
+    return F.split(_spaced(text, " ", " "), " ")
 
 
 def _low_bits(value: Column) -> Column:
@@ -62,9 +74,9 @@ def _low_bits(value: Column) -> Column:
 
 def _rolling_hashes(lines: Column) -> Column:
     """For every line that a chunk can begin at, its rolling hash, with the mixed place in the low bits."""
-    places = F.sequence(F.lit(0), F.size(lines) - CHUNK_LINES)
-    rolled = lambda i: F.get(lines, i).bitwiseXOR(F.shiftleft(F.get(lines, i + 1), 1))
-    return F.transform(places, lambda i: rolled(i).bitwiseAND(F.lit(-(2**_PLACE_BITS))).bitwiseOR(_low_bits(i * F.lit(_MIX).cast("long"))))
+    place = lambda i: _low_bits(i * F.lit(_MIX).cast("long"))
+    rolled = lambda line, i: F.xxhash64(line, F.get(lines, i + 1)).bitwiseAND(F.lit(-(2**_PLACE_BITS)))
+    return F.transform(F.slice(lines, F.lit(1), F.size(lines) - CHUNK_LINES + 1), lambda line, i: rolled(line, i).bitwiseOR(place(i)))
 
 
 def _smallest(values: Column, step: int) -> Column:
@@ -74,19 +86,16 @@ def _smallest(values: Column, step: int) -> Column:
 
 def _chunks(text: Column) -> Column:
     """The chunks of a text: ``start``, the line each begins at, and ``hash``."""
-    chunk = lambda lines, at: F.struct(at.alias("start"), F.xxhash64(F.slice(lines, at + 1, CHUNK_LINES)).alias("hash"))
     place = lambda low: _low_bits(_low_bits(low) * F.lit(_UNMIX)).cast("int")
-    whole = lambda low, rolled: F.slice(low, 1, F.greatest(F.size(rolled) - WINDOW + 1, F.lit(1)))
-    starts = lambda hashes: let(
-        _rolling_hashes(hashes),
-        lambda rolled: let(
-            _smallest(rolled, 1), lambda low: F.transform(F.array_distinct(whole(_smallest(low, _STEP), rolled)), place)
-        ),
+    whole = lambda low, rolled: F.slice(low, F.lit(1), F.greatest(F.size(rolled) - WINDOW + 1, F.lit(1)))
+    starts = lambda lines: let(
+        _rolling_hashes(lines),
+        lambda rolled: let(_smallest(rolled, 1), lambda low: F.array_distinct(whole(_smallest(low, _STEP), rolled))),
     )
-    hashes = F.transform(_bare_lines(text), lambda line: F.xxhash64(line))
+    chunk = lambda lines, at: F.struct(at.alias("start"), F.xxhash64(F.slice(lines, at + 1, F.lit(CHUNK_LINES))).alias("hash"))
     return let(
-        hashes,
-        lambda h: F.when(F.size(h) >= CHUNK_LINES, F.transform(starts(h), lambda at: chunk(h, at))),
+        _bare_lines(text),
+        lambda lines: F.when(F.size(lines) >= CHUNK_LINES, F.transform(starts(lines), lambda low: chunk(lines, place(low)))),
     )
 
 
@@ -174,7 +183,7 @@ def remove_repeated_chunks(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     own = [c for c in docs.columns if c not in ("removed_lines", "removed_chars")]
     marked = docs.select(*[F.col(f"`{c}`") for c in own], doc.alias("_doc")).join(broadcast_if_small(removed), "_doc", "left")
     gone = F.array_distinct(F.flatten(F.transform("_ranges", lambda r: F.sequence(r["low"], r["high"] - 1))))
-    ended = lambda lines, i: (i == F.size(lines) - 1) | F.get(lines, i).rlike(rf"(?:\n|[.!?] |[{_STOPS}][ \n]?)\z")
+    ended = lambda lines, i: (i == F.size(lines) - 1) | F.get(lines, i).rlike(rf"[\n.!?{_STOPS}{_NO_SPACE}]\z")
     shorter = lambda lines: let(
         gone,
         lambda out: F.struct(
