@@ -22,11 +22,11 @@ from sessionweave.llm.tables import broadcast_if_small, checkpointed, let, store
 #: Repeated passages with fewer characters are never removed.
 MIN_CHARS = 100
 #: Lines in a chunk, and lines under one rolling hash.
-CHUNK_LINES = 20
+CHUNK_LINES = 18
 ROLLED_LINES = 2
-#: Rolling hashes of which the smallest begins a chunk, found in two steps of this many.
-_STEP = 5
-WINDOW = _STEP**2
+#: Rolling hashes of which the smallest begins a chunk, found as the least of several stretches.
+_STRETCH, _STRETCHES = 5, 6
+WINDOW = _STRETCH * _STRETCHES
 
 #: First copies broadcast at most.
 BROADCAST_COPIES = 250_000
@@ -79,9 +79,9 @@ def _rolling_hashes(lines: Column) -> Column:
     return F.transform(F.slice(lines, F.lit(1), F.size(lines) - CHUNK_LINES + 1), lambda line, i: rolled(line, i).bitwiseOR(place(i)))
 
 
-def _smallest(values: Column, step: int) -> Column:
-    """The smallest of ``_STEP`` values from each on, ``step`` apart."""
-    return F.transform(values, lambda x, i: F.least(x, *[F.get(values, i + step * k) for k in range(1, _STEP)]))
+def _smallest(values: Column, number: int, apart: int) -> Column:
+    """From each value on, the smallest of ``number`` values that many places ``apart``."""
+    return F.transform(values, lambda x, i: F.least(x, *[F.get(values, i + apart * k) for k in range(1, number)]))
 
 
 def _chunks(text: Column) -> Column:
@@ -90,7 +90,9 @@ def _chunks(text: Column) -> Column:
     whole = lambda low, rolled: F.slice(low, F.lit(1), F.greatest(F.size(rolled) - WINDOW + 1, F.lit(1)))
     starts = lambda lines: let(
         _rolling_hashes(lines),
-        lambda rolled: let(_smallest(rolled, 1), lambda low: F.array_distinct(whole(_smallest(low, _STEP), rolled))),
+        lambda rolled: let(
+            _smallest(rolled, _STRETCH, 1), lambda low: F.array_distinct(whole(_smallest(low, _STRETCHES, _STRETCH), rolled))
+        ),
     )
     chunk = lambda lines, at: F.struct(at.alias("start"), F.xxhash64(F.slice(lines, at + 1, F.lit(CHUNK_LINES))).alias("hash"))
     return let(
@@ -121,11 +123,18 @@ def _repeated_ranges(chunks: DataFrame) -> DataFrame:
 
 
 def _fetched(texts: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The bare ``lines`` of each ``range`` (document, first line, line after the last), joined by spaces."""
-    wanted = ranges.groupBy("range.doc").agg(F.collect_set("range").alias("_ranges"))
+    """The bare ``lines`` of each distinct ``range`` (document, first line, line after the last), joined by spaces.
+
+    ``first``, the range to compare it with, stays beside it.
+    """
+    wanted = ranges.groupBy("range.doc").agg(F.collect_set(F.struct("range", "first")).alias("_ranges"))
     cut = lambda lines: F.transform(
         "_ranges",
-        lambda r: F.struct(r.alias("range"), F.array_join(F.slice(lines, r["low"] + 1, r["high"] - r["low"]), " ").alias("lines")),
+        lambda r: F.struct(
+            r["range"].alias("range"),
+            r["first"].alias("first"),
+            F.array_join(F.slice(lines, r["range"]["low"] + 1, r["range"]["high"] - r["range"]["low"]), " ").alias("lines"),
+        ),
     )
     return texts.join(broadcast_if_small(wanted), "doc").select(F.inline(let(_bare_lines(F.col("text")), cut)))
 
@@ -137,23 +146,40 @@ def _passages(texts: DataFrame, ranges: DataFrame, min_chars: int) -> DataFrame:
     around = lambda doc, start: F.struct(
         F.col(doc).alias("doc"), (F.col(start) - before).alias("low"), (F.col(start) + F.col("end") - F.col("start") + reach).alias("high")
     )
-    ranges = checkpointed(ranges.select(around("doc", "start").alias("own"), around("first_doc", "first_start").alias("first")))
-    lines = stored(_fetched(texts, ranges.select(F.explode(F.array("own", "first")).alias("range"))))
-    words = lambda name: lines.select(F.col("range").alias(name), F.split("lines", " ").alias(f"{name}_lines"))
-    compared = ranges.join(words("own"), "own").join(words("first"), "first")
-    equal = F.zip_with("own_lines", "first_lines", lambda a, b: F.coalesce(a == b, F.lit(False)))
-    differing = let(equal, lambda e: F.filter(F.sequence(F.lit(0), F.size(e)), lambda i: ~F.coalesce(F.get(e, i), F.lit(False))))
+    ranges = ranges.select(around("doc", "start").alias("range"), around("first_doc", "first_start").alias("first"))
+    asked = F.explode(F.array(F.struct("range", "first"), F.struct(F.col("first").alias("range"), F.lit(None).alias("first"))))
+    lines = stored(_fetched(texts, ranges.select(asked.alias("_r")).select("_r.*")))
+    firsts = lines.where("first is null").select(F.col("range").alias("first"), F.col("lines").alias("first_lines"))
+    compared = lines.join(firsts, "first").select("range", *[F.split(c, " ").alias(c) for c in ("lines", "first_lines")])
+    equal = F.zip_with("lines", "first_lines", lambda a, b: F.coalesce(a == b, F.lit(False)))
+    differing = let(
+        equal, lambda e: F.filter(F.transform(F.concat(e, F.array(F.lit(False))), lambda same, i: F.when(same, -1).otherwise(i)), lambda i: i >= 0)
+    )
     # Lines that agree lie between two that differ.
     agreeing = let(
         F.concat(F.array(F.lit(-1)), differing),
         lambda d: F.filter(
             F.transform(d, lambda at, i: F.struct((at + 1).alias("low"), F.get(d, i + 1).alias("high"))),
             lambda r: (r["high"] - r["low"] >= CHUNK_LINES)
-            & (F.length(F.array_join(F.slice("own_lines", r["low"] + 1, r["high"] - r["low"]), " ")) >= min_chars),
+            & (F.length(F.array_join(F.slice("lines", r["low"] + 1, r["high"] - r["low"]), " ")) >= min_chars),
         ),
     )
-    return compared.select("own", F.inline(agreeing)).select(
-        "own.doc", (F.col("own.low") + F.col("low")).alias("low"), (F.col("own.low") + F.col("high")).alias("high")
+    return compared.select("range", F.inline(agreeing)).select(
+        "range.doc", (F.col("range.low") + F.col("low")).alias("low"), (F.col("range.low") + F.col("high")).alias("high")
+    )
+
+
+def _without_overlaps(passages: DataFrame) -> DataFrame:
+    """Per document, its passages in order as disjoint ``ranges``."""
+    order = Window.partitionBy("doc").orderBy("low", "high")
+    reached = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        passages.withColumn("_apart", F.when(F.col("low") <= reached, 0).otherwise(1))
+        .withColumn("_part", F.sum("_apart").over(order))
+        .groupBy("doc", "_part")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        .groupBy("doc")
+        .agg(F.array_sort(F.collect_list(F.struct("low", "high"))).alias("ranges"))
     )
 
 
@@ -178,18 +204,17 @@ def remove_repeated_chunks(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     texts = docs.select(doc.alias("doc"), body.alias("text"))
     chunks = stored(texts.select("doc", F.inline(_chunks(F.col("text")))))
     passages = _passages(texts, _repeated_ranges(chunks), min_chars)
-    removed = checkpointed(passages.groupBy("doc").agg(F.collect_set(F.struct("low", "high")).alias("_ranges"))).withColumnRenamed("doc", "_doc")
+    removed = checkpointed(_without_overlaps(passages).select(F.col("doc").alias("_doc"), F.col("ranges").alias("_ranges")))
 
     own = [c for c in docs.columns if c not in ("removed_lines", "removed_chars")]
     marked = docs.select(*[F.col(f"`{c}`") for c in own], doc.alias("_doc")).join(broadcast_if_small(removed), "_doc", "left")
-    gone = F.array_distinct(F.flatten(F.transform("_ranges", lambda r: F.sequence(r["low"], r["high"] - 1))))
-    ended = lambda lines, i: (i == F.size(lines) - 1) | F.get(lines, i).rlike(rf"[\n.!?{_STOPS}{_NO_SPACE}]\z")
-    shorter = lambda lines: let(
-        gone,
-        lambda out: F.struct(
-            join_lines(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), out), lambda i: F.get(lines, i))).alias("text"),
-            F.size(F.filter(out, lambda i: ended(lines, i))).alias("lines"),
-        ),
+    lows, highs = F.transform("_ranges", lambda r: r["low"]), F.transform("_ranges", lambda r: r["high"])
+    between = lambda lines, starts, ends: F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(lines, a + 1, b - a)))
+    ended = lambda line: F.right(line, F.lit(1)).isin("\n", ".", "!", "?", _NO_SPACE, *_STOPS)
+    last = lambda lines: F.when((F.element_at(highs, -1) == F.size(lines)) & ~ended(F.element_at(lines, -1)), 1).otherwise(0)
+    shorter = lambda lines: F.struct(
+        join_lines(between(lines, F.concat(F.array(F.lit(0)), highs), F.concat(lows, F.array(F.size(lines))))).alias("text"),
+        (F.size(F.filter(between(lines, lows, highs), ended)) + last(lines)).alias("lines"),
     )
     cut = marked.select("*", F.when(F.col("_ranges").isNotNull(), let(split_lines(body), shorter)).alias("_s")).select(
         "*", F.col("_s.text").alias("_shorter"), F.col("_s.lines").alias("_lines")
