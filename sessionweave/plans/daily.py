@@ -38,7 +38,7 @@ from sessionweave.schema import (
     USER_EVENTS,
 )
 from sessionweave.sources import files
-from sessionweave.sources.landing import list_landing_day, new_work_path, read_raw_csv
+from sessionweave.sources.landing import list_landing_day, new_work_path, read_raw_csv, relative_path
 from sessionweave.sources.ledger import read_ledger, record_processed
 from sessionweave.sources.sessions_table import (
     lookback_days,
@@ -51,6 +51,7 @@ from sessionweave.sources.sessions_table import (
 from sessionweave.sources.tables import invalid_rows, valid_events
 
 RUNS_FOLDER = "_runs"
+WITHDRAWALS_FOLDER = "_withdrawals"
 
 
 @dataclass
@@ -99,13 +100,19 @@ def _finish(spark: SparkSession, doc: dict, manifest: str, sessions_root: str, l
     return RunResult(day, _read_published(spark, sessions_root, published), list(doc["pending"]), published)
 
 
-def _published_runs(spark: SparkSession, sessions_root: str) -> list[dict]:
-    """The manifests of all runs whose rows are in the sessions table."""
-    docs = []
+def published_runs(spark: SparkSession, sessions_root: str) -> dict[str, dict]:
+    """The manifests of all runs whose rows are in the sessions table, by their paths."""
+    docs = {}
     for day_dir in files.list_dirs(spark, files.join(sessions_root, RUNS_FOLDER)):
         for path in files.list_files(spark, day_dir, recursive=False):
-            docs.append(json.loads(files.read_text(spark, path) or "{}"))
-    return [doc for doc in docs if doc.get("state") in ("published", "done")]
+            docs[path] = json.loads(files.read_text(spark, path) or "{}")
+    return {path: doc for path, doc in docs.items() if doc.get("state") in ("published", "done")}
+
+
+def withdrawals(spark: SparkSession, sessions_root: str) -> dict[str, dict]:
+    """The records of withdrawn deliveries, by their paths."""
+    found = files.list_files(spark, files.join(sessions_root, WITHDRAWALS_FOLDER), recursive=False)
+    return {path: json.loads(files.read_text(spark, path) or "{}") for path in sorted(found)}
 
 
 def published_rows(spark: SparkSession, sessions_root: str) -> DataFrame:
@@ -116,15 +123,17 @@ def published_rows(spark: SparkSession, sessions_root: str) -> DataFrame:
     """
     files_of_runs = [
         (path, dt.date.fromisoformat(doc["arrival_date"]))
-        for doc in _published_runs(spark, sessions_root)
+        for doc in published_runs(spark, sessions_root).values()
         for path in doc["published"]
         if path.endswith(".parquet")
     ]
     rows = _read_published(spark, sessions_root, [path for path, _ in files_of_runs])
     if not files_of_runs:
         return rows.withColumn("run_date", F.lit(None).cast("date"))
-    runs = spark.createDataFrame([(p.rsplit("/", 1)[-1], day) for p, day in files_of_runs], "_file string, run_date date")
-    return rows.withColumn("_file", F.col("_metadata.file_name")).join(runs, "_file").drop("_file")
+    # One task writes files of the same name into several day folders, so the folder counts too.
+    below_root = lambda path: path.removeprefix(sessions_root.rstrip("/") + "/")
+    runs = spark.createDataFrame([(below_root(p), day) for p, day in files_of_runs], "_file string, run_date date")
+    return rows.withColumn("_file", relative_path(sessions_root)).join(runs, "_file").drop("_file")
 
 
 def daily_run_log(spark: SparkSession, sessions_root: str) -> DataFrame:
@@ -133,7 +142,7 @@ def daily_run_log(spark: SparkSession, sessions_root: str) -> DataFrame:
     ``settled_later`` tells that the run stopped before its files were recorded and a
     later run completed it. Rows are counted in the very files that the run published.
     """
-    docs = _published_runs(spark, sessions_root)
+    docs = list(published_runs(spark, sessions_root).values())
     runs = spark.createDataFrame(
         [(d["run_id"], dt.date.fromisoformat(d["arrival_date"]), len(d["pending"]), d.get("settled_later", False)) for d in docs],
         "run_id string, arrival_date date, files bigint, settled_later boolean",
@@ -204,8 +213,11 @@ def daily_incremental_run(
     day_listing = listing if listing is not None else list_landing_day(spark, landing_root, arrival_date)
     ledger = read_ledger(spark, ledger_path)
     # One day's file names: the exact set read below and recorded afterwards.
+    withdrawn = {path for doc in withdrawals(spark, sessions_root).values() for path in doc["files"]}
     pending = sorted(
-        r["file_path"] for r in select_unprocessed_files(day_listing, ledger, arrival_date).select("file_path").collect()
+        r["file_path"]
+        for r in select_unprocessed_files(day_listing, ledger, arrival_date).select("file_path").collect()
+        if r["file_path"] not in withdrawn
     )
     if not pending:
         return _combine(spark, arrival_date, settled)

@@ -38,7 +38,7 @@ def day_folder(root: str, day: dt.date) -> str:
     return files.join(root, f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}")
 
 
-def _relative(root: str) -> Column:
+def relative_path(root: str) -> Column:
     """A reader's file path relative to ``root``, whatever URI scheme the reader reports."""
     anchor = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
     return F.substring_index(F.col("_metadata.file_path"), anchor, -1)
@@ -71,7 +71,7 @@ def read_raw_csv(spark: SparkSession, root: str, relative_paths: Sequence[str],
         .option("mode", "PERMISSIVE")
         .csv(full)
         .select(
-            _relative(root).alias("file_path"),
+            relative_path(root).alias("file_path"),
             F.col("_metadata.file_block_start").alias("_start"),
             F.monotonically_increasing_id().alias("_pos"),
             "_c0", "_c1", "_c2", "_c3", "_c4",

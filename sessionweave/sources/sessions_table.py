@@ -209,21 +209,24 @@ def compact_session_partitions(
 def replace_files(
     spark: SparkSession,
     root: str,
-    rows: DataFrame,
+    rows: DataFrame | None,
     replaced: dict[str, list[str]],
     before_switch: Callable[[], None] | None = None,
+    run: str | None = None,
 ) -> None:
     """Put ``rows`` in place of data files, given by day folder, in one step for readers.
 
-    ``rows`` have their folder in ``year``, ``month`` and ``day`` as padded strings. Fails,
-    and changes nothing, when another rewrite has replaced one of the files meanwhile.
+    ``rows`` have their folder in ``year``, ``month`` and ``day`` as padded strings; without
+    any, the files just go. Fails, and changes nothing, when another rewrite has replaced one
+    of the files meanwhile. ``run`` names this attempt (see :func:`is_replaced`).
     """
-    run = uuid.uuid4().hex
+    run = run or uuid.uuid4().hex
     staging = files.join(root, "_staging", f"compact-{run}")
-    rows.hint("rebalance", "year", "month", "day").write.partitionBy("year", "month", "day").parquet(staging)
-    for path, target in _staged_files(spark, root, staging):
-        folder, name = target.rsplit("/", 1)
-        files.rename(spark, path, f"{folder}/{_COMPACTED}{run}-{name}")
+    if rows is not None:
+        rows.hint("rebalance", "year", "month", "day").write.partitionBy("year", "month", "day").parquet(staging)
+        for path, target in _staged_files(spark, root, staging):
+            folder, name = target.rsplit("/", 1)
+            files.rename(spark, path, f"{folder}/{_COMPACTED}{run}-{name}")
     names = [f"{folder}/{path.rsplit('/', 1)[-1]}" for folder, data in replaced.items() for path in data]
     manifest = files.join(root, COMPACTIONS_FOLDER, f"{run}.json")
     files.write_text(spark, f"{manifest}.new", json.dumps(names))
@@ -236,8 +239,47 @@ def replace_files(
     files.delete(spark, staging)
 
 
+def is_replaced(spark: SparkSession, root: str, run: str) -> bool:
+    """Whether the attempt ``run`` of :func:`replace_files` got as far as its switch."""
+    return files.exists(spark, files.join(root, COMPACTIONS_FOLDER, f"{run}.json"))
+
+
+def take_out_files(spark: SparkSession, root: str, paths: Iterable[str], run: str) -> None:
+    """Take the rows of data files out of a partitioned table, in one step for readers.
+
+    Where a compaction has put other files in place of these, their rows are subtracted from
+    the compacted ones; that needs the replaced files still to be there.
+    """
+    finished = _compactions(spark, root)
+    wanted: dict[str, list[str]] = {}
+    for path in paths:
+        folder, _, name = path.removeprefix(root.rstrip("/") + "/").rpartition("/")
+        wanted.setdefault(folder, []).append(name)
+    gone, merged, lost = {}, [], []
+    for folder, names in wanted.items():
+        current = {path.rsplit("/", 1)[-1]: path for path in _current_files(spark, root, folder, finished)}
+        gone[folder] = [current[name] for name in names if name in current]
+        missing = [files.join(root, folder, name) for name in names if name not in current]
+        if missing:
+            compacted = [path for name, path in current.items() if name.startswith(_COMPACTED)]
+            gone[folder] += compacted
+            merged, lost = merged + compacted, lost + missing
+    rows = None
+    if merged:
+        read = lambda found: spark.read.schema(STORED_SESSION_SCHEMA).option("basePath", root).parquet(*found)
+        rows = read(merged).exceptAll(read(lost)) if lost else read(merged)
+        rows = rows.select(*SESSION_FIELDS, *[F.lpad(F.col(c).cast("string"), n, "0").alias(c) for c, n in (("year", 4), ("month", 2), ("day", 2))])
+    replace_files(spark, root, rows, gone, run=run)
+
+
 def data_files(spark: SparkSession, root: str, days: Iterable[dt.date]) -> dict[str, list[str]]:
     """The files that readers now see in the folders of ``days``, by folder."""
     finished = _compactions(spark, root)
     folders = [day_folder("", d).strip("/") for d in sorted(set(days))]
     return {folder: _current_files(spark, root, folder, finished) for folder in folders}
+
+
+def visible_files(spark: SparkSession, root: str, folders: Iterable[str]) -> list[str]:
+    """The data files in ``folders`` of a partitioned table that no rewrite has replaced."""
+    finished = _compactions(spark, root)
+    return [path for folder in folders for path in _current_files(spark, root, folder, finished)]
