@@ -56,6 +56,25 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename ``src`` to ``dst`` in place of the file there, in one step on a cluster's file system."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fs, s = _fs(spark, src)
+    option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    overwrite = gateway.new_array(option, 1)
+    overwrite[0] = option.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(s), fs.makeQualified(jvm.org.apache.hadoop.fs.Path(dst)), overwrite)
+
+
+def copy(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy one small file."""
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    jvm = spark.sparkContext._jvm
+    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, s, fs, d, False, spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Delete ``path`` recursively; callers only pass paths they created in the same run."""
     fs, p = _fs(spark, path)
