@@ -17,15 +17,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionweave.llm.tables import limit_python_batches
+from sessionweave.llm.tables import broadcast_if_small, checkpointed, limit_python_batches
 
 UNDETERMINED = "und"
 
 #: Whole documents sampled per language, and the size in characters they may have.
 SAMPLE_DOCUMENTS = 128
 SAMPLE_CHARS = (200, 4_000)
-#: Languages learned at most: the most frequent ones.
-MAX_LANGUAGES = 400
+#: Documents sampled at most in all: with very many languages, each is learned from fewer.
+MAX_SAMPLED = 50_000
 
 LEVEL = 3
 BLOCK_BYTES = 2_048
@@ -37,12 +37,14 @@ RESULT = "lang_pred string, score double, rejected boolean"
 
 
 def _letters(text: str | None) -> bytes:
-    """Lower-case words of letters only, one space between them."""
-    return _NOT_LETTERS.sub(" ", (text or "").lower()).strip().encode("utf-8", "replace")
+    """Lower-case words of letters only, one space between them; nothing without a letter."""
+    words = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    # Word characters include signs such as ² and ½.
+    return words.encode("utf-8", "replace") if any(map(str.isalpha, words)) else b""
 
 
 def learn_dictionaries(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> dict[str, bytes]:
-    """One dictionary per language from a bounded sample of ``text`` and ``lang``.
+    """One dictionary for every language from a bounded sample of ``text`` and ``lang``.
 
     Takes up to ``sample_documents`` different whole texts of medium length per
     language (``SAMPLE_CHARS``), chosen by a hash of the text; a language with
@@ -53,20 +55,20 @@ def learn_dictionaries(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUM
     known = labelled.where(F.col("lang").isNotNull() & (F.col("lang") != "") & F.col("text").rlike(r"\p{L}"))
     hashed = known.select("lang", "text", (~size.between(*SAMPLE_CHARS)).alias("odd_size"), F.xxhash64("text").alias("h"))
     # Copies count once, since the hash keeps or drops all copies of a text together.
-    different = hashed.groupBy("lang", "odd_size", "h").agg(F.count(F.lit(1)).alias("copies"))
+    different = hashed.distinct()
     counts = (
         different.groupBy("lang")
-        .agg(F.sum("copies").alias("rows"), F.count_if(~F.col("odd_size")).alias("usual"), F.count_if("odd_size").alias("odd"))
-        .orderBy(F.desc("rows"), "lang")
-        .limit(MAX_LANGUAGES)
+        .agg(F.count_if(~F.col("odd_size")).alias("usual"), F.count_if("odd_size").alias("odd"))
     )
+    counts = checkpointed(counts)
+    sample_documents = max(1, min(sample_documents, MAX_SAMPLED // max(1, counts.count())))
     # Thin out by hash before texts move; eight times the sample is left on average.
     texts_alike = F.when(F.col("odd_size"), F.col("odd")).otherwise(F.col("usual"))
-    thinned = hashed.join(F.broadcast(counts), "lang").where(
+    thinned = hashed.join(broadcast_if_small(counts), "lang").where(
         F.pmod("h", F.greatest(F.lit(1), (texts_alike / (8 * sample_documents)).cast("long"))) == 0
     )
     best = Window.partitionBy("lang").orderBy("odd_size", "h")
-    texts = thinned.groupBy("lang", "odd_size", "h").agg(F.min("text").alias("text"))
+    texts = thinned.groupBy("lang", "odd_size", "h").agg(F.min(F.left("text", F.lit(4 * SAMPLE_CHARS[1]))).alias("text"))
     rows = texts.withColumn("at", F.row_number().over(best)).where(F.col("at") <= sample_documents).collect()
     found: dict[str, list[bytes]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], -r["at"])):

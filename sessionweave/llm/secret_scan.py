@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionweave.llm.tables import let
+
 
 class KnownFormat(NamedTuple):
     """Matches of ``pattern`` count when group ``group`` has at least ``min_chars`` characters."""
@@ -113,19 +115,22 @@ def highest_window_entropy(value: Column, window: int = WINDOW) -> Column:
     sum is built character by character; a step changes only the counts of the
     character that enters and of the one that leaves. Shorter values have entropy 0.
     """
-    char = lambda i: F.substr(value, i, F.lit(1))
-    count = lambda part, c: F.length(part) - F.length(F.replace(part, c, F.lit("")))
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(float(window) * 64).alias("least"))
 
-    def slide(state: Column, i: Column) -> Column:
-        kept = F.substr(value, F.greatest(i - (window - 1), F.lit(1)), F.least(i - 1, F.lit(window - 1)))
-        into, left = count(kept, char(i)), count(kept, char(i - window))
+    def slide(chars: Column, state: Column, i: Column) -> Column:
+        kept = F.slice(chars, F.greatest(i - (window - 1), F.lit(1)), F.least(i - 1, F.lit(window - 1)))
+        count = lambda c: F.size(F.filter(kept, lambda other: other == c))
+        into, left = count(F.get(chars, i - 1)), count(F.get(chars, i - window - 1))
         entered = _weight(into + 1) - _weight(into)
         gone = F.when(i > window, _weight(left + 1) - _weight(left)).otherwise(0.0)
         total = state["sum"] + entered - gone
         return F.struct(total.alias("sum"), F.when(i >= window, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
 
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(float(window) * 64).alias("least"))
-    least = F.aggregate(F.sequence(F.lit(1), F.length(value)), start, slide, lambda s: s["least"])
+    # Split once: looking characters up in a string counts from its start each time.
+    least = let(
+        F.split(value, ""),
+        lambda chars: F.aggregate(F.sequence(F.lit(1), F.length(value)), start, lambda state, i: slide(chars, state, i), lambda s: s["least"]),
+    )
     return F.when(F.length(value) >= window, F.log2(F.lit(float(window))) - least / window).otherwise(0.0)
 
 

@@ -32,6 +32,16 @@ def test_copies_of_one_text_do_not_crowd_out_a_language(spark):
     assert learn(rows + rows[:1] * 20_000) == learn(rows) != {}
 
 
+def test_every_language_is_learned_and_signs_are_no_letters(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_SAMPLED", 600)
+    words = {f"l{i}": prose(i, 300, "abcdefghijklmnopqrstuvwxyz") for i in range(500)}
+    rows = [(text, lang) for lang, text in words.items()]
+    dictionaries = language_id.learn_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(dictionaries) == set(words)
+    signs = spark.createDataFrame([("² ½ Ⅷ 12",), ("a²",)], "text string")
+    assert [r["lang_pred"] == "und" for r in language_id.identify_language(signs, dictionaries).collect()] == [True, False]
+
+
 def test_language_of_odd_rows(odd_docs, odd_rows, no_docs):
     dictionaries = language_id.learn_dictionaries(odd_docs)
     got = language_id.identify_language(odd_docs, dictionaries).collect()

@@ -113,3 +113,8 @@ def test_the_pipeline_keeps_clean_documents_and_drops_the_rest(spark, scratch, o
     kept = {r["doc_id"] for r in packed}
     assert {r[0] for r in clean} <= kept and not kept & {1, 2, 3, 200, 201}
     _check_places(packed, packing.MAX_TOKENS)
+
+
+def test_documents_stay_when_no_language_is_named(spark):
+    docs = spark.createDataFrame([(i, prose(i, 30), None, "s", 1) for i in range(5)], SCHEMA)
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 5
