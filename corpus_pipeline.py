@@ -22,14 +22,23 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language cannot be told."""
+    """Drop documents without letters and those whose language cannot be told.
+
+    Where no document names its language, nothing can be told and all of them stay.
+    """
     dictionaries = language_id.learn_dictionaries(docs)
+    if not dictionaries:
+        return docs
     return language_id.identify_language(docs, dictionaries).where("not rejected").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Shorten documents by passages that earlier ones have; drop those left with nothing."""
-    shorter = line_dedup.remove_repeated_chunks(docs).where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    """Shorten documents by passages that earlier ones have; drop those left with scraps.
+
+    A document that keeps less than a tenth of its text was a copy with a few changes.
+    """
+    own_text = F.col("text").rlike(r"\S") & (9 * F.length("text") >= F.col("removed_chars"))
+    shorter = line_dedup.remove_repeated_chunks(docs).where((F.col("removed_chars") == 0) | own_text)
     return shorter.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
