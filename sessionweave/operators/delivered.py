@@ -146,7 +146,7 @@ def approx_heavy_keys(events: DataFrame, support: float = 0.01) -> DataFrame:
 
 
 def devices_without_user_events(events: DataFrame) -> DataFrame:
-    """Devices whose delivered rows hold no user event, so every row they send is labelled ``n/a``.
+    """Devices whose delivered rows hold no user event, so they never open a session.
 
     Per device: rows, distinct products, distinct event codes seen, first and
     last timestamp. A device that only ever sends service events points at a

@@ -337,7 +337,8 @@ def enrich_files(
     Invalid rows go to the hidden ``_quarantine`` folder of ``result_path``.
     Returns what ``result_path`` holds afterwards.
     """
-    raw = read_raw_csv(spark, landing_root, raw_files).withColumn("arrival_date", F.lit(None).cast("date"))
+    parsed_at = new_work_path(spark, "raw-lines")
+    raw = read_raw_csv(spark, landing_root, raw_files, parsed_at=parsed_at).withColumn("arrival_date", F.lit(None).cast("date"))
     if session_files:
         history = spark.read.schema(SESSION_SCHEMA).parquet(*session_files)
     else:
@@ -348,6 +349,7 @@ def enrich_files(
         invalid_rows(raw).select(*QUARANTINE_SCHEMA.names).drop("arrival_date").write.mode("append").parquet(
             files.join(result_path, "_quarantine")
         )
+        files.delete(spark, parsed_at)  # this call's own copy, no longer read
     if not files.exists(spark, result_path):
         return _empty_sessions(spark)
     return spark.read.schema(STORED_SESSION_SCHEMA).parquet(result_path)

@@ -184,7 +184,7 @@ def events_beyond_lookback_job(spark: SparkSession, tables_dir: str, *, lookback
 
 
 def devices_without_user_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Devices whose delivered rows hold no user event, so every row they send is labelled ``n/a``."""
+    """Devices whose delivered rows hold no user event, so they never open a session."""
     return delivered.devices_without_user_events(_events(spark, tables_dir))
 
 
