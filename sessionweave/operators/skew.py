@@ -21,7 +21,7 @@ slice alone gets one of its own.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,6 +117,44 @@ def split_hot_groups(
     return sliced, True
 
 
+def running(
+    sliced: DataFrame,
+    any_split: bool,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    aggregate: Callable[[str], Column],
+    combine: Callable[[str, str], Column],
+    value: str,
+    alias: str,
+    *,
+    current: bool,
+) -> DataFrame:
+    """Add ``alias``: ``aggregate`` of ``value`` over the group's rows before this one.
+
+    ``sliced`` comes from :func:`split_hot_groups`, whose time column leads the order. The
+    aggregate must be associative: ``combine(alias, earlier)`` joins a slice's own result with
+    that of all earlier slices. ``current`` counts in the row itself and all that tie with it.
+    """
+    slice_keys = [*group_cols, SLICE]
+    order = Window.partitionBy(*slice_keys).orderBy(*order_cols)
+    if current:
+        rows = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    else:
+        rows = order.rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.withColumn(alias, aggregate(value).over(rows))
+    if not any_split:
+        return local
+    earlier = Window.partitionBy(*group_cols).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    handed_over = (
+        sliced.where(F.col(SPLIT))
+        .groupBy(*slice_keys)
+        .agg(aggregate(value).alias("_total"))
+        .select(*slice_keys, aggregate("_total").over(earlier).alias("_earlier"))
+    )
+    joined = local.join(F.broadcast(handed_over), slice_keys, "left")
+    return joined.withColumn(alias, combine(alias, "_earlier")).drop("_earlier")
+
+
 def with_previous(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from sessionweave.operators.ingest import select_unprocessed_files
 from sessionweave.operators.sessionize import enrich_sessions
+from sessionweave.plans.compressed_history import read_compressed_history, update_intervals
 from sessionweave.schema import (
     DEFAULT_GAP_MINUTES,
     DEFAULT_LOOKBACK_DAYS,
@@ -197,6 +198,7 @@ def daily_incremental_run(
     lookback: int = DEFAULT_LOOKBACK_DAYS,
     gap_minutes: int = DEFAULT_GAP_MINUTES,
     user_events: Iterable[str] = USER_EVENTS,
+    intervals_root: str | None = None,
     before_publish: Callable[[], None] | None = None,
     before_record: Callable[[], None] | None = None,
 ) -> RunResult:
@@ -204,6 +206,8 @@ def daily_incremental_run(
 
     ``listing`` replaces the folder listing of the landing root when the caller
     already has it (columns ``file_path``, ``arrival_date``, ``size_bytes``).
+    With ``intervals_root`` the run reads history as intervals kept there, with the same
+    labels, and adds its own rows to them (:mod:`sessionweave.plans.compressed_history`).
     ``before_publish`` and ``before_record`` are called between the steps; an
     exception there stops the run exactly at that point.
     """
@@ -226,7 +230,12 @@ def daily_incremental_run(
     raw = read_raw_csv(spark, landing_root, pending, parsed_at=parsed_at).withColumn("arrival_date", F.lit(arrival_date))
     quarantined = invalid_rows(raw).select(*QUARANTINE_SCHEMA.names)
     new_events = valid_events(raw)
-    history = read_session_history(spark, sessions_root, lookback_days(arrival_date, lookback))
+    days = lookback_days(arrival_date, lookback)
+    if intervals_root is None:
+        history = read_session_history(spark, sessions_root, days)
+    else:
+        update_intervals(spark, sessions_root, intervals_root, gap_minutes=gap_minutes)
+        history = read_compressed_history(spark, sessions_root, intervals_root, days, gap_minutes=gap_minutes)
     labelled = enrich_sessions(
         new_events,
         history,
@@ -265,6 +274,8 @@ def daily_incremental_run(
     doc.update(state="done")
     _write_manifest(spark, manifest, doc)
     files.delete(spark, parsed_at)  # this run's own copy, no longer read
+    if intervals_root is not None:
+        update_intervals(spark, sessions_root, intervals_root, gap_minutes=gap_minutes)
     fresh = RunResult(arrival_date, _read_published(spark, sessions_root, published), pending, published)
     return _combine(spark, arrival_date, [*settled, fresh])
 

@@ -279,6 +279,12 @@ def data_files(spark: SparkSession, root: str, days: Iterable[dt.date]) -> dict[
     return {folder: _current_files(spark, root, folder, finished) for folder in folders}
 
 
+def all_data_files(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The files that readers now see in every day folder, by folder."""
+    finished = _compactions(spark, root)
+    return {folder: _current_files(spark, root, folder, finished) for folder in _day_folders(spark, root)}
+
+
 def visible_files(spark: SparkSession, root: str, folders: Iterable[str]) -> list[str]:
     """The data files in ``folders`` of a partitioned table that no rewrite has replaced."""
     finished = _compactions(spark, root)
