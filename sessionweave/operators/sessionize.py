@@ -251,6 +251,7 @@ def enrich_sessions(
     user_events: Iterable[str] = USER_EVENTS,
     min_slice_rows: int = DEFAULT_MIN_SLICE_ROWS,
     prune_history: bool = False,
+    gaps: DataFrame | None = None,
 ) -> DataFrame:
     """Label new events, continuing the sessions that stored rows began.
 
@@ -263,6 +264,9 @@ def enrich_sessions(
     With ``prune_history``, stored rows of keys without new rows, which can never
     change a label, are dropped by a semi-join before they are sorted. It pays when
     few of the stored keys have new rows, as in a daily run.
+
+    ``gaps`` (``product, gap_ms``, one row per product) sets gaps of their own for products;
+    those without one keep ``gap_minutes``.
     """
     new_rows = new_events.select(*EVENT_COLUMNS).withColumn("session_id", F.lit(None).cast("string"))
     stored = history.select(*EVENT_COLUMNS, F.col("session_id").cast("string"))
@@ -271,8 +275,19 @@ def enrich_sessions(
         unlabelled = stored.where(F.col("session_id").isNull())
         with_new_rows = new_rows.select(*key).unionByName(unlabelled.select(*key)).distinct()
         stored = stored.join(with_new_rows, key, "left_semi")
+    rows = new_rows.unionByName(stored)
+    if gaps is not None:
+        own = rows.join(gaps.select("product", F.col("gap_ms").alias("_gap")), "product", "left")
+        # The gap follows from the product, so as part of the key it splits no key.
+        return label_sessions(
+            own.fillna(gap_minutes * MS_PER_MINUTE, ["_gap"]),
+            F.col("_gap"),
+            user_events=user_events,
+            by=["_gap"],
+            min_slice_rows=min_slice_rows,
+        ).drop("_gap")
     return label_sessions(
-        new_rows.unionByName(stored),
+        rows,
         gap_minutes * MS_PER_MINUTE,
         user_events=user_events,
         min_slice_rows=min_slice_rows,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sessionweave.functions.columns import is_direct_csv
 from sessionweave.operators import delivered, ingest, quality, stored
+from sessionweave.operators.learned_gap import learned_inactivity_gap
 from sessionweave.operators.sessionize import (
     EVENT_COLUMNS,
     enrich_sessions,
@@ -90,6 +91,11 @@ def gap_sensitivity_sweep_job(spark: SparkSession, tables_dir: str, *, gaps=SWEE
     return sessions_by_gap(_events(spark, tables_dir).select(*EVENT_COLUMNS), gaps)
 
 
+def learned_inactivity_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, the pauses between user events as a mixture of two kinds, and the gap that parts them."""
+    return learned_inactivity_gap(_events(spark, tables_dir))
+
+
 def incremental_vs_full_diff_job(spark: SparkSession, tables_dir: str, *, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
     """Delivered events whose incremental label differs from a full recompute.
 
