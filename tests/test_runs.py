@@ -25,7 +25,8 @@ def _write(root, rel, text):
         f.write(text)
 
 
-def test_backfill_continues_sessions_across_days(spark, scratch):
+@pytest.mark.parametrize("history", ["rows", "intervals"])
+def test_backfill_continues_sessions_across_days(spark, scratch, history):
     landing = os.path.join(scratch, "landing")
     # Made-up deliveries: a session opened late on March 4 continues after midnight
     # in the next delivery; a late row arrives two days after its event.
@@ -44,6 +45,7 @@ def test_backfill_continues_sessions_across_days(spark, scratch):
         quarantine_path=os.path.join(scratch, "quarantine"),
         first_date=dt.date(2026, 3, 5),
         last_date=dt.date(2026, 3, 8),
+        intervals_root=os.path.join(scratch, "intervals") if history == "intervals" else None,
     )
     rows = sorted((r["run_date"].isoformat(), r["event"], r["session_id"], r["day"]) for r in out.collect())
     opened = f"d1#p#{MARCH_4_MIDNIGHT - 60_000}"
