@@ -13,9 +13,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
 #: Marked places of each mask, counted from the first word.
 MASKS = ((0, 1, 2, 4, 7, 8), (0, 1, 3, 4, 5, 9))
 
+#: Masks of items with 5 to ``SHORT_ITEM_WORDS`` words. Each of five neighbouring words is unmarked in
+#: one of them, and an item with two replaced words has ten or more, so one mask always stays whole.
+SHORT_MASKS = ((0, 1, 2, 3), (2, 3, 4), (0, 1, 4))
+SHORTEST_ITEM_WORDS = 5
+SHORT_ITEM_WORDS = 12
+
 #: A leak needs this share of equal words over ``WINDOW_WORDS`` words, or the whole item if shorter.
 WINDOW_WORDS = 20
 MIN_AGREEMENT = 0.8
@@ -70,8 +77,9 @@ def find_leaks(
 
     Returns ``doc_id``, ``item_id``, ``start_word`` (where in the document the item's
     first word falls; negative when the item's beginning is missing) and
-    ``agreement``. Items shorter than every mask are too short to tell a leak from
-    ordinary prose and never match; null and empty texts match nothing. Items with
+    ``agreement``. Items of up to 12 words have masks of their own, which find every copy that
+    agrees enough; documents are searched with these only if the benchmark has such items. Items
+    under five words are too short to tell a leak from ordinary prose and never match; null and empty texts match nothing. Items with
     equal words are reported once, under their lowest id.
 
     The hashes of the benchmark are broadcast, at most about ``block_seeds`` at a
@@ -83,18 +91,23 @@ def find_leaks(
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("item_key", F.xxhash64("item_words"))
     )
+    every_mask = (*masks, *SHORT_MASKS)
+    short = F.size("item_words").between(SHORTEST_ITEM_WORDS, SHORT_ITEM_WORDS)
+    seeds = _seeds("item_words", "item_at", every_mask)
+    own_seeds = F.when(short, F.slice(seeds, len(masks) + 1, len(SHORT_MASKS))).otherwise(F.slice(seeds, 1, len(masks)))
     item_seeds = (
         items.select("item_key", "item_words", F.posexplode("item_words").alias("item_at", "_word"))
-        .select("item_key", "item_at", F.size("item_words").alias("item_size"), F.explode(_seeds("item_words", "item_at", masks)).alias("seed"))
+        .select("item_key", "item_at", F.size("item_words").alias("item_size"), F.explode(own_seeds).alias("seed"))
         .where(F.col("seed").isNotNull())
     )
     blocks = max(1, -(-item_seeds.count() // block_seeds))
+    searched = masks if items.where(short).isEmpty() else every_mask
     # Each word row stays inside one generated loop from here to the join, so the word
     # array that it refers to is never copied; only hits carry a part of it on.
     seeded = (
         docs.select(F.col(doc_id).alias("doc_id"), normal_words(F.col(text)).alias("words"))
         .select("doc_id", "words", F.posexplode("words").alias("at", "_word"))
-        .select("doc_id", "words", "at", F.explode(_seeds("words", "at", masks)).alias("seed"))
+        .select("doc_id", "words", "at", F.explode(_seeds("words", "at", searched)).alias("seed"))
     )
     start = F.col("at") - F.col("item_at")
     hits = None

@@ -156,6 +156,29 @@ def test_leaks_are_found_despite_replaced_words(spark):
     assert sorted((r["doc_id"], r["item_id"], r["start_word"]) for r in found) == [(10, 1, 50), (11, 2, -4)]
 
 
+def test_short_items_are_found_with_every_allowed_replacement(spark):
+    items = {n: prose(300 + n, n).split() for n in range(4, 14)}
+    docs, expected = [], set()
+    for n, words in items.items():
+        for a in range(n):
+            for b in range(a, n):
+                changed = [w if i not in (a, b) else "other" for i, w in enumerate(words)]
+                agree = n - len({a, b})
+                if 5 <= n <= 12 and agree >= 0.8 * n:
+                    expected.add((len(docs), n))
+                docs.append((len(docs), f"{prose(4, 9)} {' '.join(changed)} {prose(5, 9)}"))
+        if n > 4:
+            expected.add((len(docs), n))
+        docs.append((len(docs), " ".join(words)))
+    found = decontaminate.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string"),
+    ).collect()
+    # Longer items may lose a mask to replacements; here that is the one of 13 words.
+    assert {(r["doc_id"], r["item_id"]) for r in found if r["item_id"] < 13} == {e for e in expected if e[1] < 13}
+    assert (len(docs) - 1, 13) in {(r["doc_id"], r["item_id"]) for r in found}
+
+
 def test_odd_rows(spark, odd_docs, odd_rows, no_docs):
     shorter = line_dedup.remove_repeated_chunks(odd_docs).collect()
     assert len(shorter) == len(odd_rows) and [r for r in shorter if r["doc_id"] == 1][0]["text"] is None
