@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionweave.operators import skew
-from sessionweave.operators.sessionize import enrich_sessions, label_sessions, sessionize
+from sessionweave.operators.sessionize import enrich_sessions, label_sessions, sessionize, rows_to_label
 from sessionweave.schema import EVENT_SCHEMA, SESSION_SCHEMA
 
 from session_model import label as model_label
@@ -221,6 +221,16 @@ def test_pruning_history_keeps_labels(spark):
     assert whole == pruned
 
 
+def test_stored_rows_far_from_new_ones_are_not_looked_at(spark):
+    hour = 3_600_000
+    new = spark.createDataFrame([("d1", 10 * hour + 1000, "a", "p")], EVENT_SCHEMA)
+    at = {"long before": 7 * hour, "just before": 10 * hour - 1000, "after": 12 * hour}
+    stored_rows = [("d1", ts, "a", "p", name) for name, ts in at.items()] + [("d2", 10 * hour, "a", "p", "other key")]
+    hist = spark.createDataFrame(stored_rows, SESSION_SCHEMA)
+    kept = rows_to_label(new, hist, prune_history=True, reach_ms=120_000).collect()
+    assert {r["session_id"] for r in kept} == {None, "just before"}
+
+
 def test_sampled_hot_group_detection_keeps_labels(spark, monkeypatch):
     monkeypatch.setattr(skew, "DEFAULT_SAMPLE_FRACTION", 0.3)
     rows = _random_rows(5, n_keys=40, n_rows=3000, hot_share=0.4)
