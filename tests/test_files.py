@@ -9,11 +9,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from sessionweave.operators import sessionize, skew
 from sessionweave.operators.quality import lost_delivered_events
 from sessionweave.plans import daily, repair
 from sessionweave.sources import files
 from sessionweave.sources.landing import read_raw_csv
-from sessionweave.sources.ledger import read_ledger
+from sessionweave.sources.ledger import read_ledger, record_processed
 from sessionweave.sources.sessions_table import (
     compact_session_partitions,
     read_session_history,
@@ -310,3 +311,43 @@ def test_lost_events_are_those_stored_less_often_than_delivered(spark):
     stored = spark.createDataFrame([("d", 5, "a", "p"), ("e", 6, "a", "p"), ("x", 1, "a", "p")], "device_id string, timestamp long, event string, product string")
     got = sorted(tuple(r) for r in lost_delivered_events(raw, ledger, stored).collect())
     assert got == [("d", 5, "a", "p", 2, 1), ("g", 7, "a", "p", 1, 0)]
+
+
+def test_several_tasks_write_a_busy_day(spark, scratch):
+    root = os.path.join(scratch, "sessions")
+    rows = spark.range(0, 400_000, numPartitions=8).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("device_id"), (F.lit(1772582400000) + F.col("id")).alias("timestamp"),
+        F.lit("a").alias("event"), F.lit("p").alias("product"), F.lit("n/a").alias("session_id"),
+    )
+    write_sessions_partitioned(rows, root)
+    written = [f for f in files.list_files(spark, root) if f.endswith(".parquet")]
+    assert len(written) > 1
+    assert read_session_history(spark, root).count() == 400_000
+
+
+def test_recorded_files_are_a_table_within_the_plan(spark, scratch):
+    added = record_processed(spark, os.path.join(scratch, "ledger"), ["a.csv", "b.csv"], D)
+    plan = added._jdf.queryExecution().executedPlan().toString()
+    assert "LocalTableScan" in plan
+    assert Counter(map(tuple, added.collect())) == Counter({("a.csv", D): 1, ("b.csv", D): 1})
+
+
+def test_a_daily_run_with_few_rows_cuts_no_key_into_slices(spark, scratch, monkeypatch):
+    monkeypatch.setattr(skew, "DEFAULT_SAMPLE_FRACTION", 1.0)
+    cut = []
+    split = sessionize.split_hot_groups
+
+    def noted(*args, **options):
+        sliced, any_split = split(*args, **options)
+        cut.append(any_split)
+        return sliced, any_split
+
+    monkeypatch.setattr(sessionize, "split_hot_groups", noted)
+    root = os.path.join(scratch, "landing")
+    # Made-up delivery in which one device sends everything.
+    lines = "".join(f"dv1,{1772582400000 + i * 1000},a,p1\n" for i in range(100))
+    _write(root, "year=2026/month=03/day=04/a.csv", "device_id,timestamp,event,product\n" + lines)
+    where = {k: os.path.join(scratch, k.split("_")[0]) for k in ("sessions_root", "ledger_path", "quarantine_path")}
+    result = daily.daily_incremental_run(spark, landing_root=root, arrival_date=D, **where)
+    assert cut == [False]
+    assert {r["session_id"] for r in result.appended.collect()} == {"dv1#p1#1772582400000"}
