@@ -9,6 +9,9 @@ key never concentrates raw rows in one task; ordered per-key work goes through
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,11 +59,28 @@ def hourly_event_counts(events: DataFrame) -> DataFrame:
 
 
 def sliding_active_devices(events: DataFrame, length: str = "1 hour", step: str = "15 minutes") -> DataFrame:
-    """Distinct devices and rows per sliding window (aligned to the epoch, so to UTC)."""
-    win = F.window(instant("timestamp"), length, step)
-    return events.groupBy(win.alias("w")).agg(
-        F.countDistinct("device_id").alias("devices"), F.count(F.lit(1)).alias("events")
-    ).select(F.col("w.start").alias("window_start"), "devices", "events")
+    """Distinct devices and rows per sliding window (aligned to the epoch, so to UTC).
+
+    Rows are first counted per device and slot, the longest time that no window divides. A
+    window counts each device at the last slot that the device has in it, so that only counts
+    are spread over the windows.
+    """
+    lengths = events.sparkSession.sql(f"SELECT INTERVAL {length}, INTERVAL {step}").first()
+    slot = f"{math.gcd(*[t // dt.timedelta(microseconds=1) for t in lengths])} microseconds"
+    slots = (
+        events.groupBy("device_id", F.window(instant("timestamp"), slot).alias("_slot"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("device_id", F.col("_slot.start").alias("_at"), "_rows")
+    )
+    following = F.lead("_at").over(Window.partitionBy("device_id").orderBy("_at"))
+    last_in_window = F.col("_next").isNull() | (F.col("_next") >= F.col("w.end"))
+    return (
+        slots.withColumn("_next", following)
+        .select(F.window("_at", length, step).alias("w"), "_next", "_rows")
+        .groupBy("w")
+        .agg(F.count_if(last_in_window).alias("devices"), F.sum("_rows").alias("events"))
+        .select(F.col("w.start").alias("window_start"), "devices", "events")
+    )
 
 
 def next_day_return(events: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from sessionweave.operators import skew, stored
+from sessionweave.operators.delivered import sliding_active_devices
 from sessionweave.operators.sessionize import sessionize
 from sessionweave.plans import reference_sql, reports
 from sessionweave.schema import EVENT_SCHEMA
@@ -57,3 +59,21 @@ def test_filters_reach_the_parquet_reader(spark, data_dir):
     assert "ReadSchema: struct<device_id:string,timestamp:string,event:string,product:string>" in text
     lookback = plan_text(reports.scan_history_lookback_job(spark, folder))
     assert "EqualTo(year,2026)" in lookback
+
+
+def test_sliding_windows_spread_counts_not_devices(spark):
+    """Devices are counted before rows are copied into the windows that hold them."""
+    minute, length, step = 60_000, 50, 20
+    rows = [(f"d{i % 7}", 1772582400000 + (i * i * 37 % 900) * minute // 3) for i in range(300)]
+    events = spark.createDataFrame(rows, "device_id string, timestamp bigint")
+    report = sliding_active_devices(events, f"{length} minutes", f"{step} minutes")
+    expected = {}
+    for device, at in rows:
+        start = at // (step * minute) * step * minute
+        while start + length * minute > at:
+            expected.setdefault(start, []).append(device)
+            start -= step * minute
+    got = {r["at"]: (r["devices"], r["events"]) for r in report.withColumn("at", F.unix_millis("window_start")).collect()}
+    assert got == {start: (len(set(devices)), len(devices)) for start, devices in expected.items()}
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_text(report), flags=re.M)
+    assert "HashAggregate" in steps[: steps.index("Expand")]
