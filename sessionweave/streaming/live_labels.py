@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sessionweave.functions.columns import is_user_event
 from sessionweave.operators.sessionize import EVENT_COLUMNS, enrich_sessions
+from sessionweave.operators.skew import ROWS_OF_A_SHORT_TASK
 from sessionweave.schema import DEFAULT_GAP_MINUTES, MS_PER_MINUTE, SESSION_SCHEMA, USER_EVENTS
 from sessionweave.sources import files
 
@@ -34,10 +35,11 @@ def open_sessions(
     """
     latest = labelled.agg(F.max("timestamp")).scalar()
     users = remembered.unionByName(labelled.where(is_user_event("event", tuple(user_events))))
+    # Few events are that late, so they are picked before any are grouped.
+    users = users.where(F.coalesce(latest - F.col("timestamp") <= gap_minutes * MS_PER_MINUTE, F.lit(True)))
     last = F.max_by(F.struct("timestamp", "event", "session_id"), "timestamp").alias("_last")
     kept = users.groupBy("device_id", "product").agg(last)
-    rows = kept.select("device_id", F.col("_last.timestamp"), F.col("_last.event"), "product", F.col("_last.session_id"))
-    return rows.where(F.coalesce(latest - F.col("timestamp") <= gap_minutes * MS_PER_MINUTE, F.lit(True)))
+    return kept.select("device_id", F.col("_last.timestamp"), F.col("_last.event"), "product", F.col("_last.session_id"))
 
 
 def start_live_labels(
@@ -65,16 +67,16 @@ def start_live_labels(
         reader = spark.read.schema(SESSION_SCHEMA)
         remembered = reader.parquet(before) if batch_id else spark.createDataFrame([], SESSION_SCHEMA)
         labelled = enrich_sessions(
-            batch.select(*EVENT_COLUMNS), remembered, gap_minutes=gap_minutes, user_events=user_events
+            batch.select(*EVENT_COLUMNS),
+            remembered,
+            gap_minutes=gap_minutes,
+            user_events=user_events,
+            min_slice_rows=ROWS_OF_A_SHORT_TASK,
         )
-        (
-            labelled.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(output_path)
-        )
-        mine = reader.parquet(files.join(output_path, f"batch_id={batch_id}")) if batch.take(1) else labelled
+        # The batch's own folder, which a repeated batch replaces.
+        written = files.join(output_path, f"batch_id={batch_id}")
+        labelled.write.mode("overwrite").parquet(written)
+        mine = reader.parquet(written)
         memory = files.join(memory_path, f"batch={batch_id}")
         open_sessions(remembered, mine, gap_minutes=gap_minutes, user_events=user_events).write.mode("overwrite").parquet(memory)
         own.append(memory)

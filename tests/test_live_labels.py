@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from session_model import label
-from sessionweave.schema import EVENT_SCHEMA
-from sessionweave.streaming.live_labels import start_live_labels
+from sessionweave.schema import EVENT_SCHEMA, SESSION_SCHEMA
+from sessionweave.streaming.live_labels import open_sessions, start_live_labels
+from test_plans import plan_text
 
 
 @pytest.mark.parametrize("stop_in", [None, 2])
@@ -46,3 +48,12 @@ def test_feed_equals_the_model(spark, scratch, stop_in):
     # Only keys with an event in the last five minutes are remembered.
     remembered = spark.read.parquet(os.path.join(memory, "batch=3")).collect()
     assert all(rows[-1][1] - r["timestamp"] <= 300_000 for r in remembered)
+
+
+def test_only_late_events_are_grouped_for_the_memory(spark):
+    rows = [("d1", 0, "a", "p", "s1"), ("d1", 400_000, "b", "p", "s2"), ("d2", 0, "a", "p", "s3"), ("d3", 700_000, "k", "p", "n/a")]
+    remembered = open_sessions(spark.createDataFrame([], SESSION_SCHEMA), spark.createDataFrame(rows, SESSION_SCHEMA))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_text(remembered).split("===== Subqueries")[0], flags=re.M)
+    grouped = next(i for i, step in enumerate(steps) if "Aggregate" in step)
+    assert "Filter" in steps[:grouped] and "Filter" not in steps[grouped:]
+    assert [tuple(r) for r in remembered.collect()] == [rows[1]]
