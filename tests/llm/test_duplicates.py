@@ -69,6 +69,15 @@ def test_a_passage_in_other_surroundings_is_removed_once(spark):
         assert rows[i]["removed_lines"] == 60 and kept == [line for line in own if line not in passage]
 
 
+def test_repeated_ranges_are_found_once(spark, monkeypatch):
+    sized = []
+    monkeypatch.setattr(line_dedup, "broadcast_if_small", lambda df, *_: sized.append(df) or df)
+    texts = [f"{prose(i, 40)}\n{prose(77, 200)}" for i in range(3)]
+    line_dedup.remove_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in sized]
+    assert len(plans) == 4 and not [plan for plan in plans if "Window" in plan]
+
+
 def test_short_passages_between_and_within_lines_are_removed_whole(spark):
     """Made-up passages of eight sentences: on lines of their own, or in the middle of a paragraph."""
     sentences = lambda seed, n: ". ".join(" ".join(prose(seed + i * 100_000, 8).split()) for i in range(n))
