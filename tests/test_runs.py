@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 import time
 
 import pytest
@@ -13,6 +14,7 @@ from sessionweave.operators.ingest import ledger_rows_for_markers
 from sessionweave.plans import daily
 from sessionweave.schema import LEDGER_SCHEMA
 from sessionweave.sources.ledger import merge_into_ledger, read_ledger, record_processed
+from sessionweave.sources.sessions_table import read_session_history
 from sessionweave.streaming import deliveries
 
 MARCH_4_MIDNIGHT = 1772582400000
@@ -25,6 +27,48 @@ def _write(root, rel, text):
         f.write(text)
 
 
+def _two_deliveries(scratch):
+    """Made-up deliveries of two dates, and the paths of a run over them."""
+    paths = {f"{name}_root": os.path.join(scratch, name) for name in ("landing", "sessions")}
+    paths |= {f"{name}_path": os.path.join(scratch, name) for name in ("ledger", "quarantine")}
+    for day in (5, 6):
+        text = f"device_id,timestamp,event,product\nd{day},{MARCH_4_MIDNIGHT},a,p\n"
+        _write(paths["landing_root"], f"year=2026/month=03/day=0{day}/e.csv", text)
+    return paths
+
+
+def test_the_next_delivery_is_parsed_during_a_run(spark, scratch, monkeypatch):
+    begun, in_time, read = threading.Event(), [], daily.read_raw_csv
+
+    def reading(spark, root, names, **options):
+        if "day=06" in names[0]:
+            begun.set()
+        return read(spark, root, names, **options)
+
+    monkeypatch.setattr(daily, "read_raw_csv", reading)
+    out = daily.backfill_arrival_range(
+        spark,
+        first_date=dt.date(2026, 3, 5),
+        last_date=dt.date(2026, 3, 6),
+        before_record=lambda: in_time.append(begun.wait(30)),
+        **_two_deliveries(scratch),
+    )
+    assert in_time == [True, True] and sorted(r["device_id"] for r in out.collect()) == ["d5", "d6"]
+
+
+def test_files_parsed_ahead_are_not_read_again_after_an_interrupted_run(spark, scratch):
+    paths = _two_deliveries(scratch)
+
+    def stop():
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        daily.daily_incremental_run(spark, arrival_date=dt.date(2026, 3, 6), before_record=stop, **paths)
+    daily.backfill_arrival_range(spark, first_date=dt.date(2026, 3, 5), last_date=dt.date(2026, 3, 6), **paths)
+    stored = read_session_history(spark, paths["sessions_root"])
+    assert sorted(r["device_id"] for r in stored.collect()) == ["d5", "d6"]
+
+
 @pytest.mark.parametrize("history", ["rows", "intervals"])
 def test_backfill_continues_sessions_across_days(spark, scratch, history):
     landing = os.path.join(scratch, "landing")
